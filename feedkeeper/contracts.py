@@ -173,7 +173,9 @@ def contracts_from_frames(feeds: DataFrame, fields: DataFrame) -> dict[str, Feed
             )
         )
     registry: dict[str, FeedContract] = {}
-    for r in feeds.collect():
+    feed_rows = feeds.collect()
+    by_key = _carry_privacy_actions(by_key, {r["contract_key"]: r["dataset"] for r in feed_rows})
+    for r in feed_rows:
         contract = FeedContract(
             dataset=r["dataset"],
             version=int(r["version"]),
@@ -188,5 +190,28 @@ def contracts_from_frames(feeds: DataFrame, fields: DataFrame) -> dict[str, Feed
     return registry
 
 
+def _carry_privacy_actions(
+    by_key: dict[str, list[FieldSpec]], dataset_of: dict[str, str]
+) -> dict[str, list[FieldSpec]]:
+    """A field personal in one version of a dataset's contract is personal in all of them.
+
+    A privacy action missing from one version never publishes raw personal data:
+    the field takes the action another version of the same dataset gives it.
+    """
+    actions: dict[tuple[str, str], str] = {}
+    for key, specs in by_key.items():
+        for f in specs:
+            if f.pii_action:
+                actions.setdefault((dataset_of.get(key, key), f.name), f.pii_action)
+    out = {}
+    for key, specs in by_key.items():
+        ds = dataset_of.get(key, key)
+        out[key] = [
+            f if f.pii_action or (ds, f.name) not in actions else replace(f, pii_action=actions[(ds, f.name)])
+            for f in specs
+        ]
+    return out
+
+
 def load_contracts(spark: SparkSession, feeds_path: str, fields_path: str) -> dict[str, FeedContract]:
     return contracts_from_frames(spark.read.parquet(feeds_path), spark.read.parquet(fields_path))
