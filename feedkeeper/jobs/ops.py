@@ -178,9 +178,10 @@ def reconcile_source_totals(spark: SparkSession, root: str) -> DataFrame:
 
 def output_equivalence(spark: SparkSession, root: str) -> DataFrame:
     """Baseline stock-movement silver against silver after the v2 replay, by row content."""
-    from feedkeeper.jobs.silver import replay_quarantine, run_dataset
+    from feedkeeper.jobs.marts import silver_of
+    from feedkeeper.jobs.silver import replay_quarantine
 
-    baseline = run_dataset(spark, root, "inventory_movements").silver(spark)
+    baseline = silver_of(spark, root, "inventory_movements")
     candidate = replay_quarantine(spark, root)
     ignored = {"processed_at", "contract_version"}
     columns = [c for c in baseline.columns if c not in ignored]

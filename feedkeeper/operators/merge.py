@@ -10,6 +10,7 @@ after its new files are complete. The table has a single writer at a time.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -56,10 +57,9 @@ def replace_partitions(
     schema: T.StructType,
 ) -> None:
     """Swap staged partitions into the target; empty the affected ones left without rows."""
-    staged = spark.read.schema(schema).parquet(staged_path) if storage.has_data_files(spark, staged_path) else None
-    present: set = set()
-    if staged is not None:
-        present = {r[0] for r in staged.select(partition_col).distinct().collect()}
+    present = set(storage.partition_values(spark, staged_path, partition_col))
+    if present:
+        staged = spark.read.schema(schema).parquet(staged_path)
         (
             staged.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
@@ -68,7 +68,7 @@ def replace_partitions(
         )
     data_schema = T.StructType([f for f in schema.fields if f.name != partition_col])
     for value in affected:
-        if value in present:
+        if _partition_text(value) in present:
             continue
         folder = f"{target_path}/{partition_col}={_partition_text(value)}"
         if storage.exists(spark, folder):
@@ -112,7 +112,9 @@ def upsert(
         F.lit(True).alias("_hit"),
     )
     matched = src.join(target_keys, key, "left")
-    winners = matched.filter(F.col("_hit").isNull() | _source_wins(sequence))
+    # Read twice below (affected partitions, then the staged write); kept with
+    # disk spill, and recomputed from the inputs if an executor is lost.
+    winners = matched.filter(F.col("_hit").isNull() | _source_wins(sequence)).persist(StorageLevel.MEMORY_AND_DISK)
     affected_rows = (
         winners.select(F.col(partition_col).alias("p"))
         .unionByName(winners.filter(F.col("_hit")).select(F.col(old_part).alias("p")))
@@ -121,6 +123,7 @@ def upsert(
     )
     affected = [r["p"] for r in affected_rows]
     if not affected:
+        winners.unpersist()
         return
 
     old_rows = target.filter(_isin_with_null(F.col(partition_col), affected))
@@ -129,6 +132,7 @@ def upsert(
 
     staged_path = storage.new_run_dir(spark, "merge-stage")
     write_partitioned(merged, staged_path, [partition_col])
+    winners.unpersist()
     replace_partitions(spark, staged_path, target_path, partition_col, affected, schema)
     storage.remove_own(spark, staged_path)
 

@@ -55,6 +55,28 @@ def field_rules(f: FieldSpec) -> list[Column]:
     return codes
 
 
+def field_valid(f: FieldSpec) -> Column:
+    """True when none of the field's rules fires (never null)."""
+    c = F.col(f.name)
+    ok = F.lit(True)
+    if f.required:
+        ok = ok & c.isNotNull()
+    if f.allowed_values:
+        ok = ok & (c.isNull() | c.isin(*[F.lit(v).cast(f.spark_type) for v in f.allowed_values]))
+    bound = f.minimum_literal()
+    if bound is not None:
+        ok = ok & (c.isNull() | (c >= F.lit(bound).cast(f.spark_type)))
+    return ok
+
+
+def valid_predicate(contract: FeedContract) -> Column:
+    """The rules as one boolean: equal to "no failure codes", and pushable to scans."""
+    ok = F.lit(True)
+    for f in contract.fields:
+        ok = ok & field_valid(f)
+    return ok
+
+
 def error_codes(contract: FeedContract) -> Column:
     codes: list[Column] = []
     for f in contract.fields:
@@ -98,12 +120,12 @@ def assess(
     """
     kept = [F.col(k) for k in keep]
     raw = frame.select(*declared_columns(frame, contract), processed_at.cast("timestamp").alias("_processed_at"), *kept)
-    checked = raw.withColumn("dq_errors", error_codes(contract))
-    return checked.select(
+    status = F.when(valid_predicate(contract), F.lit(VALID)).otherwise(F.lit(QUARANTINED))
+    return raw.select(
         *mask(contract),
         *lineage(contract, F.col("_processed_at")),
-        F.col("dq_errors"),
-        F.when(F.size("dq_errors") == 0, F.lit(VALID)).otherwise(F.lit(QUARANTINED)).alias("dq_status"),
+        error_codes(contract).alias("dq_errors"),
+        status.alias("dq_status"),
         *kept,
     )
 
@@ -117,10 +139,3 @@ def split(assessed: DataFrame) -> tuple[DataFrame, DataFrame]:
     valid = assessed.filter(is_valid()).drop("dq_errors", "dq_status")
     quarantined = assessed.filter(~is_valid())
     return valid, quarantined
-
-
-def assess_raw(frame: DataFrame, contract: FeedContract) -> DataFrame:
-    """Only the validity of each row: a cheap projection for counting."""
-    return frame.select(*declared_columns(frame, contract)).select(
-        F.col(contract.event_id_field), (F.size(error_codes(contract)) == 0).alias("_valid")
-    )

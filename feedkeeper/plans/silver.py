@@ -25,7 +25,7 @@ from pyspark.sql import types as T
 from feedkeeper.contracts import FeedContract, LINEAGE_COLUMNS
 from feedkeeper.functions.scalars import utc_midnight_after
 from feedkeeper.operators import merge
-from feedkeeper.operators.quality import assess, is_valid
+from feedkeeper.operators.quality import assess, is_valid, valid_predicate
 
 METRIC_COLUMNS = (
     "input_rows",
@@ -107,15 +107,32 @@ def winners(
     contract: FeedContract,
     after_sequence: tuple[str, ...] = (),
 ) -> DataFrame:
-    """One silver row per event id: the latest valid delivery."""
+    """One silver row per event id: the latest valid delivery of an assessed frame."""
     valid = assessed.filter(is_valid())
     best = merge.latest_per_key(valid, [contract.event_id_field], tie_break_order(contract, after_sequence))
     return best.select(*contract.silver_columns())
 
 
+def valid_winners(
+    deliveries: DataFrame,
+    contract: FeedContract,
+    processed_at: Column | None = None,
+    keep: tuple[str, ...] = ("bronze_date",),
+    after_sequence: tuple[str, ...] = (),
+) -> DataFrame:
+    """Like ``winners``, but the rules filter the raw deliveries first.
+
+    The rules are one conjunction on raw columns, so Spark evaluates it in the
+    scan (and pushes the not-null parts into Parquet) and valid rows never
+    build an error list.
+    """
+    valid = deliveries.filter(valid_predicate(contract))
+    return winners(assess_batches(valid, contract, processed_at, keep=keep), contract, after_sequence)
+
+
 def silver_frame(deliveries: DataFrame, contract: FeedContract, processed_at: Column | None = None) -> DataFrame:
     """The silver table that the batches in ``deliveries`` produce, without writing it."""
-    return winners(assess_batches(deliveries, contract, processed_at), contract)
+    return valid_winners(deliveries, contract, processed_at)
 
 
 def batch_counts(assessed: DataFrame, contract: FeedContract, batch_col: str = "bronze_date") -> DataFrame:
@@ -203,7 +220,7 @@ def publish(
     check_batches(metrics)
 
     schema = silver_schema or contract.silver_schema()
-    best = winners(assessed, contract)
+    best = valid_winners(deliveries, contract, processed_at, keep=(batch_col,))
     best = best.select(*[_typed(best, f) for f in schema.fields])
     if sink == "overwrite":
         merge.write_partitioned(best, silver_path, list(contract.partition_by), mode="overwrite")
