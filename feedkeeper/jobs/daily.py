@@ -11,6 +11,7 @@ from pyspark.sql import types as T
 from feedkeeper import storage, tables
 from feedkeeper.functions.scalars import to_date
 from feedkeeper.operators import checks
+from feedkeeper.parallel import run_all
 from feedkeeper.plans import marts as m
 from feedkeeper.plans import silver as sv
 from feedkeeper.sources import bronze
@@ -48,9 +49,11 @@ def daily_refresh(spark: SparkSession, root: str, day=date(2026, 4, 10)) -> Data
     registry = tables.contracts(spark, root)
     paths = {ds: (f"{base}/silver/{ds}", f"{base}/quarantine/{ds}") for ds in tables.DATASETS}
     feeds = {ds: tables.read_feed(spark, root, ds) for ds in tables.DATASETS}
-    for ds in tables.DATASETS:
-        earlier = feeds[ds].filter(F.col("bronze_date") < F.lit(d))
-        sv.publish(spark, earlier, registry[f"{ds}:v1"], *paths[ds])
+
+    def earlier(ds: str):
+        return lambda: sv.publish(spark, feeds[ds].filter(F.col("bronze_date") < F.lit(d)), registry[f"{ds}:v1"], *paths[ds])
+
+    run_all([earlier(ds) for ds in tables.DATASETS])
 
     ready = bronze.is_ready(tables.read_table(spark, root, "ready_markers"), d)
     if not ready:
@@ -60,10 +63,11 @@ def daily_refresh(spark: SparkSession, root: str, day=date(2026, 4, 10)) -> Data
     silver_before = {ds: sv.read_silver(spark, paths[ds][0], registry[f"{ds}:v1"]) for ds in tables.DATASETS}
     mart_paths = _build_marts(spark, silver_before, base, _midnight(d))
 
+    def day_batch(ds: str):
+        return lambda: sv.publish(spark, feeds[ds].filter(F.col("bronze_date") == F.lit(d)), registry[f"{ds}:v1"], *paths[ds])
+
     rows = []
-    for ds in tables.DATASETS:
-        batch = feeds[ds].filter(F.col("bronze_date") == F.lit(d))
-        metrics = sv.publish(spark, batch, registry[f"{ds}:v1"], *paths[ds])
+    for ds, metrics in zip(tables.DATASETS, run_all([day_batch(ds) for ds in tables.DATASETS])):
         r = metrics[0] if metrics else None
         counts = (
             (r["input_rows"], r["valid_rows_before_deduplication"], r["published_rows"], r["duplicate_rows"], r["quarantined_rows"])
@@ -86,9 +90,9 @@ def _staged(silver: dict[str, DataFrame]) -> dict[str, DataFrame]:
 def _build_marts(spark: SparkSession, silver: dict[str, DataFrame], base: str, as_of) -> dict[str, str]:
     stg = _staged(silver)
     paths = {name: f"{base}/marts/{name}" for name in ("fct_daily_sales", "fct_inventory_position", "fct_order_fulfillment")}
-    m.fct_daily_sales(stg["orders"], as_of).write.mode("overwrite").parquet(paths["fct_daily_sales"])
-    m.fct_inventory_position(stg["inventory_movements"], as_of).write.mode("overwrite").parquet(
-        paths["fct_inventory_position"]
+    m.write_mart(m.fct_daily_sales(stg["orders"], as_of), paths["fct_daily_sales"], m.SALES_PARTITION)
+    m.write_mart(
+        m.fct_inventory_position(stg["inventory_movements"], as_of), paths["fct_inventory_position"], m.INVENTORY_PARTITION
     )
     m.fct_order_fulfillment(stg["orders"], stg["payments"], stg["shipments"], stg["returns"], as_of).write.mode(
         "overwrite"
@@ -99,11 +103,11 @@ def _build_marts(spark: SparkSession, silver: dict[str, DataFrame], base: str, a
 def _refresh_marts(spark: SparkSession, silver: dict[str, DataFrame], paths: dict[str, str], as_of) -> None:
     stg = _staged(silver)
     sales = m.fct_daily_sales(stg["orders"].filter(m.on_or_after_date("order_date", as_of)), as_of)
-    m.refresh_mart(spark, paths["fct_daily_sales"], sales, m.DAILY_SALES_KEY)
+    m.refresh_mart(spark, paths["fct_daily_sales"], sales, m.DAILY_SALES_KEY, partition_col=m.SALES_PARTITION)
     moves = m.fct_inventory_position(
         stg["inventory_movements"].filter(m.on_or_after_date("movement_date", as_of)), as_of
     )
-    m.refresh_mart(spark, paths["fct_inventory_position"], moves, m.INVENTORY_KEY)
+    m.refresh_mart(spark, paths["fct_inventory_position"], moves, m.INVENTORY_KEY, partition_col=m.INVENTORY_PARTITION)
     changed, fulfil = m.fulfillment_slice(stg["orders"], stg["payments"], stg["shipments"], stg["returns"], as_of)
     m.refresh_mart(spark, paths["fct_order_fulfillment"], fulfil, ["order_id"], delete_keys=changed)
 
@@ -152,10 +156,12 @@ def backfill_range(spark: SparkSession, root: str, start=date(2026, 4, 1), end=d
     s, e = to_date(start), to_date(end)
     base = storage.new_run_dir(spark, f"backfill-{s.isoformat()}-{e.isoformat()}")
     registry = tables.contracts(spark, root)
-    rows = []
-    for ds in tables.DATASETS:
+    def backfill(ds: str):
         feed = tables.read_feed(spark, root, ds).filter(F.col("bronze_date").between(F.lit(s), F.lit(e)))
-        metrics = sv.publish(spark, feed, registry[f"{ds}:v1"], f"{base}/silver/{ds}", f"{base}/quarantine/{ds}")
+        return lambda: sv.publish(spark, feed, registry[f"{ds}:v1"], f"{base}/silver/{ds}", f"{base}/quarantine/{ds}")
+
+    rows = []
+    for ds, metrics in zip(tables.DATASETS, run_all([backfill(ds) for ds in tables.DATASETS])):
         for r in metrics:
             rows.append((ds, r["bronze_date"], r["input_rows"], r["published_rows"], r["duplicate_rows"], r["quarantined_rows"]))
     counts = spark.createDataFrame(rows, BACKFILL_SCHEMA)

@@ -9,13 +9,13 @@ under the session's shared work folder.
 
 from __future__ import annotations
 
-from datetime import date, datetime, timezone
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedkeeper import storage, tables
-from feedkeeper.functions.scalars import instant, to_date, to_utc_datetime
+from feedkeeper.functions.scalars import to_date
 from feedkeeper.operators import checks
 from feedkeeper.plans import marts as m
 from feedkeeper.plans import silver as sv
@@ -39,11 +39,11 @@ def staged(spark: SparkSession, root: str, dataset: str, before=None) -> DataFra
     return m.STAGING[dataset](silver_of(spark, root, dataset, before))
 
 
-def store(spark: SparkSession, frame: DataFrame, label: str) -> DataFrame:
+def store(spark: SparkSession, frame: DataFrame, label: str, partition_col: str | None = None) -> DataFrame:
     """Write a mart to a fresh folder and return it as stored."""
     path = storage.new_run_dir(spark, label)
-    frame.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path).select(*frame.columns)
+    m.write_mart(frame, path, partition_col)
+    return m.read_mart(spark, path, frame.columns)
 
 
 # Staging views
@@ -123,12 +123,12 @@ def order_fulfillment(spark: SparkSession, root: str, as_of=FULL_AS_OF, before=N
 
 def fct_daily_sales(spark: SparkSession, root: str, as_of=FULL_AS_OF) -> DataFrame:
     """Daily sales per store and currency, stored keyed by its grain."""
-    return store(spark, daily_sales(spark, root, as_of), "fct_daily_sales")
+    return store(spark, daily_sales(spark, root, as_of), "fct_daily_sales", m.SALES_PARTITION)
 
 
 def fct_inventory_position(spark: SparkSession, root: str, as_of=FULL_AS_OF) -> DataFrame:
     """Daily net stock change and movement count per location and SKU, stored."""
-    return store(spark, inventory_position(spark, root, as_of), "fct_inventory_position")
+    return store(spark, inventory_position(spark, root, as_of), "fct_inventory_position", m.INVENTORY_PARTITION)
 
 
 def fct_order_fulfillment(spark: SparkSession, root: str, as_of=FULL_AS_OF) -> DataFrame:
@@ -139,10 +139,10 @@ def fct_order_fulfillment(spark: SparkSession, root: str, as_of=FULL_AS_OF) -> D
 # Incremental refreshes: state 1 is a full build, state 2 refreshes it.
 
 
-def _refresh_keyed(spark, label, full_1: DataFrame, slice_2: DataFrame, keys) -> DataFrame:
+def _refresh_keyed(spark, label, full_1: DataFrame, slice_2: DataFrame, keys, partition_col) -> DataFrame:
     path = storage.new_run_dir(spark, label)
-    full_1.write.mode("overwrite").parquet(path)
-    return m.refresh_mart(spark, path, slice_2, keys)
+    m.write_mart(full_1, path, partition_col)
+    return m.refresh_mart(spark, path, slice_2, keys, partition_col=partition_col)
 
 
 def fct_daily_sales_incremental(spark: SparkSession, root: str) -> DataFrame:
@@ -150,7 +150,7 @@ def fct_daily_sales_incremental(spark: SparkSession, root: str) -> DataFrame:
     state_1 = daily_sales(spark, root, STATE_1_AS_OF, before=STATE_1_AS_OF)
     orders_2 = staged(spark, root, "orders", before=STATE_2_AS_OF)
     slice_2 = m.fct_daily_sales(orders_2.filter(m.on_or_after_date("order_date", STATE_2_AS_OF)), STATE_2_AS_OF)
-    return _refresh_keyed(spark, "fct_daily_sales", state_1, slice_2, m.DAILY_SALES_KEY)
+    return _refresh_keyed(spark, "fct_daily_sales", state_1, slice_2, m.DAILY_SALES_KEY, m.SALES_PARTITION)
 
 
 def fct_inventory_position_incremental(spark: SparkSession, root: str) -> DataFrame:
@@ -160,7 +160,7 @@ def fct_inventory_position_incremental(spark: SparkSession, root: str) -> DataFr
     slice_2 = m.fct_inventory_position(
         moves_2.filter(m.on_or_after_date("movement_date", STATE_2_AS_OF)), STATE_2_AS_OF
     )
-    return _refresh_keyed(spark, "fct_inventory_position", state_1, slice_2, m.INVENTORY_KEY)
+    return _refresh_keyed(spark, "fct_inventory_position", state_1, slice_2, m.INVENTORY_KEY, m.INVENTORY_PARTITION)
 
 
 def fct_order_fulfillment_incremental(spark: SparkSession, root: str) -> DataFrame:
@@ -241,7 +241,4 @@ __all__ = [
     "stg_payments",
     "stg_returns",
     "stg_shipments",
-    "instant",
-    "to_utc_datetime",
-    "date",
 ]

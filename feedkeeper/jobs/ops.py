@@ -15,6 +15,7 @@ from feedkeeper.operators import alarms, checks, profile
 from feedkeeper.operators.compaction import compact
 from feedkeeper.operators.merge import latest_per_key, desc_nulls_last
 from feedkeeper.operators.quality import conform, is_valid, mask
+from feedkeeper.parallel import run_all
 from feedkeeper.plans import silver as sv
 
 MEASURES = {
@@ -58,13 +59,18 @@ def _quarantine_frame(spark: SparkSession, root: str, dataset: str) -> DataFrame
 def quarantine_records(spark: SparkSession, root: str) -> DataFrame:
     """Quarantined deliveries of all five feeds, written to each feed's quarantine table."""
     base = storage.new_run_dir(spark, "quarantine")
+    registry = tables.contracts(spark, root)
+
+    def write(dataset: str):
+        contract = registry[f"{dataset}:v1"]
+        rows = sv.quarantine_rows(_assessed(spark, root, dataset), contract, F.col("bronze_date"))
+        return lambda: sv.write_quarantine(rows, f"{base}/{dataset}")
+
+    run_all([write(d) for d in tables.DATASETS])
     parts = []
     for dataset in tables.DATASETS:
-        contract = tables.contract(spark, root, f"{dataset}:v1")
-        assessed = _assessed(spark, root, dataset)
-        path = f"{base}/{dataset}"
-        sv.write_quarantine(sv.quarantine_rows(assessed, contract, F.col("bronze_date")), path)
-        stored = sv.read_quarantine(spark, path, contract)
+        contract = registry[f"{dataset}:v1"]
+        stored = sv.read_quarantine(spark, f"{base}/{dataset}", contract)
         parts.append(
             stored.select(
                 F.lit(dataset).alias("dataset"),

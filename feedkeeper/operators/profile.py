@@ -4,10 +4,10 @@ The exact profile is a grouped count followed by a distributed top-k (each
 task keeps its best k rows before the final merge).
 
 The approximate profile is a Misra-Gries summary: each task keeps at most
-``capacity`` counters while it streams its Arrow batches, summaries are
-merged with one small shuffle, and the merged summary is pruned again. Every
-estimate undercounts by at most ``N / (capacity + 1)`` (mergeable summaries,
-Agarwal et al. 2012), so memory is fixed however many keys the data holds.
+``capacity`` counters while it streams its Arrow batches, and the task
+summaries are summed with one small shuffle. Every estimate undercounts by at
+most ``N / (capacity + 1)`` (mergeable summaries, Agarwal et al. 2012), so
+task memory is fixed however many keys the data holds.
 """
 
 from __future__ import annotations
@@ -65,18 +65,13 @@ def _summarise(capacity: int, column: str):
 def heavy_hitters(frame: DataFrame, key: str, capacity: int = 2000) -> DataFrame:
     """Misra-Gries estimates of the most frequent non-null keys.
 
-    Returns (item, estimated_rows) for at most ``capacity`` keys; each estimate is
-    at most ``N / (capacity + 1)`` below the true count and never above it.
+    Each task's summary undercounts a key by at most its own rows / (capacity + 1),
+    so the sum of the task summaries undercounts by at most N / (capacity + 1)
+    and never overcounts. The merge is a grouped sum over at most ``capacity``
+    rows per task, partially aggregated before its shuffle.
     """
     partial = frame.select(F.col(key).cast("string").alias(key)).mapInPandas(_summarise(capacity, key), SUMMARY_SCHEMA)
-    # The merged summary is small (capacity rows per task) and read twice below.
-    merged = partial.groupBy("item").agg(F.sum("count").alias("count")).cache()
-    # The merged summary holds at most capacity x tasks rows; prune it to capacity
-    # by the (capacity+1)-th largest merged count.
-    ranked = merged.orderBy(F.col("count").desc()).limit(capacity + 1).select("count").collect()
-    cut = ranked[-1]["count"] if len(ranked) > capacity else 0
-    estimates = merged.select("item", (F.col("count") - F.lit(cut)).alias("estimated_rows"))
-    return estimates.filter(F.col("estimated_rows") > 0)
+    return partial.groupBy("item").agg(F.sum("count").alias("estimated_rows"))
 
 
 def heavy_hitter_shares(frame: DataFrame, key: str, min_share: float = 0.015, capacity: int = 2000) -> DataFrame:

@@ -239,27 +239,64 @@ def latest_per_business_key(orders: DataFrame) -> DataFrame:
     return merge.latest_per_key(orders, ["order_id"], merge.desc_nulls_last(first + rest)).select(*orders.columns)
 
 
-# Incremental refresh of a stored mart
+# Stored marts and their incremental refresh
+
+SALES_PARTITION = "order_date"
+INVENTORY_PARTITION = "movement_date"
+
+
+def write_mart(frame: DataFrame, path: str, partition_col: str | None = None) -> None:
+    """Store a mart; date-keyed marts are partitioned by their date."""
+    if partition_col:
+        merge.write_partitioned(frame, path, [partition_col])
+    else:
+        frame.write.mode("overwrite").parquet(path)
+
+
+def read_mart(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
+    return spark.read.parquet(path).select(*columns)
 
 
 def refresh_mart(
-    spark: SparkSession, mart_path: str, slice_: DataFrame, keys: list[str], delete_keys: DataFrame | None = None
+    spark: SparkSession,
+    mart_path: str,
+    slice_: DataFrame,
+    keys: list[str],
+    delete_keys: DataFrame | None = None,
+    partition_col: str | None = None,
 ) -> DataFrame:
     """Delete the mart rows keyed in the slice (or in ``delete_keys``), insert the slice.
 
-    New columns of the slice are appended to the mart, null for older rows;
-    columns the slice no longer has stay. The new mart is staged in a fresh
-    folder and becomes the mart's content in one overwrite.
+    A mart partitioned by a key column is refreshed partition by partition: only
+    the dates the slice holds are read, merged and replaced, so the cost follows
+    the lookback window, not the mart's history. Otherwise the whole mart is
+    rewritten from a staged copy. New slice columns are appended, null for older
+    rows; columns the slice no longer has stay.
     """
-    existing = spark.read.parquet(mart_path) if storage.has_data_files(spark, mart_path) else None
-    if existing is None:
-        result = slice_
-    else:
-        deleting = delete_keys if delete_keys is not None else slice_
-        kept = merge.without_keys(existing, deleting, keys)
-        result = kept.unionByName(slice_, allowMissingColumns=True)
+    columns = list(slice_.columns)
+    if not storage.has_data_files(spark, mart_path):
+        write_mart(slice_, mart_path, partition_col)
+        return read_mart(spark, mart_path, columns)
+    existing = spark.read.parquet(mart_path)
+    deleting = delete_keys if delete_keys is not None else slice_
     staged = storage.new_run_dir(spark, "mart-stage")
-    result.write.mode("overwrite").parquet(staged)
-    spark.read.parquet(staged).write.mode("overwrite").parquet(mart_path)
+    if partition_col:
+        dates = [r[0] for r in slice_.select(partition_col).distinct().collect()]
+        if not dates:
+            return read_mart(spark, mart_path, columns)
+        touched = existing.filter(F.col(partition_col).isin(*dates))
+        result = merge.without_keys(touched, deleting, keys).unionByName(slice_, allowMissingColumns=True)
+        merge.write_partitioned(result, staged, [partition_col])
+        (
+            spark.read.parquet(staged)
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(partition_col)
+            .parquet(mart_path)
+        )
+    else:
+        result = merge.without_keys(existing, deleting, keys).unionByName(slice_, allowMissingColumns=True)
+        result.write.mode("overwrite").parquet(staged)
+        spark.read.parquet(staged).write.mode("overwrite").parquet(mart_path)
     storage.remove_own(spark, staged)
-    return spark.read.parquet(mart_path)
+    return read_mart(spark, mart_path, columns)

@@ -26,6 +26,7 @@ from feedkeeper.contracts import FeedContract, LINEAGE_COLUMNS
 from feedkeeper.functions.scalars import utc_midnight_after
 from feedkeeper.operators import merge
 from feedkeeper.operators.quality import assess, is_valid, valid_predicate
+from feedkeeper.parallel import run_all
 
 METRIC_COLUMNS = (
     "input_rows",
@@ -219,26 +220,30 @@ def publish(
     metrics = batch_counts(assessed, contract, batch_col).collect()
     check_batches(metrics)
 
+    if sink not in ("merge", "overwrite"):
+        raise ValueError(f"unknown sink {sink!r}")
     schema = silver_schema or contract.silver_schema()
     best = valid_winners(deliveries, contract, processed_at, keep=(batch_col,))
     best = best.select(*[_typed(best, f) for f in schema.fields])
-    if sink == "overwrite":
-        merge.write_partitioned(best, silver_path, list(contract.partition_by), mode="overwrite")
-    elif sink == "merge":
-        merge.upsert(
-            spark,
-            best,
-            silver_path,
-            key=[contract.event_id_field],
-            sequence=[contract.sequence_field, "processed_at"],
-            partition_col=contract.partition_by[0],
-            schema=schema,
-        )
-    else:
-        raise ValueError(f"unknown sink {sink!r}")
+
+    def write_silver() -> None:
+        if sink == "overwrite":
+            merge.write_partitioned(best, silver_path, list(contract.partition_by), mode="overwrite")
+        else:
+            merge.upsert(
+                spark,
+                best,
+                silver_path,
+                key=[contract.event_id_field],
+                sequence=[contract.sequence_field, "processed_at"],
+                partition_col=contract.partition_by[0],
+                schema=schema,
+            )
 
     bid = batch_id if batch_id is not None else F.col(batch_col)
-    write_quarantine(quarantine_rows(assessed, contract, bid), quarantine_path)
+    quarantined = quarantine_rows(assessed, contract, bid)
+    # Silver and quarantine are independent outputs of the checked batch.
+    run_all([write_silver, lambda: write_quarantine(quarantined, quarantine_path)])
     return metrics
 
 
