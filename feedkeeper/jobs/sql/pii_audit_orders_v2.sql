@@ -22,7 +22,10 @@ WITH assessed AS (
 ),
 silver AS (
   SELECT * FROM (
-    SELECT *, row_number() OVER (PARTITION BY event_id ORDER BY ingested_at DESC, bronze_date DESC, event_time DESC) AS rn
+    SELECT *, row_number() OVER (PARTITION BY event_id ORDER BY ingested_at DESC, bronze_date DESC, event_time DESC,
+      order_id DESC NULLS LAST, customer_id DESC NULLS LAST, customer_email DESC NULLS LAST, store_id DESC NULLS LAST,
+      order_status DESC NULLS LAST, currency DESC NULLS LAST, gross_amount DESC NULLS LAST, discount_amount DESC NULLS LAST,
+      sales_channel DESC NULLS LAST) AS rn
     FROM assessed WHERE len(dq_errors) = 0
   ) WHERE rn = 1
 )
