@@ -241,3 +241,83 @@ def compact_partitions(spark: SparkSession, root: str, max_files: int = 8) -> Da
 
 
 DEFAULT_DAY = date(2026, 4, 15)
+
+
+LOOKBACK_DAYS = 3
+
+
+def late_arrival_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Per dataset and landing day: how late deliveries arrive against their event time.
+
+    ``late_rows`` arrive more than an hour after the event, ``very_late_rows``
+    more than a day, ``early_rows`` before it (clock skew). ``outside_lookback_rows``
+    carry an event date older than the three-day window an incremental mart
+    refresh right after this batch recomputes, so only a full refresh reflects
+    them. One aggregation per feed, partially aggregated before its shuffle.
+    """
+    from feedkeeper.functions.scalars import utc_date
+
+    parts = []
+    for d in tables.DATASETS:
+        feed = tables.read_feed(spark, root, d).filter(F.col("event_time").isNotNull() & F.col("ingested_at").isNotNull())
+        lag = (F.unix_micros("ingested_at") - F.unix_micros("event_time")) / F.lit(1_000_000.0)
+        cutoff = F.date_sub(F.col("bronze_date"), LOOKBACK_DAYS - 1)
+        parts.append(
+            feed.groupBy("bronze_date").agg(
+                F.count(F.lit(1)).alias("deliveries"),
+                F.count_if(lag > 3600).alias("late_rows"),
+                F.count_if(lag > 86400).alias("very_late_rows"),
+                F.count_if(lag < 0).alias("early_rows"),
+                F.count_if(utc_date(F.col("event_time")) < cutoff).alias("outside_lookback_rows"),
+                F.max(lag).cast("double").alias("max_lag_seconds"),
+            ).select(F.lit(d).alias("dataset"), "*")
+        )
+    return checks.union_all(parts)
+
+
+def manifest_file_mismatches(spark: SparkSession, root: str) -> DataFrame:
+    """Bronze files whose delivered rows differ from the ready marker's expected count.
+
+    Files are compared on (dataset, source_file): marker rows repeated in the
+    manifest count once; a file the manifest lists without deliveries has 0
+    delivered rows; a delivered file of a ready day missing from its manifest has
+    a null expected count. Matching files are not reported.
+    """
+    markers = (
+        tables.read_table(spark, root, "ready_markers")
+        .distinct()
+        .groupBy("dataset", "source_file")
+        .agg(F.min("manifest_date").alias("manifest_date"), F.sum("expected_rows").cast("bigint").alias("expected_rows"))
+    )
+    ready = markers.select(F.col("manifest_date").alias("bronze_date")).distinct()
+    delivered = checks.union_all(
+        [
+            tables.read_feed(spark, root, d)
+            .groupBy("source_file", "bronze_date")
+            .agg(F.count(F.lit(1)).alias("delivered_rows"))
+            .select(F.lit(d).alias("dataset"), "source_file", "bronze_date", "delivered_rows")
+            for d in tables.DATASETS
+        ]
+    )
+    files = markers.join(delivered, ["dataset", "source_file"], "full_outer")
+    # The ready set has one row per calendar day, so its size is bounded.
+    ready_days = F.broadcast(ready.withColumnRenamed("bronze_date", "_ready_day"))
+    files = files.join(ready_days, F.col("bronze_date") == F.col("_ready_day"), "left")
+    listed_or_ready = F.col("manifest_date").isNotNull() | F.col("_ready_day").isNotNull()
+    delivered_rows = F.coalesce(F.col("delivered_rows"), F.lit(0)).cast("bigint")
+    return files.filter(listed_or_ready).select(
+        "dataset",
+        F.coalesce("manifest_date", "bronze_date").alias("day"),
+        "source_file",
+        "expected_rows",
+        delivered_rows.alias("delivered_rows"),
+    ).filter(F.col("expected_rows").isNull() | (F.col("expected_rows") != F.col("delivered_rows")))
+
+
+def silver_partition_files(spark: SparkSession, root: str) -> DataFrame:
+    """Files and bytes per partition of the silver stock movements table, to plan compaction."""
+    from feedkeeper.jobs.silver import run_dataset
+    from feedkeeper.operators.compaction import file_stats
+
+    run = run_dataset(spark, root, "inventory_movements")
+    return file_stats(spark, run.silver_path, run.contract.silver_schema(), "event_date")

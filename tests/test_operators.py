@@ -123,3 +123,23 @@ def test_day_scan_pushes_the_partition_filter(spark):
 
     plan = scan_bronze_partition(spark, data_root("sf0.001"))._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [IsNotNull(bronze_date), EqualTo(bronze_date," in plan
+
+
+def test_partition_file_stats_match_the_listing(spark, workdir):
+    import os
+
+    root = data_root("sf0.001")
+    contract = tables.contract(spark, root, "inventory_movements:v1")
+    path = f"{workdir}/silver"
+    sv.silver_frame(tables.read_feed(spark, root, "inventory_movements"), contract).repartition(3).write.partitionBy(
+        "event_date"
+    ).parquet(path)
+    local = path.replace("file:", "")
+    listed = {}
+    for folder, _, names in os.walk(local):
+        files = [n for n in names if n.endswith(".parquet")]
+        if files:
+            day = os.path.basename(folder).split("=", 1)[1]
+            listed[day] = (len(files), sum(os.path.getsize(os.path.join(folder, n)) for n in files))
+    stats = {str(r[0]): (r[1], r[2]) for r in file_stats(spark, path, contract.silver_schema(), "event_date").collect()}
+    assert stats == listed
