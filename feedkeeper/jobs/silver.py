@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from feedkeeper import storage, tables
 from feedkeeper.contracts import FeedContract
-from feedkeeper.functions.scalars import instant, to_date, utc_midnight_after
+from feedkeeper.functions.scalars import to_date
 from feedkeeper.plans import silver as sv
 from feedkeeper.sources import json_scan
 
@@ -49,9 +49,16 @@ def run_dataset(
     base = workdir or storage.new_run_dir(spark, f"silver-{dataset}")
     run = SilverRun(f"{base}/silver/{dataset}", f"{base}/quarantine/{dataset}", contract, [])
     metrics = sv.publish(spark, feed, contract, run.silver_path, run.quarantine_path)
+    report_metrics(spark, metrics, f"{base}/metrics/{dataset}")
     return SilverRun(run.silver_path, run.quarantine_path, contract, metrics)
 
 
+def report_metrics(spark: SparkSession, metrics: list, path: str) -> None:
+    """Store the run's metrics, one JSON line per batch, replacing a rerun's lines."""
+    if metrics:
+        sv.metrics_frame(spark, metrics).coalesce(1).write.mode("overwrite").json(path)
+
+
 def orders_to_silver(spark: SparkSession, root: str) -> DataFrame:
     """Orders feed to silver under orders:v1; returns the silver table."""
     return run_dataset(spark, root, "orders").silver(spark)
@@ -165,14 +172,16 @@ def migrate_silver_schema(spark: SparkSession, root: str) -> DataFrame:
     """Rewrite silver orders into the orders:v2 layout without changing any value."""
     from feedkeeper.operators.schema import migrate_rows
 
+    from feedkeeper.operators.merge import write_partitioned
+
     registry = tables.contracts(spark, root)
     run = run_dataset(spark, root, "orders")
     migrated = migrate_rows(run.silver(spark), registry["orders:v1"], registry["orders:v2"])
-    out = storage.new_run_dir(spark, "silver-migrated") + "/orders"
-    from feedkeeper.operators.merge import write_partitioned
-
-    write_partitioned(migrated, out, ["event_date"])
-    return spark.read.schema(migrated.schema).parquet(out).select(*migrated.columns)
+    staged = storage.new_run_dir(spark, "silver-migrate-stage")
+    write_partitioned(migrated, staged, ["event_date"])
+    write_partitioned(spark.read.schema(migrated.schema).parquet(staged), run.silver_path, ["event_date"])
+    storage.remove_own(spark, staged)
+    return spark.read.schema(migrated.schema).parquet(run.silver_path).select(*migrated.columns)
 
 
 REPLAY_AS_OF = "2026-05-12T00:00:00+00:00"
@@ -197,10 +206,6 @@ def replay_quarantine(spark: SparkSession, root: str, as_of=REPLAY_AS_OF) -> Dat
     return sv.read_silver(spark, run.silver_path, registry["inventory_movements:v2"])
 
 
-def as_of_of(day) -> object:
-    return instant(to_date(day))
-
-
 __all__ = [
     "SilverRun",
     "append_new_columns",
@@ -215,5 +220,22 @@ __all__ = [
     "run_dataset",
     "shipments_to_silver",
     "silver_path_overwrite",
-    "utc_midnight_after",
 ]
+
+
+def merge_upsert(spark: SparkSession, root: str) -> DataFrame:
+    """Orders upserted into silver one landing week at a time, in date order.
+
+    Each week is a separate run of the partition-rewriting upsert against the
+    table the previous weeks left, with every landing day still its own batch.
+    The result equals the one-pass table of ``orders_to_silver``.
+    """
+    contract = tables.contract(spark, root, "orders:v1")
+    feed = tables.read_feed(spark, root, "orders")
+    base = storage.new_run_dir(spark, "silver-weekly")
+    silver_path, quarantine_path = f"{base}/silver/orders", f"{base}/quarantine/orders"
+    week = F.floor(F.unix_date(F.col("bronze_date")) / F.lit(7))
+    weeks = sorted(r[0] for r in feed.select(week.alias("w")).distinct().collect() if r[0] is not None)
+    for w in weeks:
+        sv.publish(spark, feed.filter(week == F.lit(w)), contract, silver_path, quarantine_path)
+    return sv.read_silver(spark, silver_path, contract)

@@ -2,8 +2,8 @@
 
 File counts and sizes come from Spark's hidden ``_metadata`` column, so the
 plan needs no listing on the driver beyond what the scan does anyway. Only
-partitions over the file limit are rewritten; their new files are staged in
-a folder of this run and swapped in with dynamic partition overwrite, so a
+partitions over the file limit are rewritten, with dynamic partition
+overwrite: each partition's new files are swapped in at job commit, so a
 partition changes only after its replacement is complete.
 """
 
@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from feedkeeper import storage
 from feedkeeper.operators.merge import _isin_with_null
 
 TARGET_FILE_BYTES = 384 * 1024 * 1024  # middle of the 256-512 MiB target
@@ -55,21 +54,12 @@ def compact(
         if n > 1:
             buckets = F.when(F.col(partition_col) == F.lit(value), F.lit(n)).otherwise(buckets)
     salted = chosen.withColumn("_bucket", F.pmod(F.xxhash64(*[F.col(c) for c in schema.names]), buckets))
-    staged = storage.new_run_dir(spark, "compact-stage")
     (
         salted.repartition(F.col(partition_col), F.col("_bucket"))
         .drop("_bucket")
         .write.mode("overwrite")
-        .partitionBy(partition_col)
-        .parquet(staged)
-    )
-    (
-        spark.read.schema(schema)
-        .parquet(staged)
-        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(partition_col)
         .parquet(path)
     )
-    storage.remove_own(spark, staged)
     return [(r[partition_col], r["files"], plan[r[partition_col]]) for r in stats]

@@ -3,9 +3,9 @@
 Parquet has no row-level operations, so an upsert rewrites only the
 partitions it touches: the source's partitions plus the partitions that held
 the replaced target rows (an update may move a row to another date). New
-partition contents are staged in a folder of this run first and then swapped
-in with Spark's dynamic partition overwrite, so a partition is replaced only
-after its new files are complete. The table has a single writer at a time.
+partition contents are swapped in with Spark's dynamic partition overwrite,
+so a partition is replaced only after its new files are complete. The table
+has a single writer at a time.
 """
 
 from __future__ import annotations
@@ -95,8 +95,14 @@ def upsert(
     ``source`` holds at most one row per key. A source row wins over the target
     row of its key when the sequences compare ``>=`` lexicographically; a null
     source sequence never wins over an existing row. Rows are never deleted.
-    Only affected partitions are read in full and rewritten; the rest of the
-    target contributes its key, sequence and partition columns to the match.
+
+    Only affected partitions are read in full and rewritten: the partitions the
+    winners land in and the partitions their replaced rows leave. The rest of
+    the target contributes only its key, sequence and partition columns to the
+    match. The new contents of the affected partitions are written with dynamic
+    partition overwrite, which swaps each partition in at job commit, after all
+    reads of the old files are done; a partition whose rows all moved away is
+    emptied explicitly.
     """
     src = source.select(*[F.col(f.name) for f in schema.fields])
     if not storage.has_data_files(spark, target_path):
@@ -112,29 +118,51 @@ def upsert(
         F.lit(True).alias("_hit"),
     )
     matched = src.join(target_keys, key, "left")
-    # Read twice below (affected partitions, then the staged write); kept with
-    # disk spill, and recomputed from the inputs if an executor is lost.
+    # Read twice below (partition counts, then the write); kept with disk
+    # spill, and recomputed from the inputs if an executor is lost.
     winners = matched.filter(F.col("_hit").isNull() | _source_wins(sequence)).persist(StorageLevel.MEMORY_AND_DISK)
-    affected_rows = (
-        winners.select(F.col(partition_col).alias("p"))
-        .unionByName(winners.filter(F.col("_hit")).select(F.col(old_part).alias("p")))
-        .distinct()
-        .collect()
-    )
-    affected = [r["p"] for r in affected_rows]
-    if not affected:
+    moves = winners.groupBy(F.col(partition_col).alias("new"), F.col(old_part).alias("old")).count().collect()
+    if not moves:
         winners.unpersist()
         return
+    new_parts = {r["new"] for r in moves}
+    replaced: dict = {}
+    for r in moves:
+        if r["old"] is not None:
+            replaced[r["old"]] = replaced.get(r["old"], 0) + r["count"]
+    affected = sorted(new_parts | set(replaced), key=lambda v: (v is None, v))
+    emptied = []
+    if replaced:
+        sizes = {
+            r[0]: r[1]
+            for r in target.filter(_isin_with_null(F.col(partition_col), list(replaced)))
+            .groupBy(partition_col)
+            .count()
+            .collect()
+        }
+        emptied = [p for p, n in replaced.items() if p not in new_parts and sizes.get(p, 0) == n]
 
     old_rows = target.filter(_isin_with_null(F.col(partition_col), affected))
     kept_old = old_rows.join(winners.select(*key), key, "left_anti")
     merged = kept_old.unionByName(winners.select(*[F.col(f.name) for f in schema.fields]))
-
-    staged_path = storage.new_run_dir(spark, "merge-stage")
-    write_partitioned(merged, staged_path, [partition_col])
+    (
+        merged.hint("rebalance", partition_col)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(partition_col)
+        .parquet(target_path)
+    )
     winners.unpersist()
-    replace_partitions(spark, staged_path, target_path, partition_col, affected, schema)
-    storage.remove_own(spark, staged_path)
+    empty_partitions(spark, target_path, partition_col, emptied, schema)
+
+
+def empty_partitions(spark: SparkSession, target_path: str, partition_col: str, values: list, schema: T.StructType) -> None:
+    """Leave the given partitions of a table without rows."""
+    data_schema = T.StructType([f for f in schema.fields if f.name != partition_col])
+    for value in values:
+        folder = f"{target_path}/{partition_col}={_partition_text(value)}"
+        if storage.exists(spark, folder):
+            spark.createDataFrame([], data_schema).coalesce(1).write.mode("overwrite").parquet(folder)
 
 
 def _source_wins(sequence: list[str]) -> Column:

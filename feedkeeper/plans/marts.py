@@ -279,24 +279,26 @@ def refresh_mart(
         return read_mart(spark, mart_path, columns)
     existing = spark.read.parquet(mart_path)
     deleting = delete_keys if delete_keys is not None else slice_
-    staged = storage.new_run_dir(spark, "mart-stage")
     if partition_col:
+        # Dynamic partition overwrite swaps in only the slice's dates, at job
+        # commit, after the old files of those dates have been read.
         dates = [r[0] for r in slice_.select(partition_col).distinct().collect()]
         if not dates:
             return read_mart(spark, mart_path, columns)
         touched = existing.filter(F.col(partition_col).isin(*dates))
         result = merge.without_keys(touched, deleting, keys).unionByName(slice_, allowMissingColumns=True)
-        merge.write_partitioned(result, staged, [partition_col])
         (
-            spark.read.parquet(staged)
+            result.hint("rebalance", partition_col)
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(partition_col)
             .parquet(mart_path)
         )
     else:
+        # A whole-table overwrite deletes before it writes, so stage first.
+        staged = storage.new_run_dir(spark, "mart-stage")
         result = merge.without_keys(existing, deleting, keys).unionByName(slice_, allowMissingColumns=True)
         result.write.mode("overwrite").parquet(staged)
         spark.read.parquet(staged).write.mode("overwrite").parquet(mart_path)
-    storage.remove_own(spark, staged)
+        storage.remove_own(spark, staged)
     return read_mart(spark, mart_path, columns)

@@ -65,10 +65,15 @@ def land_bronze(spark: SparkSession, lines: DataFrame, bronze_root: str) -> Data
     """
     rows = landing_rows(lines)
     if storage.has_data_files(spark, bronze_root):
-        landed = read_landed(spark, bronze_root)
-        days = rows.select("dataset", "bronze_date", "bronze_hour").distinct()
-        landed_ids = landed.join(days, list(BRONZE_PARTITIONS), "left_semi").select("record_id")
-        rows = rows.join(landed_ids, "record_id", "left_anti")
+        # The incoming partitions are at most datasets x days x 24 hours; as
+        # literal filters they prune the landed table to exactly those folders.
+        parts = rows.select("dataset", "bronze_date", "bronze_hour").distinct().collect()
+        landed = read_landed(spark, bronze_root).filter(
+            F.col("dataset").isin(*{p[0] for p in parts})
+            & F.col("bronze_date").isin(*{p[1] for p in parts})
+            & F.col("bronze_hour").isin(*{p[2] for p in parts})
+        )
+        rows = rows.join(landed.select("record_id"), "record_id", "left_anti")
     (
         rows.select(*LANDED_COLUMNS)
         .hint("rebalance", *BRONZE_PARTITIONS)
