@@ -41,8 +41,6 @@ LINEAGE_TYPES: dict[str, T.DataType] = {
     "processed_at": T.TimestampType(),
 }
 
-QUALITY_COLUMNS = ("dq_errors", "dq_status")
-
 
 class ContractError(ValueError):
     """A contract that breaks one of the well-formedness rules."""
@@ -140,9 +138,6 @@ class FeedContract:
                 raise ContractError(f"{self.key}: partition column {name} is unknown")
         return self
 
-    def with_fields(self, fields) -> "FeedContract":
-        return replace(self, fields=tuple(fields))
-
 
 def contracts_from_frames(feeds: DataFrame, fields: DataFrame) -> dict[str, FeedContract]:
     """Build the contract registry from the two contract tables.

@@ -5,8 +5,6 @@ Each public function takes ``(spark, root)`` and returns a DataFrame.
 
 from __future__ import annotations
 
-from datetime import date
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -240,8 +238,6 @@ def compact_partitions(spark: SparkSession, root: str, max_files: int = 8) -> Da
     return run.silver(spark)
 
 
-DEFAULT_DAY = date(2026, 4, 15)
-
 
 LOOKBACK_DAYS = 3
 

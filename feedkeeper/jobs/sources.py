@@ -6,7 +6,6 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from feedkeeper import storage, tables
 from feedkeeper.sources import bronze, json_scan
@@ -52,7 +51,6 @@ def create_silver_tables(spark: SparkSession, root: str) -> DataFrame:
 
 
 __all__ = [
-    "T",
     "create_silver_tables",
     "land_bronze",
     "malformed_bronze_lines",

@@ -89,6 +89,3 @@ def ensure_checkpoint_dir(spark: SparkSession, folder: str) -> None:
     if not spark.conf.get("spark.checkpoint.dir", None) and not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(folder)
 
-
-def run_id() -> str:
-    return uuid.uuid4().hex[:12]

@@ -21,9 +21,6 @@ FEED_TABLES = {
 
 DATASETS = tuple(FEED_TABLES)
 
-# Landing columns every feed row carries after its declared fields.
-LANDING_COLUMNS = ("bronze_date", "bronze_hour", "source_file")
-
 
 def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"

@@ -305,3 +305,21 @@ def test_dropped_required_field_is_checked_then_removed(spark):
     r = assess(df, contract, F.lit(datetime(2026, 1, 2))).first()
     assert list(r["dq_errors"]) == ["counter:below_minimum", "device:required"]
     assert "device" not in r.asDict()
+
+
+def test_split_keeps_every_row_once(spark, golden):
+    from feedkeeper.operators.quality import split
+
+    assessed = assess(golden, ORDERS_V1, F.lit(datetime(2026, 8, 11)))
+    valid, quarantined = split(assessed)
+    assert valid.count() + quarantined.count() == golden.count()
+    assert "dq_errors" not in valid.columns and "dq_errors" in quarantined.columns
+
+
+def test_delete_insert_replaces_keys_null_safely(spark):
+    from feedkeeper.operators.merge import delete_insert
+
+    old = spark.createDataFrame([("a", None, 1), ("a", "x", 2), ("b", "y", 3)], "k1 string, k2 string, v int")
+    new = spark.createDataFrame([("a", None, 10, "n")], "k1 string, k2 string, v int, extra string")
+    got = sorted((tuple(r) for r in delete_insert(old, new, ["k1", "k2"]).collect()), key=repr)
+    assert got == sorted([("a", "x", 2, None), ("b", "y", 3, None), ("a", None, 10, "n")], key=repr)
