@@ -94,9 +94,11 @@ def _build_marts(spark: SparkSession, silver: dict[str, DataFrame], base: str, a
     m.write_mart(
         m.fct_inventory_position(stg["inventory_movements"], as_of), paths["fct_inventory_position"], m.INVENTORY_PARTITION
     )
-    m.fct_order_fulfillment(stg["orders"], stg["payments"], stg["shipments"], stg["returns"], as_of).write.mode(
-        "overwrite"
-    ).parquet(paths["fct_order_fulfillment"])
+    m.write_mart(
+        m.fct_order_fulfillment(stg["orders"], stg["payments"], stg["shipments"], stg["returns"], as_of, with_date=True),
+        paths["fct_order_fulfillment"],
+        m.FULFILLMENT_PARTITION,
+    )
     return paths
 
 
@@ -108,15 +110,17 @@ def _refresh_marts(spark: SparkSession, silver: dict[str, DataFrame], paths: dic
         stg["inventory_movements"].filter(m.on_or_after_date("movement_date", as_of)), as_of
     )
     m.refresh_mart(spark, paths["fct_inventory_position"], moves, m.INVENTORY_KEY, partition_col=m.INVENTORY_PARTITION)
-    changed, fulfil = m.fulfillment_slice(stg["orders"], stg["payments"], stg["shipments"], stg["returns"], as_of)
-    m.refresh_mart(spark, paths["fct_order_fulfillment"], fulfil, ["order_id"], delete_keys=changed)
+    changed, fulfil = m.fulfillment_slice(
+        stg["orders"], stg["payments"], stg["shipments"], stg["returns"], as_of, with_date=True
+    )
+    m.refresh_by_changed_keys(spark, paths["fct_order_fulfillment"], fulfil, changed, "order_id", m.FULFILLMENT_PARTITION)
 
 
 def _run_data_tests(spark: SparkSession, paths: dict[str, str], silver: dict[str, DataFrame], base: str) -> None:
     orders = m.stg_orders(silver["orders"])
     sales = spark.read.parquet(paths["fct_daily_sales"])
     moves = spark.read.parquet(paths["fct_inventory_position"])
-    fulfil = spark.read.parquet(paths["fct_order_fulfillment"])
+    fulfil = m.read_mart(spark, paths["fct_order_fulfillment"], m.FULFILLMENT_COLUMNS)
     checks.not_null(
         [
             ("stg_orders", orders, ["order_id", "customer_email_hash", "net_amount"]),

@@ -117,8 +117,8 @@ def inventory_position(spark: SparkSession, root: str, as_of=FULL_AS_OF, before=
     return m.fct_inventory_position(staged(spark, root, "inventory_movements", before), as_of)
 
 
-def order_fulfillment(spark: SparkSession, root: str, as_of=FULL_AS_OF, before=None) -> DataFrame:
-    return m.fct_order_fulfillment(*_order_feeds(spark, root, before), as_of=as_of)
+def order_fulfillment(spark: SparkSession, root: str, as_of=FULL_AS_OF, before=None, with_date=False) -> DataFrame:
+    return m.fct_order_fulfillment(*_order_feeds(spark, root, before), as_of=as_of, with_date=with_date)
 
 
 def fct_daily_sales(spark: SparkSession, root: str, as_of=FULL_AS_OF) -> DataFrame:
@@ -132,8 +132,14 @@ def fct_inventory_position(spark: SparkSession, root: str, as_of=FULL_AS_OF) ->
 
 
 def fct_order_fulfillment(spark: SparkSession, root: str, as_of=FULL_AS_OF) -> DataFrame:
-    """Per order event: payments captured, refunds, latest shipment, minutes to delivery."""
-    return store(spark, order_fulfillment(spark, root, as_of), "fct_order_fulfillment")
+    """Per order event: payments captured, refunds, latest shipment, minutes to delivery.
+
+    Stored partitioned by each row's order date, so incremental refreshes
+    rewrite only the dates their changed orders occupy.
+    """
+    path = storage.new_run_dir(spark, "fct_order_fulfillment")
+    m.write_mart(order_fulfillment(spark, root, as_of, with_date=True), path, m.FULFILLMENT_PARTITION)
+    return m.read_mart(spark, path, m.FULFILLMENT_COLUMNS)
 
 
 # Incremental refreshes: state 1 is a full build, state 2 refreshes it.
@@ -165,11 +171,13 @@ def fct_inventory_position_incremental(spark: SparkSession, root: str) -> DataFr
 
 def fct_order_fulfillment_incremental(spark: SparkSession, root: str) -> DataFrame:
     """Fulfillment refreshed for every order touched in the last three processing days."""
-    state_1 = order_fulfillment(spark, root, STATE_1_AS_OF, before=STATE_1_AS_OF)
-    changed, slice_2 = m.fulfillment_slice(*_order_feeds(spark, root, STATE_2_AS_OF), as_of=STATE_2_AS_OF)
+    state_1 = order_fulfillment(spark, root, STATE_1_AS_OF, before=STATE_1_AS_OF, with_date=True)
+    changed, slice_2 = m.fulfillment_slice(
+        *_order_feeds(spark, root, STATE_2_AS_OF), as_of=STATE_2_AS_OF, with_date=True
+    )
     path = storage.new_run_dir(spark, "fct_order_fulfillment")
-    state_1.write.mode("overwrite").parquet(path)
-    return m.refresh_mart(spark, path, slice_2, ["order_id"], delete_keys=changed)
+    m.write_mart(state_1, path, m.FULFILLMENT_PARTITION)
+    return m.refresh_by_changed_keys(spark, path, slice_2, changed, "order_id", m.FULFILLMENT_PARTITION)
 
 
 def approx_daily_order_count(spark: SparkSession, root: str, rsd: float = 0.01) -> DataFrame:

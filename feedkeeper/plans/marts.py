@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from datetime import timedelta
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -181,14 +182,36 @@ def latest_shipment(shipments: DataFrame) -> DataFrame:
     )
 
 
+FULFILLMENT_COLUMNS = [
+    "order_id",
+    "store_id",
+    "order_status",
+    "net_amount",
+    "captured_amount",
+    "refund_amount",
+    "carrier",
+    "shipment_status",
+    "promised_date",
+    "delivered_at",
+    "fulfillment_minutes",
+    "refreshed_at",
+]
+FULFILLMENT_PARTITION = "order_date"
+
+
 def fct_order_fulfillment(
-    orders: DataFrame, payments: DataFrame, shipments: DataFrame, returns: DataFrame, as_of
+    orders: DataFrame, payments: DataFrame, shipments: DataFrame, returns: DataFrame, as_of, with_date: bool = False
 ) -> DataFrame:
+    """One row per staged order event with its payments, refunds and latest shipment.
+
+    ``with_date`` keeps the event's ``order_date`` as a last column, the
+    partition column of the stored mart.
+    """
     ship = latest_shipment(shipments).select(
         "order_id", "carrier", "shipment_status", "promised_date", "delivered_at"
     )
     joined = (
-        orders.select("order_id", "store_id", "order_status", "net_amount", "order_timestamp")
+        orders.select("order_id", "store_id", "order_status", "net_amount", "order_timestamp", "order_date")
         .join(captured_payments(payments), "order_id", "left")
         .join(ship, "order_id", "left")
         .join(order_refunds(returns), "order_id", "left")
@@ -206,6 +229,7 @@ def fct_order_fulfillment(
         "delivered_at",
         minute_boundaries(F.col("order_timestamp"), F.col("delivered_at")).alias("fulfillment_minutes"),
         instant(as_of).alias("refreshed_at"),
+        *(["order_date"] if with_date else []),
     )
 
 
@@ -221,7 +245,13 @@ def changed_orders(
 
 
 def fulfillment_slice(
-    orders: DataFrame, payments: DataFrame, shipments: DataFrame, returns: DataFrame, as_of, days: int = LOOKBACK_DAYS
+    orders: DataFrame,
+    payments: DataFrame,
+    shipments: DataFrame,
+    returns: DataFrame,
+    as_of,
+    days: int = LOOKBACK_DAYS,
+    with_date: bool = False,
 ) -> tuple[DataFrame, DataFrame]:
     """Changed orders and their fulfillment rows recomputed from full history.
 
@@ -230,7 +260,7 @@ def fulfillment_slice(
     """
     changed = changed_orders(orders, payments, shipments, returns, as_of, days)
     restrict = [frame.join(changed, "order_id", "left_semi") for frame in (orders, payments, shipments, returns)]
-    return changed, fct_order_fulfillment(*restrict, as_of=as_of)
+    return changed, fct_order_fulfillment(*restrict, as_of=as_of, with_date=with_date)
 
 
 def latest_per_business_key(orders: DataFrame) -> DataFrame:
@@ -257,6 +287,65 @@ def read_mart(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
     return spark.read.parquet(path).select(*columns)
 
 
+def refresh_by_changed_keys(
+    spark: SparkSession, mart_path: str, slice_: DataFrame, changed: DataFrame, key: str, partition_col: str
+) -> DataFrame:
+    """Replace every mart row of the changed keys with the slice, rewriting only touched dates.
+
+    The dates to rewrite are the slice's dates plus the dates that hold rows of
+    changed keys today, found with a two-column scan of the mart. Those
+    partitions are rebuilt (their other rows kept) and swapped in with dynamic
+    partition overwrite; a date whose rows all belong to changed keys and that
+    the slice does not refill is emptied.
+    """
+    columns = [c for c in slice_.columns if c != partition_col]
+    if not storage.has_data_files(spark, mart_path):
+        write_mart(slice_, mart_path, partition_col)
+        return read_mart(spark, mart_path, columns)
+    # Both are read more than once below and are small next to the mart.
+    slice_p = slice_.persist(StorageLevel.MEMORY_AND_DISK)
+    changed_p = changed.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        existing = spark.read.parquet(mart_path)
+        changed_rows = {
+            r[0]: r[1]
+            for r in existing.select(key, partition_col)
+            .join(changed_p, key, "left_semi")
+            .groupBy(partition_col)
+            .count()
+            .collect()
+        }
+        slice_dates = {r[0] for r in slice_p.select(partition_col).distinct().collect()}
+        dates = sorted(set(changed_rows) | slice_dates, key=lambda v: (v is None, v))
+        if not dates:
+            return read_mart(spark, mart_path, columns)
+        candidates = [d for d in changed_rows if d not in slice_dates]
+        totals = {}
+        if candidates:
+            totals = {
+                r[0]: r[1]
+                for r in existing.filter(merge._isin_with_null(F.col(partition_col), candidates))
+                .groupBy(partition_col)
+                .count()
+                .collect()
+            }
+        emptied = [d for d in candidates if totals.get(d) == changed_rows[d]]
+        touched = existing.filter(merge._isin_with_null(F.col(partition_col), dates))
+        result = touched.join(changed_p, key, "left_anti").unionByName(slice_p.select(*existing.columns))
+        (
+            result.hint("rebalance", partition_col)
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(partition_col)
+            .parquet(mart_path)
+        )
+        merge.empty_partitions(spark, mart_path, partition_col, emptied, existing.schema)
+    finally:
+        slice_p.unpersist()
+        changed_p.unpersist()
+    return read_mart(spark, mart_path, columns)
+
+
 def refresh_mart(
     spark: SparkSession,
     mart_path: str,
@@ -281,19 +370,24 @@ def refresh_mart(
     deleting = delete_keys if delete_keys is not None else slice_
     if partition_col:
         # Dynamic partition overwrite swaps in only the slice's dates, at job
-        # commit, after the old files of those dates have been read.
-        dates = [r[0] for r in slice_.select(partition_col).distinct().collect()]
-        if not dates:
-            return read_mart(spark, mart_path, columns)
-        touched = existing.filter(F.col(partition_col).isin(*dates))
-        result = merge.without_keys(touched, deleting, keys).unionByName(slice_, allowMissingColumns=True)
-        (
-            result.hint("rebalance", partition_col)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(partition_col)
-            .parquet(mart_path)
-        )
+        # commit, after the old files of those dates have been read. The slice
+        # is read twice (its dates, then the write), so it is kept meanwhile.
+        slice_p = slice_.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            dates = [r[0] for r in slice_p.select(partition_col).distinct().collect()]
+            if not dates:
+                return read_mart(spark, mart_path, columns)
+            touched = existing.filter(F.col(partition_col).isin(*dates))
+            result = merge.without_keys(touched, deleting, keys).unionByName(slice_p, allowMissingColumns=True)
+            (
+                result.hint("rebalance", partition_col)
+                .write.mode("overwrite")
+                .option("partitionOverwriteMode", "dynamic")
+                .partitionBy(partition_col)
+                .parquet(mart_path)
+            )
+        finally:
+            slice_p.unpersist()
     else:
         # A whole-table overwrite deletes before it writes, so stage first.
         staged = storage.new_run_dir(spark, "mart-stage")

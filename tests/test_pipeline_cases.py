@@ -260,8 +260,9 @@ def test_two_revenue_events_count_once_in_orders_twice_in_sums(spark):
 
 def test_order_without_children_gets_zero_amounts(spark):
     orders = spark.createDataFrame(
-        [("o1", "S", "PAID", Decimal("5.00"), ts("2026-01-01 10:00:00"))],
-        "order_id string, store_id string, order_status string, net_amount decimal(19,2), order_timestamp timestamp",
+        [("o1", "S", "PAID", Decimal("5.00"), ts("2026-01-01 10:00:00"), date(2026, 1, 1))],
+        "order_id string, store_id string, order_status string, net_amount decimal(19,2), order_timestamp timestamp, "
+        "order_date date",
     )
     payments = spark.createDataFrame([], "order_id string, payment_status string, amount decimal(18,2)")
     shipments = spark.createDataFrame(
