@@ -209,21 +209,25 @@ def publish(
     batch_col: str = "bronze_date",
     batch_id: Column | None = None,
     silver_schema: T.StructType | None = None,
+    after_sequence: tuple[str, ...] = (),
 ) -> list[Row]:
     """Run the batches in ``deliveries`` through to silver and quarantine.
 
     ``sink`` is ``merge`` (upsert by event id) or ``overwrite`` (replace the
-    whole silver folder with this run's rows). Returns one metrics row per
-    batch. Fails before any write when a batch does not reconcile.
+    whole silver folder with this run's rows). ``after_sequence`` names columns
+    that break an ingested_at tie before the event time (a stream's landing
+    position). Returns one metrics row per batch. Fails before any write when a
+    batch does not reconcile.
     """
-    assessed = assess_batches(deliveries, contract, processed_at, keep=(batch_col,))
+    keep = (batch_col, *[c for c in after_sequence if c != batch_col])
+    assessed = assess_batches(deliveries, contract, processed_at, keep=keep)
     metrics = batch_counts(assessed, contract, batch_col).collect()
     check_batches(metrics)
 
     if sink not in ("merge", "overwrite"):
         raise ValueError(f"unknown sink {sink!r}")
     schema = silver_schema or contract.silver_schema()
-    best = valid_winners(deliveries, contract, processed_at, keep=(batch_col,))
+    best = valid_winners(deliveries, contract, processed_at, keep=keep, after_sequence=after_sequence)
     best = best.select(*[_typed(best, f) for f in schema.fields])
 
     def write_silver() -> None:
