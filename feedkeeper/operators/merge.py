@@ -48,33 +48,6 @@ def write_partitioned(frame: DataFrame, path: str, partition_by: list[str], mode
     )
 
 
-def replace_partitions(
-    spark: SparkSession,
-    staged_path: str,
-    target_path: str,
-    partition_col: str,
-    affected: list,
-    schema: T.StructType,
-) -> None:
-    """Swap staged partitions into the target; empty the affected ones left without rows."""
-    present = set(storage.partition_values(spark, staged_path, partition_col))
-    if present:
-        staged = spark.read.schema(schema).parquet(staged_path)
-        (
-            staged.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(partition_col)
-            .parquet(target_path)
-        )
-    data_schema = T.StructType([f for f in schema.fields if f.name != partition_col])
-    for value in affected:
-        if _partition_text(value) in present:
-            continue
-        folder = f"{target_path}/{partition_col}={_partition_text(value)}"
-        if storage.exists(spark, folder):
-            spark.createDataFrame([], data_schema).coalesce(1).write.mode("overwrite").parquet(folder)
-
-
 def _partition_text(value) -> str:
     if value is None:
         return "__HIVE_DEFAULT_PARTITION__"

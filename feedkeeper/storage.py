@@ -63,20 +63,6 @@ def has_data_files(spark: SparkSession, path: str) -> bool:
     return False
 
 
-def partition_values(spark: SparkSession, path: str, column: str) -> list[str]:
-    """Partition folder values (``column=value``) directly under ``path``, as text."""
-    if not exists(spark, path):
-        return []
-    fs, hpath = _fs(spark, path)
-    prefix = column + "="
-    out = []
-    for status in fs.listStatus(hpath):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith(prefix):
-            out.append(name[len(prefix):])
-    return out
-
-
 def remove_own(spark: SparkSession, path: str) -> None:
     """Delete a folder this run created (staging output). Never call on inputs."""
     fs, hpath = _fs(spark, path)
