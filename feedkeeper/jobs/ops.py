@@ -15,6 +15,7 @@ from feedkeeper.operators.merge import latest_per_key, desc_nulls_last
 from feedkeeper.operators.quality import conform, is_valid, mask
 from feedkeeper.parallel import run_all
 from feedkeeper.plans import silver as sv
+from feedkeeper.sources.bronze import small_side
 
 MEASURES = {
     "orders": "gross_amount",
@@ -296,8 +297,8 @@ def manifest_file_mismatches(spark: SparkSession, root: str) -> DataFrame:
         ]
     )
     files = markers.join(delivered, ["dataset", "source_file"], "full_outer")
-    # The ready set has one row per calendar day, so its size is bounded.
-    ready_days = F.broadcast(ready.withColumnRenamed("bronze_date", "_ready_day"))
+    # The ready set has one row per calendar day; it is broadcast after a size check.
+    ready_days = small_side(ready.withColumnRenamed("bronze_date", "_ready_day"))
     files = files.join(ready_days, F.col("bronze_date") == F.col("_ready_day"), "left")
     listed_or_ready = F.col("manifest_date").isNotNull() | F.col("_ready_day").isNotNull()
     delivered_rows = F.coalesce(F.col("delivered_rows"), F.lit(0)).cast("bigint")

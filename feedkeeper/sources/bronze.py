@@ -93,6 +93,19 @@ def scan_partition(bronze: DataFrame, day, date_col: str = "bronze_date") -> Dat
     return bronze.filter(F.col(date_col) == F.lit(to_date(day)))
 
 
+# Broadcast the ready-day set only up to this many days (over a century of days).
+MAX_BROADCAST_DAYS = 50_000
+
+
+def small_side(frame: DataFrame, max_rows: int = MAX_BROADCAST_DAYS) -> DataFrame:
+    """``frame`` marked for broadcast when its row count is at most ``max_rows``.
+
+    Beyond the limit the frame is returned as it is and Spark plans a shuffle
+    join instead, so a broadcast never grows with the data unchecked.
+    """
+    return F.broadcast(frame) if frame.limit(max_rows + 1).count() <= max_rows else frame
+
+
 def ready_days(markers: DataFrame) -> DataFrame:
     """Landing days that carry a ready marker (any dataset)."""
     return markers.select(F.col("manifest_date").alias("bronze_date")).filter(F.col("bronze_date").isNotNull()).distinct()
@@ -101,11 +114,11 @@ def ready_days(markers: DataFrame) -> DataFrame:
 def scan_ready(bronze: DataFrame, markers: DataFrame, date_col: str = "bronze_date") -> DataFrame:
     """Only rows of ready landing days.
 
-    The ready set has one row per day, so it is tiny; Spark broadcasts it and,
-    on a partitioned bronze table, prunes unready days at the scan.
+    The ready set has one row per day; after a size check it is broadcast, and
+    on a partitioned bronze table Spark then prunes unready days at the scan.
     """
     ready = ready_days(markers).withColumnRenamed("bronze_date", date_col)
-    return bronze.join(F.broadcast(ready), date_col, "left_semi").select(*bronze.columns)
+    return bronze.join(small_side(ready), date_col, "left_semi").select(*bronze.columns)
 
 
 def is_ready(markers: DataFrame, day) -> bool:
