@@ -22,6 +22,10 @@ from feedkeeper.contracts import FeedContract
 # Accepted timestamp text: ISO 8601 date and time, 1 to 9 fraction digits, Z or an offset.
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss[.SSSSSSSSS]XXX"
 JSON_OPTIONS = {"timestampFormat": TIMESTAMP_FORMAT, "mode": "PERMISSIVE"}
+# The same shapes as patterns on the raw text: a JSON number or any other
+# text in a timestamp or date field is null, not an epoch offset.
+TIMESTAMP_TEXT = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]\d{2}:\d{2})$"
+DATE_TEXT = r"^\d{4}-\d{2}-\d{2}$"
 
 
 def _trimmed(col: Column) -> Column:
@@ -42,6 +46,30 @@ def parse_payload(payload: Column, schema: T.StructType) -> Column:
     )
 
 
+def _probe_type(data_type: str):
+    """How a field's raw token is re-read to check its JSON kind, if it needs it.
+
+    Spark's reader accepts a quoted number for a decimal and a number for a
+    timestamp or date; re-reading a decimal as a double (null for any string)
+    and a timestamp or date as text tells those cases apart.
+    """
+    if data_type == "decimal(18,2)":
+        return T.DoubleType()
+    if data_type in ("timestamp", "date"):
+        return T.StringType()
+    return None
+
+
+def _checked(field, value: Column, probe: Column) -> Column:
+    if field.data_type == "decimal(18,2)":
+        return F.when(probe.isNotNull(), value)
+    if field.data_type == "timestamp":
+        return F.when(probe.rlike(TIMESTAMP_TEXT), value)
+    if field.data_type == "date":
+        return F.when(probe.rlike(DATE_TEXT), value)
+    return value
+
+
 def parse_lines(
     lines: DataFrame,
     contract: FeedContract,
@@ -54,16 +82,32 @@ def parse_lines(
     row the line yields.
     """
     schema = contract.read_schema()
-    rows = lines.select(*[F.col(k) for k in keep], F.explode(parse_payload(F.col(payload_col), schema)).alias("_row"))
-    return rows.select(*[F.col("_row." + f.name).alias(f.name) for f in schema.fields], *[F.col(k) for k in keep])
+    payload = F.col(payload_col)
+    values = parse_payload(payload, schema)
+    probed = [(f, t) for f in contract.fields if (t := _probe_type(f.data_type)) is not None]
+    if probed:
+        probes = parse_payload(payload, T.StructType([T.StructField(f.name, t) for f, t in probed]))
+        values = F.transform(values, lambda v, i: F.struct(v.alias("v"), F.element_at(probes, i + 1).alias("p")))
+    rows = lines.select(*[F.col(k) for k in keep], F.explode(values).alias("_row"))
+    checked = {f.name for f, _ in probed}
+    cols = []
+    for f in contract.fields:
+        if not probed:
+            cols.append(F.col("_row." + f.name).alias(f.name))
+        elif f.name in checked:
+            cols.append(_checked(f, F.col("_row.v." + f.name), F.col("_row.p." + f.name)).alias(f.name))
+        else:
+            cols.append(F.col("_row.v." + f.name).alias(f.name))
+    return rows.select(*cols, *[F.col(k) for k in keep])
 
 
 def read_json_files(spark: SparkSession, path: str, contract: FeedContract) -> DataFrame:
-    """Read JSON-lines files with the contract's schema; the schema is never inferred."""
-    reader = spark.read.schema(contract.read_schema())
-    for k, v in JSON_OPTIONS.items():
-        reader = reader.option(k, v)
-    return reader.json(path)
+    """Read JSON-lines files with the contract's schema; the schema is never inferred.
+
+    Files are read as text lines and parsed like landed lines, so the file and
+    table paths apply exactly the same rules.
+    """
+    return parse_lines(spark.read.text(path), contract, payload_col="value")
 
 
 def is_wellformed(payload: Column) -> Column:

@@ -324,3 +324,29 @@ def test_delete_insert_replaces_keys_null_safely(spark):
     new = spark.createDataFrame([("a", None, 10, "n")], "k1 string, k2 string, v int, extra string")
     got = sorted((tuple(r) for r in delete_insert(old, new, ["k1", "k2"]).collect()), key=repr)
     assert got == sorted([("a", "x", 2, None), ("b", "y", 3, None), ("a", None, 10, "n")], key=repr)
+
+
+def test_json_numbers_and_text_must_fit_their_field_kinds(spark):
+    lines = spark.createDataFrame(
+        [
+            (1, '{"event_id":"a","event_time":1775000000,"gross_amount":"12.50","discount_amount":12.345}'),
+            (2, '[{"event_id":"b","ingested_at":"2026-04-01T01:18:12.5+05:30","gross_amount":7}]'),
+        ],
+        "record_id long, payload string",
+    )
+    rows = {r["record_id"]: r for r in json_scan.parse_lines(lines, ORDERS_V1, keep=("record_id",)).collect()}
+    assert rows[1]["event_time"] is None and rows[1]["gross_amount"] is None
+    assert rows[1]["discount_amount"] == Decimal("12.35")
+    assert rows[2]["ingested_at"] == datetime(2026, 3, 31, 19, 48, 12, 500000)
+    assert rows[2]["gross_amount"] == Decimal("7.00")
+
+
+def test_json_files_read_like_landed_lines(spark, workdir):
+    import os
+
+    folder = workdir.replace("file:", "") + "/json"
+    os.makedirs(folder, exist_ok=True)
+    with open(folder + "/part.json", "w") as out:
+        out.write('{"event_id":"a","gross_amount":1.005}\n\n[{"event_id":"b"},{"event_id":"c"}]\nnot json\n')
+    got = sorted((r["event_id"] or "-", r["gross_amount"]) for r in json_scan.read_json_files(spark, folder, ORDERS_V1).collect())
+    assert got == [("-", None), ("a", Decimal("1.01")), ("b", None), ("c", None)]
