@@ -5,7 +5,7 @@ Each public function takes ``(spark, root)`` and returns a DataFrame.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feedkeeper import storage, tables
@@ -318,3 +318,46 @@ def silver_partition_files(spark: SparkSession, root: str) -> DataFrame:
 
     run = run_dataset(spark, root, "inventory_movements")
     return file_stats(spark, run.silver_path, run.contract.silver_schema(), "event_date")
+
+
+def quarantine_backlog(spark: SparkSession, root: str) -> DataFrame:
+    """Per dataset and landing day: quarantined deliveries whose event never reached silver.
+
+    An event is unresolved when none of its deliveries is valid, so no retry
+    repaired it; these are the rows a replay under a corrected contract, or a
+    fix at the producer, would have to recover. ``quarantined_rows`` counts all
+    quarantined deliveries of the day, ``unresolved_rows`` and
+    ``unresolved_events`` those of unresolved events (a null event id is
+    always unresolved).
+
+    Deliveries are first counted per (event id, landing day) with map-side
+    partial aggregation, so the per-event window that follows holds at most one
+    row per landing day, however many deliveries one event id has.
+    """
+    parts = []
+    for d in tables.DATASETS:
+        contract = tables.contract(spark, root, f"{d}:v1")
+        eid = contract.event_id_field
+        per_day = (
+            _assessed(spark, root, d)
+            .groupBy(eid, "bronze_date")
+            .agg(
+                F.count_if(~is_valid()).alias("_invalid"),
+                F.max(is_valid().cast("int")).alias("_valid_here"),
+            )
+        )
+        any_valid = F.max("_valid_here").over(Window.partitionBy(eid))
+        flagged = per_day.withColumn("_resolved", F.col(eid).isNotNull() & (any_valid == 1)).filter(
+            F.col("_invalid") > 0
+        )
+        unresolved = ~F.col("_resolved")
+        parts.append(
+            flagged.groupBy("bronze_date")
+            .agg(
+                F.sum("_invalid").cast("bigint").alias("quarantined_rows"),
+                F.coalesce(F.sum(F.when(unresolved, F.col("_invalid"))), F.lit(0)).cast("bigint").alias("unresolved_rows"),
+                F.count_if(unresolved & F.col(eid).isNotNull()).alias("unresolved_events"),
+            )
+            .select(F.lit(d).alias("dataset"), "bronze_date", "quarantined_rows", "unresolved_rows", "unresolved_events")
+        )
+    return checks.union_all(parts)

@@ -1,7 +1,8 @@
 """Skew profiles, distinct estimates, alarms, compaction and plan shape.
 
-Inputs are small tables built here; each approximate operator is checked
-against a brute-force count of the same rows.
+Inputs are small tables built here (keys and monitoring samples made up for
+the tests); each approximate operator is checked against a brute-force count
+of the same rows.
 """
 
 from collections import Counter
