@@ -361,3 +361,48 @@ def quarantine_backlog(spark: SparkSession, root: str) -> DataFrame:
             .select(F.lit(d).alias("dataset"), "bronze_date", "quarantined_rows", "unresolved_rows", "unresolved_events")
         )
     return checks.union_all(parts)
+
+
+def silver_guarantees(spark: SparkSession, root: str) -> DataFrame:
+    """Audit the published silver tables against the pipeline's promises.
+
+    Per dataset, after publishing every batch: ``duplicate_rows`` (rows beyond
+    one per event id), ``null_identity_rows`` (rows missing the event id, event
+    time, ingestion time or a business key) and ``invalid_hash_rows`` (hashed
+    personal fields that are not 64 lower-case hex characters). ``passed`` when
+    all three are zero. The five tables are written concurrently and audited as
+    stored.
+    """
+    from feedkeeper.jobs.silver import run_dataset
+
+    runs = run_all([(lambda d=d: run_dataset(spark, root, d)) for d in tables.DATASETS])
+    parts = []
+    for d, run in zip(tables.DATASETS, runs):
+        c = run.contract
+        silver = run.silver(spark)
+        identity = [c.event_id_field, c.event_time_field, c.sequence_field, *c.business_keys]
+        missing = F.lit(False)
+        for name in identity:
+            missing = missing | F.col(name).isNull()
+        bad_hash = F.lit(False)
+        for f in c.fields:
+            if f.pii_action == "sha256":
+                bad_hash = bad_hash | (F.col(f.name).isNotNull() & ~F.col(f.name).rlike(checks.HEX_DIGEST))
+        parts.append(
+            silver.agg(
+                F.count(F.lit(1)).alias("silver_rows"),
+                F.count_distinct(c.event_id_field).alias("distinct_events"),
+                F.count_if(missing).alias("null_identity_rows"),
+                F.count_if(bad_hash).alias("invalid_hash_rows"),
+            ).select(
+                F.lit(d).alias("dataset"),
+                "silver_rows",
+                (F.col("silver_rows") - F.col("distinct_events")).alias("duplicate_rows"),
+                "null_identity_rows",
+                "invalid_hash_rows",
+            )
+        )
+    audit = checks.union_all(parts)
+    return audit.withColumn(
+        "passed", (F.col("duplicate_rows") == 0) & (F.col("null_identity_rows") == 0) & (F.col("invalid_hash_rows") == 0)
+    )
