@@ -1,6 +1,6 @@
 """Properties of the silver path and the incremental marts."""
 
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import functions as F
 
@@ -45,3 +45,26 @@ def test_incremental_refresh_equals_full_rebuild_inside_the_lookback(spark):
 
     assert window(refreshed) == window(full)
     assert window(refreshed)
+
+
+def test_minute_boundaries_against_brute_force(spark):
+    import random
+    from datetime import timedelta
+
+    from feedkeeper.functions.scalars import minute_boundaries
+
+    rng = random.Random(7)
+    base = datetime(2026, 4, 1)
+    pairs = []
+    for _ in range(500):
+        a = base + timedelta(seconds=rng.randint(0, 86400 * 3), microseconds=rng.randint(0, 999999))
+        b = a + timedelta(seconds=rng.randint(-7200, 7200), microseconds=rng.randint(-999999, 999999))
+        pairs.append((a, b))
+    frame = spark.createDataFrame(pairs, "a timestamp, b timestamp")
+    got = [r[0] for r in frame.select(minute_boundaries(F.col("a"), F.col("b"))).collect()]
+
+    def floor_minute(t):
+        return t.replace(second=0, microsecond=0)
+
+    expected = [int((floor_minute(b) - floor_minute(a)).total_seconds() // 60) for a, b in pairs]
+    assert got == expected
