@@ -84,7 +84,7 @@ def _powers(base: int, n: int) -> np.ndarray:
     return np.cumprod(steps, dtype=np.uint64)
 
 
-class _PowerTable:
+class PowerTable:
     """Powers of the hash base and of its inverse, kept for the longest block seen."""
 
     def __init__(self) -> None:
@@ -96,7 +96,7 @@ class _PowerTable:
         return self.up, self.down
 
 
-_POWER_TABLE = _PowerTable()
+POWERS = PowerTable()
 
 
 @dataclass
@@ -131,7 +131,7 @@ def words(column: pa.Array, lower: bool = False) -> Words:
     starts = np.flatnonzero(~gap & (np.concatenate(([True], gap[:-1])) | row_edge[:-1]))
     ends = np.flatnonzero(~gap & (np.concatenate((gap[1:], [True])) | row_edge[1:])) + 1
     codes = _BYTE_CODES[_LOWER[data] if lower else data]
-    up, down = _POWER_TABLE.upto(len(data))
+    up, down = POWERS.upto(len(data))
     sums = np.concatenate((np.zeros(1, dtype=np.uint64), np.cumsum(codes * up[: len(data)], dtype=np.uint64)))
     hashes = mix((sums[ends] - sums[starts]) * down[starts])
     return Words(starts, ends, hashes, np.searchsorted(starts, bounds))

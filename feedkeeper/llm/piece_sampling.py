@@ -14,12 +14,13 @@ from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedkeeper.llm.blocks import blocks, mix, texts
+from feedkeeper.llm.blocks import POWERS, blocks, mix, texts
 from feedkeeper.tables import read_table
 
 MODEL_FILE = "piece_bpe_32k.model"
@@ -28,7 +29,7 @@ SPACE = "▁"
 # Longer runs without a space are cut here, which bounds the lattice and its probabilities.
 LONGEST_RUN = 64
 
-BLOCK_CHARS = 1 << 20
+BLOCK_BYTES = 2 << 20
 
 # Probability of a character that only byte pieces can write.
 BYTES_CHANCE = 1e-7
@@ -118,6 +119,17 @@ def _byte_ids(points: np.ndarray, sizes: np.ndarray, first_byte: int) -> np.ndar
     return first_byte + np.where(nth == 0, lead | bits, 0x80 | (bits & 0x3F))
 
 
+def _distinct(points: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each run of characters, the number of its kind; and for each kind, a run that has it."""
+    up, down = POWERS.upto(len(points))
+    codes = mix(points.astype(np.uint64) + np.uint64(1))
+    sums = np.concatenate((np.zeros(1, dtype=np.uint64), np.cumsum(codes * up[: len(points)], dtype=np.uint64)))
+    kinds, known = pd.factorize((sums[ends] - sums[starts]) * down[starts])
+    first = np.empty(len(known), dtype=np.int64)
+    first[kinds[::-1]] = np.arange(len(kinds))[::-1]
+    return kinds, first
+
+
 def encode(pieces: Pieces, rows: list[str], keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Piece ids of all rows in turn, and where each row starts among them (plus the end)."""
     marked = [" " + t if t else "" for t in rows]
@@ -125,38 +137,42 @@ def encode(pieces: Pieces, rows: list[str], keys: np.ndarray) -> tuple[np.ndarra
     n, bounds = len(points), np.concatenate(([0], np.cumsum([len(t) for t in marked], dtype=np.int64)))
     if not n:
         return np.zeros(0, dtype=np.int32), bounds
-    classes = pieces.classes[points]
 
-    # Runs: from a space, or the row's start, up to the next one. offset: characters of the run before this one.
+    # Runs: from a space, or the row's start, up to the next one.
     start = points == 32
     start[bounds[:-1][np.diff(bounds) > 0]] = True
-    begins = np.flatnonzero(start)
-    offset = np.arange(n) - np.repeat(begins, np.diff(np.append(begins, n)))
-    offset %= LONGEST_RUN
-    begins = np.flatnonzero(offset == 0)
-    ends = np.append(begins[1:], n)
-    left = np.repeat(ends, ends - begins) - np.arange(n)
-
-    # ending[k - 1, i]: the piece of k characters that ends with character i.
+    run_starts = np.flatnonzero(start)
+    long = np.arange(n) - np.repeat(run_starts, np.diff(np.append(run_starts, n)))
+    run_starts = np.flatnonzero(long % LONGEST_RUN == 0)
+    run_ends = np.append(run_starts[1:], n)
+
+    # Each different run has its lattice built once. offset: characters of the run before this one.
+    same, first = _distinct(points, run_starts, run_ends)
+    sizes = (run_ends - run_starts)[first]
+    ends = np.cumsum(sizes)
+    offset = np.arange(ends[-1]) - np.repeat(ends - sizes, sizes)
+    left = np.repeat(sizes, sizes) - offset
+    classes = pieces.classes[points[np.repeat(run_starts[first], sizes) + offset]]
+
+    # ending[i, k - 1]: the piece of k characters that ends with character i.
     by_bytes, none = len(pieces.text), len(pieces.text) + 1
-    ending = np.full((pieces.longest, n), none, dtype=np.uint16 if none < 1 << 16 else np.int32)
-    at, node = np.arange(n), np.zeros(n, dtype=np.int32)
+    ending = np.full((len(offset), pieces.longest), none, dtype=np.uint16 if none < 1 << 16 else np.int32)
+    at, node = np.arange(len(offset)), np.zeros(len(offset), dtype=np.int32)
     for k in range(pieces.longest):
         after = pieces.base[node] + classes[at + k]
         down = (pieces.parent[after] == node) & (classes[at + k] > 0)
         at, node = at[down], after[down]
         found = pieces.piece[node]
         known = found >= 0
-        ending[k, at[known] + k] = found[known]
+        ending[at[known] + k, k] = found[known]
         more = left[at] > k + 1
         at, node = at[more], node[more]
         if not len(at):
             break
-    ending[0, ending[0] == none] = by_bytes
+    ending[ending[:, 0] == none, 0] = by_bytes
 
-    # total[i + 1]: summed probability of all segmentations up to character i, each character scaled alike.
-    scaled = pieces.chance
-    total = np.zeros(n + 1)
+    # total[i + 1]: summed probability of all segmentations up to character i, within its run.
+    total = np.zeros(len(offset) + 1)
     by_offset = np.argsort(offset.astype(np.uint8), kind="stable")
     steps = np.searchsorted(offset[by_offset], np.arange(LONGEST_RUN + 1))
     for step in range(LONGEST_RUN):
@@ -166,27 +182,35 @@ def encode(pieces: Pieces, rows: list[str], keys: np.ndarray) -> tuple[np.ndarra
         value = np.zeros(len(here))
         for k in range(min(step + 1, pieces.longest)):
             before = total[here - k] if k < step else 1.0
-            value += before * scaled[ending[k, here]]
+            value += before * pieces.chance[ending[here, k]]
         total[here + 1] = value
-    row_of = np.repeat(np.arange(len(rows)), np.diff(bounds))
 
+    # The pieces that can end at each character, with their summed share of its probability.
+    ending = ending.ravel()
+    found = np.flatnonzero(ending != none)
+    end, size = np.divmod(found, pieces.longest)
+    ids = ending[found].astype(np.int32)
+    share = np.where(offset[end] == size, 1.0, total[end - size]) * pieces.chance[ids] / total[end + 1]
+    from_piece = np.searchsorted(end, np.arange(len(offset) + 1))
+    upto = np.cumsum(share) - end
+    upto[from_piece[1:] - 1] = 2.0
+
+    # now: the last character without a piece, of each run's lattice; place: the same character in the texts.
     chosen = np.full(n, none, dtype=np.int32)
-    now = ends - 1
+    now, place = ends[same] - 1, run_ends - 1
+    row = np.searchsorted(bounds, run_starts, side="right") - 1
+    key, begin = keys[row], bounds[row]
     while len(now):
-        row = row_of[now]
-        wanted = _draws(keys[row], now - bounds[row]) * total[now + 1]
-        size, summed, open_ = np.zeros(len(now), dtype=np.int64), np.zeros(len(now)), np.arange(len(now))
-        for k in range(pieces.longest):
-            own = now[open_]
-            before = np.where(offset[own] == k, 1.0, total[own - k])
-            part = before * scaled[ending[k, own]]
-            summed[open_] += part
-            size[open_[part > 0]] = k + 1  # the last possible piece, should rounding leave the sum just short
-            open_ = open_[(summed[open_] < wanted[open_]) & (offset[own] > k)]
-            if not len(open_):
-                break
-        chosen[now] = ending[size - 1, now]
-        now = (now - size)[offset[now] >= size]
+        draw, piece = _draws(key, place - begin), from_piece[now]
+        later = np.flatnonzero(draw > upto[piece])
+        while len(later):
+            piece[later] += 1
+            later = later[draw[later] > upto[piece[later]]]
+        chosen[place] = ids[piece]
+        step = size[piece] + 1
+        more = np.flatnonzero(offset[now] >= step)
+        step = step[more]
+        now, place, key, begin = now[more] - step, place[more] - step, key[more], begin[more]
 
     last = np.flatnonzero(chosen != none)
     ids, spelled = chosen[last], chosen[last] == by_bytes
@@ -204,8 +228,11 @@ def decode(pieces: Pieces, ids: Iterable[int]) -> str:
     return b"".join(map(pieces.text.__getitem__, ids)).decode("utf-8", "replace")[1:]
 
 
-def _groups(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    return blocks(batches, limit=BLOCK_CHARS)
+def _restored(pieces: Pieces, rows: list[str], ids: list[int], bounds: list[int]) -> list[bool]:
+    """Whether each row's ids decode to it; rows are only told apart when their whole block doesn't."""
+    if b"".join(map(pieces.text.__getitem__, ids)) == "".join(" " + t if t else "" for t in rows).encode():
+        return [True] * len(rows)
+    return [decode(pieces, ids[a:b]) == t for t, a, b in zip(rows, bounds, bounds[1:])]
 
 
 def encode_documents(docs: DataFrame, pieces: Pieces, seed: int = 0) -> DataFrame:
@@ -217,11 +244,10 @@ def encode_documents(docs: DataFrame, pieces: Pieces, seed: int = 0) -> DataFram
     shared = docs.sparkSession.sparkContext.broadcast(pieces)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in _groups(batches):
+        for batch in blocks(batches, limit=BLOCK_BYTES):
             rows = texts(batch)
             ids, places = encode(shared.value, rows, batch.column("key").to_numpy().view(np.uint64))
-            bounds, listed = places.tolist(), ids.tolist()
-            same = [decode(shared.value, listed[a:b]) == t for t, a, b in zip(rows, bounds, bounds[1:])]
+            same = _restored(shared.value, rows, ids.tolist(), places.tolist())
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column("doc_id"),
