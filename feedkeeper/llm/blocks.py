@@ -21,6 +21,8 @@ from feedkeeper import storage
 
 BLOCK_BYTES = 4 << 20
 
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 _GAP = np.zeros(256, dtype=bool)
 _GAP[[32, *range(9, 14)]] = True
 
@@ -35,11 +37,17 @@ _BASE_INVERSE = pow(_BASE, -1, 2**64)
 def stored(frame: DataFrame, label: str) -> DataFrame:
     """``frame`` written to a new folder in the shared work folder, and read back.
 
-    This cuts the lineage: a lost executor costs at most its running tasks.
+    This cuts the lineage: a lost executor costs at most its running tasks. The
+    write's shuffle files serve nothing once it has ended, and Spark removes them then.
     """
     spark: SparkSession = frame.sparkSession
     path = storage.new_run_dir(spark, label)
-    frame.write.parquet(path)
+    before = spark.conf.get(SHUFFLE_CLEANUP)
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        frame.write.parquet(path)
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP, before)
     return spark.read.schema(frame.schema).parquet(path)
 
 

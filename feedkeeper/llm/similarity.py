@@ -22,7 +22,8 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedkeeper.llm.blocks import Words, blocks, mix, stored, words
@@ -128,21 +129,20 @@ def divide_skip(query: np.ndarray, sets: list[np.ndarray], percent: int) -> list
     return found
 
 
-def _linked(percent: int):
+def _linked(shingler: Broadcast, percent: int):
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            a, b = batch.column("a").to_numpy(), batch.column("b").to_numpy()
-            values = [
-                (batch.column(c).flatten().to_numpy().view(np.uint64), np.append(0, np.cumsum(batch.column(c).value_lengths())))
-                for c in ("a_set", "b_set")
-            ]
-            own = lambda side, row: values[side][0][values[side][1][row] : values[side][1][row + 1]]
+        for batch in blocks(batches, "b_text"):
+            a = batch.column("a").to_numpy()
             order = np.argsort(a, kind="stable")
-            keep = []
-            for rows in np.split(order, np.flatnonzero(np.diff(a[order])) + 1) if len(a) else []:
-                found = divide_skip(own(0, rows[0]), [own(1, r) for r in rows], percent)
-                keep += rows[found].tolist()
-            yield pa.RecordBatch.from_arrays([pa.array(a[keep]), pa.array(b[keep])], names=["a", "b"])
+            groups = np.split(order, np.flatnonzero(np.diff(a[order])) + 1)
+            queries = shingler.value.sets(batch.column("a_text").take(pa.array([rows[0] for rows in groups])))
+            sets = list(shingler.value.sets(batch.column("b_text")))
+            keep = [
+                int(rows[k])
+                for query, rows in zip(queries, groups)
+                for k in divide_skip(query, [sets[r] for r in rows], percent)
+            ]
+            yield batch.select(["a", "b"]).take(pa.array(keep, pa.int64()))
 
     return run
 
@@ -151,8 +151,10 @@ class _Search:
     """The distinct shingle sets of a table and the search for links between them."""
 
     def __init__(self, docs: DataFrame, width: int, percent: int) -> None:
-        self.docs, self.percent = docs.select("doc_id", "text"), percent
+        self.docs = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("row"))
+        self.percent = percent
         shingler = docs.sparkSession.sparkContext.broadcast(Shingler(width, _frequencies(docs, width)))
+        self._shingler = shingler
 
         def summarise(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in blocks(batches):
@@ -165,57 +167,59 @@ class _Search:
                 yield pa.RecordBatch.from_arrays(
                     [
                         batch.column("doc_id"),
+                        batch.column("row"),
                         pa.array(sizes, pa.int64()),
                         pa.array(np.array(keys, dtype=np.uint64).view(np.int64)),
                         pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.concatenate(heads).view(np.int64))),
                     ],
-                    names=["doc_id", "n_shingles", "set_key", "head"],
-                )
-
-        def expand(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in blocks(batches):
-                own = list(shingler.value.sets(batch.column("text")))
-                offsets = np.append(0, np.cumsum([len(s) for s in own]))
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column("key"), pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.concatenate(own).view(np.int64)))],
-                    names=["key", "set"],
+                    names=["doc_id", "row", "n_shingles", "set_key", "head"],
                 )
 
-        self._expand = expand
         kind = dict(self.docs.dtypes)["doc_id"]
         self.rows = stored(
-            self.docs.mapInArrow(summarise, f"doc_id {kind}, n_shingles long, set_key long, head array<long>"),
+            self.docs.mapInArrow(summarise, f"doc_id {kind}, row long, n_shingles long, set_key long, head array<long>"),
             "shingle-sets",
         )
 
     def postings(self) -> DataFrame:
-        """``token``, ``key``, ``n`` for each set's first shingles that another set's first ones hold too, and ``lead``, the least such set."""
+        """``token``, its ``place``, ``key`` and ``n`` for each set's first shingles that another set's first ones hold too, and ``lead``, the least such set."""
         sets = self.rows.where("n_shingles > 0").groupBy("set_key").agg(
             F.first("n_shingles").alias("n"), F.first("head").alias("head")
         )
-        every = sets.select(F.col("set_key").alias("key"), "n", F.explode("head").alias("token"))
+        every = sets.select(F.col("set_key").alias("key"), "n", F.posexplode("head").alias("place", "token"))
         shared = (
             every.groupBy("token").agg(F.min("key").alias("lead"), F.max("key").alias("other")).where("lead != other")
         )
         return stored(every.join(shared.select("token", "lead"), "token"), "shingle-postings")
 
-    def expanded(self, keys: DataFrame) -> DataFrame:
-        """``key`` and the whole ``set`` of each of the ``keys``."""
-        holders = self.rows.select(F.col("set_key").alias("key"), "doc_id", "n_shingles").join(keys, "key", "left_semi")
-        holders = holders.groupBy("key").agg(F.min("doc_id").alias("doc_id"))
-        texts = self.docs.join(holders, "doc_id").select("key", "text")
-        return stored(texts.mapInArrow(self._expand, "key long, set array<long>"), "shingle-expanded")
-
-    def links(self, pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    def links(self, pairs: DataFrame) -> DataFrame:
         """Those ``pairs`` (``a``, ``b``) of sets that are similar enough."""
-        left = sets.select(F.col("key").alias("a"), F.col("set").alias("a_set"))
-        right = sets.select(F.col("key").alias("b"), F.col("set").alias("b_set"))
-        whole = pairs.join(right, "b").join(left, "a").select("a", "a_set", "b", "b_set")
-        return stored(whole.mapInArrow(_linked(self.percent), "a long, b long"), "shingle-links")
-
-    def fits(self, n: str, m: str):
+        keys = pairs.select(F.explode(F.array("a", "b")).alias("set_key")).distinct()
+        holders = self.rows.select("set_key", "row").join(keys, "set_key", "left_semi")
+        holders = holders.groupBy("set_key").agg(F.min("row").alias("row"))
+        texts = stored(self.docs.join(holders, "row").select("set_key", "text"), "shingle-texts")
+        a = texts.select(F.col("set_key").alias("a"), F.col("text").alias("a_text"))
+        b = texts.select(F.col("set_key").alias("b"), F.col("text").alias("b_text"))
+        both = pairs.join(b, "b").join(a, "a").select("a", "a_text", "b", "b_text")
+        return stored(both.mapInArrow(_linked(self._shingler, self.percent), "a long, b long"), "shingle-links")
+
+    def fits(self, n: str, m: str) -> Column:
+        """Whether sets of these sizes can be similar enough."""
         return (100 * F.col(n) >= self.percent * F.col(m)) & (100 * F.col(m) >= self.percent * F.col(n))
 
+    def promising(self, common: DataFrame) -> DataFrame:
+        """Pairs ``a``, ``b`` that can be similar enough, from the lists that hold both.
+
+        ``common``: a row per pair and list, with the sets' sizes ``m`` and ``n`` and
+        the shingle's places in them. Sets are in one order, so after the last
+        shared place only the rest of the shorter remainder can be shared too.
+        """
+        pairs = common.where(self.fits("m", "n")).groupBy("a", "b", "m", "n").agg(
+            F.count("*").alias("shared"), F.max("a_place").alias("a_last"), F.max("b_place").alias("b_last")
+        )
+        most = F.col("shared") + F.least(F.col("m") - F.col("a_last"), F.col("n") - F.col("b_last")) - 1
+        return pairs.where((100 + self.percent) * most >= self.percent * (F.col("m") + F.col("n")))
+
 
 def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id``, the least id reachable over links, of every row.
@@ -227,18 +231,17 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
     """
     search = _Search(docs, width, percent)
     postings = search.postings()
-    sizes = postings.select("key", "n").distinct()
 
-    # First, each list's sets against its least one. This links most copies at once.
-    led = postings.where("key != lead").select(F.col("lead").alias("a"), F.col("key").alias("b"), "n").distinct()
-    led = led.join(sizes.select(F.col("key").alias("a"), F.col("n").alias("m")), "a").where(search.fits("n", "m"))
+    # First, each set against the one that leads most of its lists. This links most copies at once.
+    follower = postings.where("key != lead").select("token", "lead", F.col("key").alias("b"), "n", F.col("place").alias("b_place"))
+    leader = postings.where("key = lead").select("token", F.col("key").alias("a"), F.col("n").alias("m"), F.col("place").alias("a_place"))
+    led = search.promising(follower.join(leader, "token")).groupBy("b").agg(F.max_by("a", F.struct("shared", "a")).alias("a"))
     led = stored(led.select("a", "b"), "shingle-pairs")
+    links = search.links(led)
 
     # Then all pairs in a list that are not linked yet, across components only.
-    sets = search.expanded(led.select(F.explode(F.array("a", "b")).alias("key")).distinct())
-    links = search.links(led, sets)
     roots = components(links)
-    rooted = postings.select("token", "key", "n").join(roots.withColumnRenamed("node", "key"), "key", "left")
+    rooted = postings.select("token", "place", "key", "n").join(roots.withColumnRenamed("node", "key"), "key", "left")
     rooted = stored(rooted.withColumn("root", F.coalesce("root", "key")), "shingle-rooted")
     mixed = rooted.groupBy("token").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high")
     open_ = stored(rooted.join(mixed.select("token"), "token", "left_semi"), "shingle-open")
@@ -246,13 +249,12 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
     ahead = groups.select("token", F.col("root").alias("a_root"), F.col("least").alias("a_least"), F.col("most").alias("a_most"))
     near = (100 * F.col("most") >= percent * F.col("a_least")) & (100 * F.col("a_most") >= percent * F.col("least"))
     across = ahead.join(groups, "token").where((F.col("a_root") < F.col("root")) & near)
-    a = open_.select("token", F.col("root").alias("a_root"), F.col("key").alias("a"), F.col("n").alias("m"))
-    b = open_.select("token", "root", F.col("key").alias("b"), "n")
+    a = open_.select("token", F.col("root").alias("a_root"), F.col("key").alias("a"), F.col("n").alias("m"), F.col("place").alias("a_place"))
+    b = open_.select("token", "root", F.col("key").alias("b"), "n", F.col("place").alias("b_place"))
     pairs = across.select("token", "a_root", "root").join(a, ["token", "a_root"]).join(b, ["token", "root"])
-    pairs = stored(pairs.where(search.fits("n", "m")).select("a", "b").distinct().join(led, ["a", "b"], "left_anti"), "shingle-pairs")
+    pairs = stored(search.promising(pairs).select("a", "b"), "shingle-pairs")
     if not pairs.isEmpty():
-        sets = search.expanded(pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct())
-        more = search.links(pairs, sets)
+        more = search.links(pairs)
         if not more.isEmpty():
             roots = components(links.unionByName(more))
 
