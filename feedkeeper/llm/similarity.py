@@ -182,15 +182,27 @@ class _Search:
         )
 
     def postings(self) -> DataFrame:
-        """``token``, its ``place``, ``key`` and ``n`` for each set's first shingles that another set's first ones hold too, and ``lead``, the least such set."""
+        """``token``, its ``place``, ``key`` and ``n`` for each set's first shingles that another set's first ones hold too, and the list's ``lead``.
+
+        The lead is the set with the fewest rarer shingles: of a group of copies,
+        one with few changes of its own. A set is listed only where it can still share
+        enough from that place on with the smallest set of the list.
+        """
         sets = self.rows.where("n_shingles > 0").groupBy("set_key").agg(
             F.first("n_shingles").alias("n"), F.first("head").alias("head")
         )
         every = sets.select(F.col("set_key").alias("key"), "n", F.posexplode("head").alias("place", "token"))
         shared = (
-            every.groupBy("token").agg(F.min("key").alias("lead"), F.max("key").alias("other")).where("lead != other")
+            every.groupBy("token")
+            .agg(
+                F.min(F.struct("place", "key")).getField("key").alias("lead"),
+                F.min("n").alias("least"),
+                F.count("*").alias("sets"),
+            )
+            .where("sets > 1")
         )
-        return stored(every.join(shared.select("token", "lead"), "token"), "shingle-postings")
+        listed = every.join(shared.select("token", "lead", "least"), "token")
+        return stored(listed.where(self.reaches("n", "place", "least")).drop("least"), "shingle-postings")
 
     def links(self, pairs: DataFrame) -> DataFrame:
         """Those ``pairs`` (``a``, ``b``) of sets that are similar enough."""
@@ -207,6 +219,10 @@ class _Search:
         """Whether sets of these sizes can be similar enough."""
         return (100 * F.col(n) >= self.percent * F.col(m)) & (100 * F.col(m) >= self.percent * F.col(n))
 
+    def reaches(self, n: str, place: str, other: str) -> Column:
+        """Whether a set of ``n`` shares enough with one of size ``other`` if it shares nothing before ``place``."""
+        return (100 + self.percent) * (F.col(n) - F.col(place)) >= self.percent * (F.col(n) + F.col(other))
+
     def promising(self, common: DataFrame) -> DataFrame:
         """Pairs ``a``, ``b`` that can be similar enough, from the lists that hold both.
 
@@ -214,7 +230,8 @@ class _Search:
         the shingle's places in them. Sets are in one order, so after the last
         shared place only the rest of the shorter remainder can be shared too.
         """
-        pairs = common.where(self.fits("m", "n")).groupBy("a", "b", "m", "n").agg(
+        early = self.reaches("m", "a_place", "n") & self.reaches("n", "b_place", "m")
+        pairs = common.where(self.fits("m", "n") & early).groupBy("a", "b", "m", "n").agg(
             F.count("*").alias("shared"), F.max("a_place").alias("a_last"), F.max("b_place").alias("b_last")
         )
         most = F.col("shared") + F.least(F.col("m") - F.col("a_last"), F.col("n") - F.col("b_last")) - 1
