@@ -145,10 +145,13 @@ def mix_documents(docs: DataFrame, **options) -> DataFrame:
     """The rows the mix takes, as often as it takes them, in its order.
 
     All columns stay as they are. Rows go to range partitions of the finish
-    time, so reading the written files in turn interleaves the sources.
+    time, so reading the written files in turn interleaves the sources. Rows with
+    the same id are taken together, as often as the one that comes first.
     """
     mix = queue(docs, **options)
-    taken = mix.queued.withColumn("repeats", mix.repeats()).where("repeats > 0").dropDuplicates(["doc_id"])
+    first = F.min(F.struct(mix.finish(F.lit(0)).alias("finish"), "position", "source_size", "target", mix.repeats().alias("repeats")))
+    taken = mix.queued.where("size > 0 and target > 0").groupBy("doc_id").agg(first.alias("first"))
+    taken = taken.select("doc_id", "first.*").where("repeats > 0")
     taken = taken.withColumn("repeat", F.explode(F.sequence(F.lit(0), (F.col("repeats") - 1).cast("int"))))
     taken = taken.select(F.col("doc_id").alias("taken_id"), mix.finish(F.col("repeat")).alias("finish"))
     rows = docs.alias("own").join(taken.alias("mix"), F.col("own.doc_id").eqNullSafe(F.col("mix.taken_id")))

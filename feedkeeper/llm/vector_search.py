@@ -122,7 +122,8 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 20) -> DataFrame:
     shards, blocks = -(-total // SHARD_ROWS), -(-asked // QUERY_ROWS)
     dealt = F.xxhash64("vec_id", "vector")
     everything = F.explode(F.sequence(F.lit(0), F.lit(max(0, blocks - 1))))
-    held = rows.select("vec_id", "vector", F.pmod(dealt, F.lit(max(1, shards))).cast("int").alias("shard"))
+    # Fresh column ids let Spark tell vectors and queries, both from the same rows, apart.
+    held = rows.select(F.col("vec_id").alias("vec_id"), F.col("vector").alias("vector"), F.pmod(dealt, F.lit(max(1, shards))).cast("int").alias("shard"))
     queries = rows.where("is_query").select(
         "vec_id", "vector", F.pmod(dealt, F.lit(max(1, blocks))).cast("int").alias("block")
     )
