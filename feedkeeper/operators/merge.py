@@ -38,11 +38,13 @@ def write_partitioned(frame: DataFrame, path: str, partition_by: list[str], mode
 
     ``rebalance`` lets adaptive execution split a large date into several files
     and pack small dates together, so file sizes follow the data rather than
-    the upstream shuffle.
+    the upstream shuffle. ``overwrite`` replaces the whole table, whatever
+    partition overwrite mode the session sets.
     """
     (
         frame.hint("rebalance", *partition_by)
         .write.mode(mode)
+        .option("partitionOverwriteMode", "static")
         .partitionBy(*partition_by)
         .parquet(path)
     )

@@ -54,7 +54,8 @@ def replay(
 
     qschema = sv.quarantine_schema(new)
     kept = quarantine.join(replayed_ids, new.event_id_field, "left_anti")
-    still_bad = sv.quarantine_rows(assessed, new, F.concat(F.lit("replay-"), stamp.cast("string")))
+    # Under their own batch's id, so a later rerun of that batch replaces them.
+    still_bad = sv.quarantine_rows(assessed, new, F.col("bronze_date"))
     cols = [f.name for f in qschema.fields]
     content = kept.select(*[F.col(c).cast(qschema[c].dataType) for c in cols]).unionByName(
         still_bad.select(*[F.col(c).cast(qschema[c].dataType) for c in cols])

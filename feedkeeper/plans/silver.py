@@ -16,12 +16,15 @@ on the event id for the winners, one write for silver and one for quarantine.
 
 from __future__ import annotations
 
+import re
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from feedkeeper import storage
 from feedkeeper.contracts import FeedContract, LINEAGE_COLUMNS
 from feedkeeper.functions.scalars import utc_midnight_after
 from feedkeeper.operators import merge
@@ -137,12 +140,17 @@ def silver_frame(deliveries: DataFrame, contract: FeedContract, processed_at: Co
 
 
 def batch_counts(assessed: DataFrame, contract: FeedContract, batch_col: str = "bronze_date") -> DataFrame:
-    """Per batch: input, valid and distinct valid event ids, plus derived counts."""
+    """Per batch: input rows, valid ones, their distinct event ids, and quarantined ones.
+
+    Valid and quarantined rows are counted by the filters that write them, so a
+    row that reaches neither output leaves its batch unreconciled.
+    """
     valid = is_valid()
     counts = assessed.groupBy(batch_col).agg(
         F.count(F.lit(1)).alias("input_rows"),
         F.count_if(valid).alias("valid_rows_before_deduplication"),
         F.count_distinct(F.when(valid, F.col(contract.event_id_field))).alias("published_rows"),
+        F.count_if(~valid).alias("quarantined_rows"),
     )
     return counts.select(
         F.lit(contract.dataset).alias("dataset"),
@@ -151,7 +159,7 @@ def batch_counts(assessed: DataFrame, contract: FeedContract, batch_col: str = "
         "valid_rows_before_deduplication",
         "published_rows",
         (F.col("valid_rows_before_deduplication") - F.col("published_rows")).alias("duplicate_rows"),
-        (F.col("input_rows") - F.col("valid_rows_before_deduplication")).alias("quarantined_rows"),
+        "quarantined_rows",
     ).withColumn(
         "reconciled",
         (F.col("input_rows") == F.col("published_rows") + F.col("duplicate_rows") + F.col("quarantined_rows"))
@@ -173,13 +181,27 @@ def quarantine_rows(assessed: DataFrame, contract: FeedContract, batch_id: Colum
     return assessed.filter(~is_valid()).select(*cols, batch_id.cast("string").alias("batch_id"))
 
 
-def write_quarantine(frame: DataFrame, path: str) -> None:
-    """Replace the quarantine rows of the batches in ``frame``; other batches stay.
+def _folder_text(value: str) -> str:
+    """``value`` as Spark writes it in a partition folder's name."""
+    return re.sub(r"""[\x00-\x1f\x7f"#%'*/:=?\\{\[\]^]""", lambda m: f"%{ord(m[0]):02X}", value)
+
+
+def write_quarantine(frame: DataFrame, path: str, batches: Iterable[str] = ()) -> None:
+    """Replace the quarantine rows of the batches in ``frame`` and of ``batches``; others stay.
 
     The table is partitioned by event date and then batch id. Dynamic partition
-    overwrite replaces exactly the (event_date, batch_id) folders the batches
-    produce, so a rerun of a batch lands its rows once.
+    overwrite replaces the (event_date, batch_id) folders that the batches
+    produce. Folders of ``batches`` that the new rows no longer reach are then
+    overwritten with no rows, so a repaired batch leaves nothing behind.
     """
+    spark, batches = frame.sparkSession, sorted(set(batches))
+    folders = ["event_date", "batch_id"]
+    stale: set[tuple] = set()
+    if batches and storage.has_data_files(spark, path):
+        typed = spark.read.schema(frame.schema).parquet(path).where(F.col("batch_id").isin(batches))
+        stale = set(map(tuple, typed.select(folders).distinct().collect()))
+    if stale:
+        stale -= set(map(tuple, frame.select(folders).distinct().collect()))
     (
         frame.hint("rebalance", "event_date", "batch_id")
         .write.mode("overwrite")
@@ -187,6 +209,10 @@ def write_quarantine(frame: DataFrame, path: str) -> None:
         .partitionBy("event_date", "batch_id")
         .parquet(path)
     )
+    nothing = spark.createDataFrame([], frame.drop(*folders).schema)
+    for day, batch in sorted(stale, key=str):
+        folder = f"event_date={day or '__HIVE_DEFAULT_PARTITION__'}/batch_id={_folder_text(batch)}"
+        nothing.write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(f"{path}/{folder}")
 
 
 def quarantine_schema(contract: FeedContract) -> T.StructType:
@@ -246,8 +272,12 @@ def publish(
 
     bid = batch_id if batch_id is not None else F.col(batch_col)
     quarantined = quarantine_rows(assessed, contract, bid)
+    if batch_id is None:
+        batches = [str(r["bronze_date"]) for r in metrics]
+    else:
+        batches = [r[0] for r in deliveries.select(bid.cast("string")).distinct().collect()]
     # Silver and quarantine are independent outputs of the checked batch.
-    run_all([write_silver, lambda: write_quarantine(quarantined, quarantine_path)])
+    run_all([write_silver, lambda: write_quarantine(quarantined, quarantine_path, batches)])
     return metrics
 
 

@@ -32,16 +32,29 @@ def _trimmed(col: Column) -> Column:
     return F.regexp_replace(col, r"^\s+|\s+$", "")
 
 
+def _is_one_value(text: Column) -> Column:
+    """True when the whole text is one strict JSON value other than null.
+
+    As the only element of an array it must give one element, and as the value
+    of a key it must end where the object does.
+    """
+    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    element = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<string>", strict)
+    value = F.from_json(F.concat(F.lit('{"v":'), text, F.lit("}")), "v string", strict)
+    return F.coalesce((F.size(element) == 1) & value["v"].isNotNull(), F.lit(False))
+
+
 def parse_payload(payload: Column, schema: T.StructType) -> Column:
     """An ``array<struct>`` of the rows one payload holds, null for a blank payload."""
     text = _trimmed(payload)
+    whole = _is_one_value(text)
     as_array = F.from_json(payload, T.ArrayType(schema), JSON_OPTIONS)
     as_object = F.from_json(payload, schema, JSON_OPTIONS)
     all_null = F.from_json(F.lit("{}"), schema, JSON_OPTIONS)
     return (
         F.when(text == "", F.lit(None))
-        .when(text.startswith("[") & as_array.isNotNull(), as_array)
-        .when(text.startswith("["), F.array(all_null))
+        .when(whole & text.startswith("[") & as_array.isNotNull(), as_array)
+        .when(~whole | text.startswith("["), F.array(all_null))
         .otherwise(F.array(as_object))
     )
 
@@ -87,7 +100,7 @@ def parse_lines(
     probed = [(f, t) for f in contract.fields if (t := _probe_type(f.data_type)) is not None]
     if probed:
         probes = parse_payload(payload, T.StructType([T.StructField(f.name, t) for f, t in probed]))
-        values = F.transform(values, lambda v, i: F.struct(v.alias("v"), F.element_at(probes, i + 1).alias("p")))
+        values = F.zip_with(values, probes, lambda v, p: F.struct(v.alias("v"), p.alias("p")))
     rows = lines.select(*[F.col(k) for k in keep], F.explode(values).alias("_row"))
     checked = {f.name for f, _ in probed}
     cols = []
@@ -113,16 +126,13 @@ def read_json_files(spark: SparkSession, path: str, contract: FeedContract) -> D
 def is_wellformed(payload: Column) -> Column:
     """True when the text is strict JSON whose top level is an object or an array of objects.
 
-    Syntax is checked by the variant parser (no single quotes, trailing commas
-    or NaN); trailing text after the value is rejected by requiring the
-    trimmed text to end where the value does.
+    Single quotes, trailing commas, NaN and text after the value are not
+    allowed; an object may repeat a key.
     """
     text = _trimmed(payload)
-    parsed = F.try_parse_json(text)
-    kind = F.schema_of_variant(parsed)
-    shape_ok = kind.startswith("OBJECT<") | kind.startswith("ARRAY<OBJECT<") | (kind == "ARRAY<VOID>")
-    closed = text.endswith("}") | text.endswith("]")
-    return F.coalesce(parsed.isNotNull() & shape_ok & closed, F.lit(False))
+    elements = F.from_json(text, "array<map<string,string>>")
+    objects = text.startswith("[") & F.forall(elements, lambda e: e.isNotNull())
+    return _is_one_value(text) & (text.startswith("{") | F.coalesce(objects, F.lit(False)))
 
 
 def malformed_lines(lines: DataFrame) -> DataFrame:
@@ -142,7 +152,7 @@ def top_level_event_id(payload: Column) -> Column:
     """The string value of key ``event_id`` when the payload is one JSON object holding it."""
     text = _trimmed(payload)
     parsed = F.try_parse_json(text)
-    is_object = F.schema_of_variant(parsed).startswith("OBJECT<") & text.endswith("}")
+    is_object = F.schema_of_variant(parsed).startswith("OBJECT<") & _is_one_value(text)
     value = F.try_variant_get(parsed, "$.event_id", "string")
     is_string = F.schema_of_variant(F.try_variant_get(parsed, "$.event_id", "variant")) == "STRING"
     return F.when(is_object & is_string, value)

@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from feedkeeper import storage
 from feedkeeper.contracts import FeedContract, FieldSpec
 from feedkeeper.functions.scalars import minute_boundaries, pii_hash
 from feedkeeper.operators.quality import assess
@@ -69,48 +70,50 @@ def order(eid, et, ing, oid, cid, email, store, status, gross, disc, day=date(20
     )
 
 
-# The four-line order sample: a publish, a retry pair and an unknown status.
-GOLDEN = [
-    order("evt-1001", "2026-08-10 08:00:00", "2026-08-10 08:00:02", "ord-501", "cus-91", "buyer@example.com", "BLR-01", "CREATED", "2499.00", "200.00"),
-    order("evt-1002", "2026-08-10 08:01:00", "2026-08-10 08:01:02", "ord-502", "cus-92", "second@example.com", "BLR-02", "PAID", "3199.00", "0.00"),
-    order("evt-1002", "2026-08-10 08:01:00", "2026-08-10 08:02:02", "ord-502", "cus-92", "second@example.com", "BLR-02", "FULFILLED", "3199.00", "0.00"),
-    order("evt-1003", "2026-08-10 08:03:00", "2026-08-10 08:03:02", "ord-503", "cus-93", "third@example.com", "BLR-01", "UNKNOWN", "999.00", "0.00"),
+# One evening's batch: a paid order, a web order delivered three times as its status
+# changes (the last delivery first), and an order in a currency nobody accepts.
+EVENING = [
+    order("evt-paid", "2026-08-10 17:20:00", "2026-08-10 17:20:09", "ord-77", "cus-4", " Mira@Post.example ", "PUN-07", "PAID", "80.50", "0.50"),
+    order("evt-web", "2026-08-10 18:00:00", "2026-08-10 18:09:00", "ord-78", "cus-5", None, "WEB-0001", "CANCELLED", "12.00", "0.00"),
+    order("evt-web", "2026-08-10 18:00:00", "2026-08-10 18:00:03", "ord-78", "cus-5", None, "WEB-0001", "CREATED", "12.00", "0.00"),
+    order("evt-web", "2026-08-10 18:00:00", "2026-08-10 18:04:00", "ord-78", "cus-5", None, "WEB-0001", "PAID", "12.00", "0.00"),
+    order("evt-coin", "2026-08-10 18:30:00", "2026-08-10 18:30:01", "ord-79", "cus-6", None, "PUN-07", "PAID", "3.00", "0.00", currency="XYZ"),
 ]
 
 
 @pytest.fixture()
-def golden(spark):
-    return spark.createDataFrame(GOLDEN, FEED_SCHEMA)
+def evening(spark):
+    return spark.createDataFrame(EVENING, FEED_SCHEMA)
 
 
-def test_golden_sample_metrics_and_outputs(spark, golden, workdir):
-    rows = sv.publish(spark, golden, ORDERS_V1, f"{workdir}/silver", f"{workdir}/quarantine")
+def test_batch_metrics_and_outputs(spark, evening, workdir):
+    rows = sv.publish(spark, evening, ORDERS_V1, f"{workdir}/silver", f"{workdir}/quarantine")
     assert len(rows) == 1
     r = rows[0]
-    assert (r["input_rows"], r["valid_rows_before_deduplication"], r["published_rows"]) == (4, 3, 2)
-    assert (r["duplicate_rows"], r["quarantined_rows"], r["reconciled"]) == (1, 1, True)
+    assert (r["input_rows"], r["valid_rows_before_deduplication"], r["published_rows"]) == (5, 4, 2)
+    assert (r["duplicate_rows"], r["quarantined_rows"], r["reconciled"]) == (2, 1, True)
 
     silver = sv.read_silver(spark, f"{workdir}/silver", ORDERS_V1)
     got = {x["event_id"]: x for x in silver.collect()}
-    assert set(got) == {"evt-1001", "evt-1002"}
-    assert got["evt-1002"]["order_status"] == "FULFILLED"
-    assert got["evt-1001"]["customer_email"] == "6a6c26195c3682faa816966af789717c3bfa834eee6c599d667d2b3429c27cfd"
+    assert set(got) == {"evt-paid", "evt-web"}
+    assert got["evt-web"]["order_status"] == "CANCELLED"
+    assert got["evt-paid"]["customer_email"] == "3646f22dd23b473a52d5774fcb3304d6f62630673e5e3b5d4e5198a967bc8fdb"
 
     quarantine = sv.read_quarantine(spark, f"{workdir}/quarantine", ORDERS_V1).collect()
-    assert [list(q["dq_errors"]) for q in quarantine] == [["order_status:unsupported_value"]]
+    assert [list(q["dq_errors"]) for q in quarantine] == [["currency:unsupported_value"]]
 
     sales = m.fct_daily_sales(m.stg_orders(silver), "2026-08-11T00:00:00Z").collect()
     assert [(s["order_date"], s["store_id"], s["currency"], s["order_count"], s["gross_sales"], s["net_sales"]) for s in sales] == [
-        (date(2026, 8, 10), "BLR-02", "INR", 1, Decimal("3199.00"), Decimal("3199.00"))
+        (date(2026, 8, 10), "PUN-07", "INR", 1, Decimal("80.50"), Decimal("80.00"))
     ]
 
 
-def test_rerun_of_a_batch_changes_nothing(spark, golden, workdir):
+def test_rerun_of_a_batch_changes_nothing(spark, evening, workdir):
     args = (f"{workdir}/silver", f"{workdir}/quarantine")
-    sv.publish(spark, golden, ORDERS_V1, *args)
+    sv.publish(spark, evening, ORDERS_V1, *args)
     first_s = sorted(map(tuple, sv.read_silver(spark, args[0], ORDERS_V1).collect()))
     first_q = sorted(map(str, sv.read_quarantine(spark, args[1], ORDERS_V1).collect()))
-    sv.publish(spark, golden, ORDERS_V1, *args)
+    sv.publish(spark, evening, ORDERS_V1, *args)
     assert sorted(map(tuple, sv.read_silver(spark, args[0], ORDERS_V1).collect())) == first_s
     assert sorted(map(str, sv.read_quarantine(spark, args[1], ORDERS_V1).collect())) == first_q
 
@@ -223,6 +226,13 @@ def test_malformed_detection(spark):
             (5, "[1, 2]"),
             (6, '{"a":1} trailing'),
             (7, "   "),
+            (8, '{"a":1}{"b":2}'),
+            (9, '{"a":1},'),
+            (10, '[{"a":1},null]'),
+            (11, '[{"a":1}][{"a":1}]'),
+            (12, '{"a":1,"a":2}'),
+            (13, "{'a':1}"),
+            (14, '{"a":1}],[{"a":1}'),
         ],
         "record_id long, payload string",
     ).select(
@@ -233,7 +243,7 @@ def test_malformed_detection(spark):
         F.lit(date(2026, 1, 1)).alias("bronze_date"),
         "payload",
     )
-    assert sorted(r["record_id"] for r in json_scan.malformed_lines(lines).collect()) == [3, 4, 5, 6]
+    assert sorted(r["record_id"] for r in json_scan.malformed_lines(lines).collect()) == [3, 4, 5, 6, 8, 9, 10, 11, 13, 14]
 
 
 def test_fulfillment_minutes_count_minute_boundaries(spark):
@@ -308,12 +318,12 @@ def test_dropped_required_field_is_checked_then_removed(spark):
     assert "device" not in r.asDict()
 
 
-def test_split_keeps_every_row_once(spark, golden):
+def test_split_keeps_every_row_once(spark, evening):
     from feedkeeper.operators.quality import split
 
-    assessed = assess(golden, ORDERS_V1, F.lit(datetime(2026, 8, 11)))
+    assessed = assess(evening, ORDERS_V1, F.lit(datetime(2026, 8, 11)))
     valid, quarantined = split(assessed)
-    assert valid.count() + quarantined.count() == golden.count()
+    assert valid.count() + quarantined.count() == evening.count()
     assert "dq_errors" not in valid.columns and "dq_errors" in quarantined.columns
 
 
@@ -350,3 +360,53 @@ def test_json_files_read_like_landed_lines(spark, workdir):
         out.write('{"event_id":"a","gross_amount":1.005}\n\n[{"event_id":"b"},{"event_id":"c"}]\nnot json\n')
     got = sorted((r["event_id"] or "-", r["gross_amount"]) for r in json_scan.read_json_files(spark, folder, ORDERS_V1).collect())
     assert got == [("-", None), ("a", Decimal("1.01")), ("b", None), ("c", None)]
+
+
+def test_two_objects_on_a_line_are_quarantined_not_cut(spark):
+    line = '{"event_id":"e1","order_id":"o1"}'
+    lines = spark.createDataFrame([(line,), (line + line,), (line + " x",)], "payload string")
+    assert [r["event_id"] for r in json_scan.parse_lines(lines, ORDERS_V1).collect()] == ["e1", None, None]
+    ids = lines.select(json_scan.top_level_event_id(F.col("payload")).alias("id")).collect()
+    assert [r["id"] for r in ids] == ["e1", None, None]
+
+
+def test_a_long_array_parses_in_one_go(spark):
+    line = "[" + ",".join(f'{{"event_id":"e{k}","gross_amount":{k}}}' for k in range(20_000)) + "]"
+    lines = spark.createDataFrame([(line,)], "payload string")
+    found = json_scan.parse_lines(lines, ORDERS_V1).agg(F.count("event_id"), F.sum("gross_amount")).first()
+    assert tuple(found) == (20_000, sum(range(20_000)))
+
+
+def test_a_batch_that_loses_a_row_fails_before_any_write(spark, evening, workdir, monkeypatch):
+    assess_all = sv.assess_batches
+
+    def lossy(*args, **options):
+        status = F.when(F.col("event_id") != "evt-coin", F.col("dq_status"))
+        return assess_all(*args, **options).withColumn("dq_status", status)
+
+    monkeypatch.setattr(sv, "assess_batches", lossy)
+    with pytest.raises(sv.ReconciliationError):
+        sv.publish(spark, evening, ORDERS_V1, f"{workdir}/silver", f"{workdir}/quarantine")
+    assert not storage.exists(spark, f"{workdir}/silver") and not storage.exists(spark, f"{workdir}/quarantine")
+
+
+def test_a_repaired_batch_leaves_no_quarantine_rows(spark, evening, workdir):
+    args = (ORDERS_V1, f"{workdir}/silver", f"{workdir}/quarantine")
+    sv.publish(spark, evening, *args)
+    assert sv.read_quarantine(spark, args[2], ORDERS_V1).count() == 1
+    sv.publish(spark, evening.withColumn("currency", F.lit("INR")), *args)
+    assert sv.read_quarantine(spark, args[2], ORDERS_V1).count() == 0
+
+
+@pytest.mark.parametrize("session_mode", ["static", "dynamic"])
+def test_overwrite_replaces_the_whole_silver_path(spark, evening, workdir, session_mode):
+    args = (ORDERS_V1, f"{workdir}/silver", f"{workdir}/quarantine")
+    before = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
+    spark.conf.set("spark.sql.sources.partitionOverwriteMode", session_mode)
+    try:
+        earlier = evening.withColumn("event_time", F.expr("event_time - interval 3 days"))
+        sv.publish(spark, earlier, *args, sink="overwrite")
+        sv.publish(spark, evening.where("event_id = 'evt-paid'"), *args, sink="overwrite")
+    finally:
+        spark.conf.set("spark.sql.sources.partitionOverwriteMode", before)
+    assert [r["event_id"] for r in sv.read_silver(spark, args[1], ORDERS_V1).collect()] == ["evt-paid"]
