@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import date, datetime, timedelta, timezone
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,12 +10,14 @@ from pyspark.sql import types as T
 
 from feedkeeper import storage, tables
 from feedkeeper.functions.scalars import to_date
-from feedkeeper.operators import checks
+from feedkeeper.jobs.marts import new_lake
 from feedkeeper.parallel import run_all
-from feedkeeper.plans import marts as m
 from feedkeeper.plans import silver as sv
+from feedkeeper.plans.lake import Lake, midnight
 from feedkeeper.sources import bronze
 
+METRIC_COLUMNS = ["input_rows", "valid_rows_before_deduplication", "published_rows", "duplicate_rows", "quarantined_rows"]
+
 DAILY_SCHEMA = T.StructType(
     [
         T.StructField("dataset", T.StringType()),
@@ -30,111 +32,60 @@ DAILY_SCHEMA = T.StructType(
 )
 
 
-def _midnight(day: date) -> datetime:
-    return datetime(day.year, day.month, day.day, tzinfo=timezone.utc)
-
-
 def daily_refresh(spark: SparkSession, root: str, day=date(2026, 4, 10)) -> DataFrame:
     """Run landing day ``day`` end to end and report its batch counts per dataset.
 
-    Silver first holds every batch of earlier days. When the day carries a ready
-    marker, its batch is upserted into the five silver tables (quarantine
-    appended), silver freshness is checked, the three marts are refreshed
-    incrementally at the day's as-of instant and the data tests run; their
-    results are stored beside the marts. An unready day writes nothing.
+    The lake first holds every batch of earlier days, and the marts as built
+    after them. When the day carries a ready marker, its batch is upserted into the
+    five silver tables, the three marts are refreshed incrementally at the day's
+    as-of instant, and the reports of freshness and data tests are stored
+    in the lake. An unready day writes nothing.
     """
     d = to_date(day)
-    as_of = _midnight(d + timedelta(days=1))
-    base = storage.new_run_dir(spark, f"daily-{d.isoformat()}")
-    registry = tables.contracts(spark, root)
-    paths = {ds: (f"{base}/silver/{ds}", f"{base}/quarantine/{ds}") for ds in tables.DATASETS}
-    feeds = {ds: tables.read_feed(spark, root, ds) for ds in tables.DATASETS}
-
-    def earlier(ds: str):
-        return lambda: sv.publish(spark, feeds[ds].filter(F.col("bronze_date") < F.lit(d)), registry[f"{ds}:v1"], *paths[ds])
-
-    run_all([earlier(ds) for ds in tables.DATASETS])
-
-    ready = bronze.is_ready(tables.read_table(spark, root, "ready_markers"), d)
-    if not ready:
+    if not bronze.is_ready(tables.read_table(spark, root, "ready_markers"), d):
         return spark.createDataFrame([(ds, False, 0, 0, 0, 0, 0, False) for ds in tables.DATASETS], DAILY_SCHEMA)
-
-    # Marts as built after the earlier days, then refreshed at the new as-of instant.
-    silver_before = {ds: sv.read_silver(spark, paths[ds][0], registry[f"{ds}:v1"]) for ds in tables.DATASETS}
-    mart_paths = _build_marts(spark, silver_before, base, _midnight(d))
-
-    def day_batch(ds: str):
-        return lambda: sv.publish(spark, feeds[ds].filter(F.col("bronze_date") == F.lit(d)), registry[f"{ds}:v1"], *paths[ds])
-
+    lake = new_lake(spark, root, f"daily-{d.isoformat()}")
+    feeds = {ds: tables.read_feed(spark, root, ds) for ds in tables.DATASETS}
+    lake.publish({ds: feed.filter(F.col("bronze_date") < F.lit(d)) for ds, feed in feeds.items()})
+    lake.build_marts(midnight(d))
     rows = []
-    for ds, metrics in zip(tables.DATASETS, run_all([day_batch(ds) for ds in tables.DATASETS])):
-        r = metrics[0] if metrics else None
-        counts = (
-            (r["input_rows"], r["valid_rows_before_deduplication"], r["published_rows"], r["duplicate_rows"], r["quarantined_rows"])
-            if r
-            else (0, 0, 0, 0, 0)
-        )
+    for ds, metrics in lake.run_day(feeds, d).items():
+        counts = [metrics[0][name] for name in METRIC_COLUMNS] if metrics else [0] * len(METRIC_COLUMNS)
         rows.append((ds, True, *counts, True))
-
-    silver_now = {ds: sv.read_silver(spark, paths[ds][0], registry[f"{ds}:v1"]) for ds in tables.DATASETS}
-    checks.freshness(list(silver_now.items()), as_of).write.mode("overwrite").parquet(f"{base}/checks/freshness")
-    _refresh_marts(spark, silver_now, mart_paths, as_of)
-    _run_data_tests(spark, mart_paths, silver_now, base)
     return spark.createDataFrame(rows, DAILY_SCHEMA)
 
 
-def _staged(silver: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    return {ds: m.STAGING[ds](frame) for ds, frame in silver.items()}
-
-
-def _build_marts(spark: SparkSession, silver: dict[str, DataFrame], base: str, as_of) -> dict[str, str]:
-    stg = _staged(silver)
-    paths = {name: f"{base}/marts/{name}" for name in ("fct_daily_sales", "fct_inventory_position", "fct_order_fulfillment")}
-    m.write_mart(m.fct_daily_sales(stg["orders"], as_of), paths["fct_daily_sales"], m.SALES_PARTITION)
-    m.write_mart(
-        m.fct_inventory_position(stg["inventory_movements"], as_of), paths["fct_inventory_position"], m.INVENTORY_PARTITION
-    )
-    m.write_mart(
-        m.fct_order_fulfillment(stg["orders"], stg["payments"], stg["shipments"], stg["returns"], as_of, with_date=True),
-        paths["fct_order_fulfillment"],
-        m.FULFILLMENT_PARTITION,
-    )
-    return paths
-
-
-def _refresh_marts(spark: SparkSession, silver: dict[str, DataFrame], paths: dict[str, str], as_of) -> None:
-    stg = _staged(silver)
-    sales = m.fct_daily_sales(stg["orders"].filter(m.on_or_after_date("order_date", as_of)), as_of)
-    m.refresh_mart(spark, paths["fct_daily_sales"], sales, m.DAILY_SALES_KEY, partition_col=m.SALES_PARTITION)
-    moves = m.fct_inventory_position(
-        stg["inventory_movements"].filter(m.on_or_after_date("movement_date", as_of)), as_of
-    )
-    m.refresh_mart(spark, paths["fct_inventory_position"], moves, m.INVENTORY_KEY, partition_col=m.INVENTORY_PARTITION)
-    changed, fulfil = m.fulfillment_slice(
-        stg["orders"], stg["payments"], stg["shipments"], stg["returns"], as_of, with_date=True
-    )
-    m.refresh_by_changed_keys(spark, paths["fct_order_fulfillment"], fulfil, changed, "order_id", m.FULFILLMENT_PARTITION)
-
-
-def _run_data_tests(spark: SparkSession, paths: dict[str, str], silver: dict[str, DataFrame], base: str) -> None:
-    orders = m.stg_orders(silver["orders"])
-    sales = spark.read.parquet(paths["fct_daily_sales"])
-    moves = spark.read.parquet(paths["fct_inventory_position"])
-    fulfil = m.read_mart(spark, paths["fct_order_fulfillment"], m.FULFILLMENT_COLUMNS)
-    checks.not_null(
-        [
-            ("stg_orders", orders, ["order_id", "customer_email_hash", "net_amount"]),
-            ("fct_daily_sales", sales, ["net_sales"]),
-            ("fct_order_fulfillment", fulfil, ["order_id"]),
-            ("fct_inventory_position", moves, ["net_quantity_change"]),
-        ]
-    ).write.mode("overwrite").parquet(f"{base}/checks/not_null")
-    checks.unique([("stg_orders", orders), ("fct_order_fulfillment", fulfil)], "order_id").write.mode(
-        "overwrite"
-    ).parquet(f"{base}/checks/unique")
-    checks.grain(
-        [("fct_daily_sales", sales, m.DAILY_SALES_KEY), ("fct_inventory_position", moves, m.INVENTORY_KEY)]
-    ).write.mode("overwrite").parquet(f"{base}/checks/grain")
+def _history_then_days(spark: SparkSession, root: str, start) -> tuple[Lake, date]:
+    """A lake loaded with the ready days before ``start``, then run for each later ready day; and the last such day."""
+    first = to_date(start)
+    markers = tables.read_table(spark, root, "ready_markers").filter("manifest_date is not null")
+    ready = sorted(r[0] for r in markers.select("manifest_date").distinct().collect())
+    lake = new_lake(spark, root, "lake")
+    feeds = {ds: tables.read_feed(spark, root, ds) for ds in tables.DATASETS}
+    history = F.col("bronze_date").isin([d for d in ready if d < first])
+    lake.publish({ds: feed.filter(history) for ds, feed in feeds.items()})
+    lake.build_marts(midnight(first))
+    later = [d for d in ready if d >= first]
+    for day in later:
+        lake.run_day(feeds, day)
+    return lake, later[-1] if later else first
+
+
+def load_history_then_daily(spark: SparkSession, root: str, start=date(2026, 4, 27)) -> DataFrame:
+    """The stored sales mart after loading history and running every ready day from ``start`` on."""
+    lake, _ = _history_then_days(spark, root, start)
+    return lake.mart("fct_daily_sales")
+
+
+def repair_late_sales(spark: SparkSession, root: str, start=date(2026, 4, 27)) -> DataFrame:
+    """Sales groups that late deliveries outdated in the stored mart, which are then rebuilt."""
+    lake, last = _history_then_days(spark, root, start)
+    path = f"{lake.base}/repairs/{last.isoformat()}"
+    found = lake.outdated_sales()
+    found.write.parquet(path)
+    report = spark.read.schema(found.schema).parquet(path)
+    lake.repair_sales(report, midnight(last + timedelta(days=1)))
+    return report
 
 
 BACKFILL_SCHEMA = T.StructType(

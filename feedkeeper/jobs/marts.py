@@ -17,8 +17,10 @@ from pyspark.sql import functions as F
 from feedkeeper import storage, tables
 from feedkeeper.functions.scalars import to_date
 from feedkeeper.operators import checks
+from feedkeeper.parallel import run_all
 from feedkeeper.plans import marts as m
 from feedkeeper.plans import silver as sv
+from feedkeeper.plans.lake import Lake
 
 FULL_AS_OF = datetime(2026, 5, 11, tzinfo=timezone.utc)
 STATE_1_AS_OF = datetime(2026, 4, 20, tzinfo=timezone.utc)
@@ -35,6 +37,19 @@ def silver_of(spark: SparkSession, root: str, dataset: str, before=None, contrac
     return sv.silver_frame(feed, contract)
 
 
+def new_lake(spark: SparkSession, root: str, label: str) -> Lake:
+    """An empty lake in a new work folder, under every dataset's first contract."""
+    registry = tables.contracts(spark, root)
+    return Lake(spark, storage.new_run_dir(spark, label), {d: registry[f"{d}:v1"] for d in tables.DATASETS})
+
+
+def loaded_lake(spark: SparkSession, root: str) -> Lake:
+    """A lake whose silver holds every landing day of the five feeds."""
+    lake = new_lake(spark, root, "lake")
+    lake.publish({d: tables.read_feed(spark, root, d) for d in tables.DATASETS})
+    return lake
+
+
 def staged(spark: SparkSession, root: str, dataset: str, before=None) -> DataFrame:
     return m.STAGING[dataset](silver_of(spark, root, dataset, before))
 
@@ -43,7 +58,7 @@ def store(spark: SparkSession, frame: DataFrame, label: str, partition_col: str
     """Write a mart to a fresh folder and return it as stored."""
     path = storage.new_run_dir(spark, label)
     m.write_mart(frame, path, partition_col)
-    return m.read_mart(spark, path, frame.columns)
+    return m.read_mart(spark, path, frame.schema)
 
 
 # Staging views
@@ -139,7 +154,7 @@ def fct_order_fulfillment(spark: SparkSession, root: str, as_of=FULL_AS_OF) -> D
     """
     path = storage.new_run_dir(spark, "fct_order_fulfillment")
     m.write_mart(order_fulfillment(spark, root, as_of, with_date=True), path, m.FULFILLMENT_PARTITION)
-    return m.read_mart(spark, path, m.FULFILLMENT_COLUMNS)
+    return m.read_mart(spark, path, m.SCHEMAS["fct_order_fulfillment"])
 
 
 # Incremental refreshes: state 1 is a full build, state 2 refreshes it.
@@ -172,9 +187,9 @@ def fct_inventory_position_incremental(spark: SparkSession, root: str) -> DataFr
 def fct_order_fulfillment_incremental(spark: SparkSession, root: str) -> DataFrame:
     """Fulfillment refreshed for every order touched in the last three processing days."""
     state_1 = order_fulfillment(spark, root, STATE_1_AS_OF, before=STATE_1_AS_OF, with_date=True)
-    changed, slice_2 = m.fulfillment_slice(
-        *_order_feeds(spark, root, STATE_2_AS_OF), as_of=STATE_2_AS_OF, with_date=True
-    )
+    # The refresh reads each feed's silver twice, so it starts from a stored copy.
+    feeds = run_all([lambda f=f: store(spark, f, "staged") for f in _order_feeds(spark, root, STATE_2_AS_OF)])
+    changed, slice_2 = m.fulfillment_slice(*feeds, as_of=STATE_2_AS_OF, with_date=True)
     path = storage.new_run_dir(spark, "fct_order_fulfillment")
     m.write_mart(state_1, path, m.FULFILLMENT_PARTITION)
     return m.refresh_by_changed_keys(spark, path, slice_2, changed, "order_id", m.FULFILLMENT_PARTITION)
@@ -222,9 +237,9 @@ def check_grain(spark: SparkSession, root: str) -> DataFrame:
 
 
 def source_freshness(spark: SparkSession, root: str, as_of=FRESHNESS_AS_OF) -> DataFrame:
-    """Age of the newest processed row of each silver table, with warn and error levels."""
-    frames = [(d, silver_of(spark, root, d)) for d in tables.DATASETS]
-    return checks.freshness(frames, as_of)
+    """Age of the newest processed row of each stored silver table, with warn and error levels."""
+    lake = loaded_lake(spark, root)
+    return checks.freshness([(d, lake.silver(d)) for d in tables.DATASETS], as_of)
 
 
 __all__ = [

@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feedkeeper import storage, tables
+from feedkeeper.contracts import FeedContract
+from feedkeeper.jobs.marts import loaded_lake
 from feedkeeper.operators import alarms, checks, profile
 from feedkeeper.operators.compaction import compact
 from feedkeeper.operators.merge import latest_per_key, desc_nulls_last
@@ -143,41 +145,32 @@ def pii_leak_audit(spark: SparkSession, root: str) -> DataFrame:
     return checks.pii_audit(silver, contract.dataset, fields)
 
 
+def source_totals(assessed: DataFrame, silver: DataFrame, contract: FeedContract) -> DataFrame:
+    """One row of totals over the assessed deliveries of a feed and over its silver table."""
+    event = F.col(contract.event_id_field)
+    bronze = assessed.agg(
+        F.count(F.lit(1)).alias("bronze_rows"),
+        F.count_distinct(event).alias("bronze_events"),
+        F.count_distinct(F.when(is_valid(), event)).alias("valid_events"),
+    )
+    measure = MEASURES[contract.dataset]
+    amount = F.sum(F.col(measure).cast("decimal(38,2)")) if measure else F.lit(None)
+    loaded = silver.agg(
+        F.count(F.lit(1)).alias("silver_rows"),
+        F.count_distinct(*[F.col(k) for k in contract.business_keys]).alias("silver_business_keys"),
+        amount.cast("decimal(38,2)").alias("silver_amount"),
+    )
+    name = F.lit(contract.dataset).alias("dataset")
+    return bronze.select(name, "*").join(loaded.select(name, "*"), "dataset").select(
+        "*", (F.col("valid_events") == F.col("silver_rows")).alias("matched")
+    )
+
+
 def reconcile_source_totals(spark: SparkSession, root: str) -> DataFrame:
-    """Bronze row, event and amount totals against the loaded silver table, per dataset."""
-    bronze_parts, silver_parts = [], []
-    for dataset in tables.DATASETS:
-        contract = tables.contract(spark, root, f"{dataset}:v1")
-        assessed = _assessed(spark, root, dataset)
-        bronze_parts.append(
-            assessed.agg(
-                F.count(F.lit(1)).alias("bronze_rows"),
-                F.count_distinct(contract.event_id_field).alias("bronze_events"),
-                F.count_distinct(F.when(is_valid(), F.col(contract.event_id_field))).alias("valid_events"),
-            ).withColumn("dataset", F.lit(dataset))
-        )
-        measure = MEASURES[dataset]
-        amount = F.sum(F.col(measure).cast("decimal(38,2)")) if measure else F.lit(None)
-        keys = F.count_distinct(*[F.col(k) for k in contract.business_keys])
-        silver_parts.append(
-            sv.winners(assessed, contract)
-            .agg(
-                F.count(F.lit(1)).alias("silver_rows"),
-                keys.alias("silver_business_keys"),
-                amount.cast("decimal(38,2)").alias("silver_amount"),
-            )
-            .withColumn("dataset", F.lit(dataset))
-        )
-    joined = checks.union_all(bronze_parts).join(checks.union_all(silver_parts), "dataset")
-    return joined.select(
-        "dataset",
-        "bronze_rows",
-        "bronze_events",
-        "valid_events",
-        "silver_rows",
-        "silver_business_keys",
-        "silver_amount",
-        (F.col("valid_events") == F.col("silver_rows")).alias("matched"),
+    """Bronze row, event and amount totals against the stored silver table, per dataset."""
+    lake = loaded_lake(spark, root)
+    return checks.union_all(
+        [source_totals(_assessed(spark, root, d), lake.silver(d), lake.contracts[d]) for d in tables.DATASETS]
     )
 
 

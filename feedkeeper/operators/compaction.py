@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from feedkeeper.operators.merge import _isin_with_null
+from feedkeeper.operators.merge import isin_with_null
 
 TARGET_FILE_BYTES = 384 * 1024 * 1024  # middle of the 256-512 MiB target
 
@@ -48,7 +48,7 @@ def compact(
         return []
     plan = {r[partition_col]: max(1, math.ceil(r["bytes"] / target_bytes)) for r in stats}
     table = spark.read.schema(schema).parquet(path)
-    chosen = table.filter(_isin_with_null(F.col(partition_col), list(plan)))
+    chosen = table.filter(isin_with_null(F.col(partition_col), list(plan)))
     buckets = F.lit(1)
     for value, n in plan.items():
         if n > 1:

@@ -84,6 +84,7 @@ def upsert(
         write_partitioned(src, target_path, [partition_col], mode="overwrite")
         return
 
+    src = src.persist(StorageLevel.MEMORY_AND_DISK)
     target = spark.read.schema(schema).parquet(target_path)
     old_part = "_old_" + partition_col
     target_keys = target.select(
@@ -92,11 +93,14 @@ def upsert(
         F.col(partition_col).alias(old_part),
         F.lit(True).alias("_hit"),
     )
-    matched = src.join(target_keys, key, "left")
+    # The source's keys are few next to the table's: a semi join drops the other
+    # keys in the scan's tasks where Spark can broadcast them, before any shuffle.
+    matched = src.join(target_keys.join(src.select(*key), key, "left_semi"), key, "left")
     # Read twice below (partition counts, then the write); kept with disk
     # spill, and recomputed from the inputs if an executor is lost.
     winners = matched.filter(F.col("_hit").isNull() | _source_wins(sequence)).persist(StorageLevel.MEMORY_AND_DISK)
     moves = winners.groupBy(F.col(partition_col).alias("new"), F.col(old_part).alias("old")).count().collect()
+    src.unpersist()
     if not moves:
         winners.unpersist()
         return
@@ -110,14 +114,14 @@ def upsert(
     if replaced:
         sizes = {
             r[0]: r[1]
-            for r in target.filter(_isin_with_null(F.col(partition_col), list(replaced)))
+            for r in target.filter(isin_with_null(F.col(partition_col), list(replaced)))
             .groupBy(partition_col)
             .count()
             .collect()
         }
         emptied = [p for p, n in replaced.items() if p not in new_parts and sizes.get(p, 0) == n]
 
-    old_rows = target.filter(_isin_with_null(F.col(partition_col), affected))
+    old_rows = target.filter(isin_with_null(F.col(partition_col), affected))
     kept_old = old_rows.join(winners.select(*key), key, "left_anti")
     merged = kept_old.unionByName(winners.select(*[F.col(f.name) for f in schema.fields]))
     (
@@ -149,7 +153,7 @@ def _source_wins(sequence: list[str]) -> Column:
     return F.coalesce(result, F.lit(False))
 
 
-def _isin_with_null(col: Column, values: list) -> Column:
+def isin_with_null(col: Column, values: list) -> Column:
     non_null = [v for v in values if v is not None]
     cond = col.isin(*non_null) if non_null else F.lit(False)
     if any(v is None for v in values):
@@ -157,14 +161,23 @@ def _isin_with_null(col: Column, values: list) -> Column:
     return cond
 
 
-def without_keys(existing: DataFrame, keyed: DataFrame, keys: list[str]) -> DataFrame:
-    """Rows of ``existing`` whose key does not occur in ``keyed`` (null-safe match)."""
-    slice_keys = keyed.select(*[F.col(k).alias("_k_" + k) for k in keys]).distinct()
+def _join_keys(existing: DataFrame, keyed: DataFrame, keys: list[str], how: str) -> DataFrame:
+    other = keyed.select(*[F.col(k).alias("_k_" + k) for k in keys]).distinct()
     cond = None
     for k in keys:
         c = F.col(k).eqNullSafe(F.col("_k_" + k))
         cond = c if cond is None else cond & c
-    return existing.join(slice_keys, cond, "left_anti")
+    return existing.join(other, cond, how)
+
+
+def with_keys(existing: DataFrame, keyed: DataFrame, keys: list[str]) -> DataFrame:
+    """Rows of ``existing`` whose key occurs in ``keyed`` (null-safe match)."""
+    return _join_keys(existing, keyed, keys, "left_semi")
+
+
+def without_keys(existing: DataFrame, keyed: DataFrame, keys: list[str]) -> DataFrame:
+    """Rows of ``existing`` whose key does not occur in ``keyed`` (null-safe match)."""
+    return _join_keys(existing, keyed, keys, "left_anti")
 
 
 def delete_insert(existing: DataFrame, slice_: DataFrame, keys: list[str]) -> DataFrame:

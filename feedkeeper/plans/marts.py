@@ -13,6 +13,7 @@ from datetime import timedelta
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from feedkeeper import storage
 from feedkeeper.functions.scalars import instant, minute_boundaries, to_utc_datetime, utc_date
@@ -182,20 +183,6 @@ def latest_shipment(shipments: DataFrame) -> DataFrame:
     )
 
 
-FULFILLMENT_COLUMNS = [
-    "order_id",
-    "store_id",
-    "order_status",
-    "net_amount",
-    "captured_amount",
-    "refund_amount",
-    "carrier",
-    "shipment_status",
-    "promised_date",
-    "delivered_at",
-    "fulfillment_minutes",
-    "refreshed_at",
-]
 FULFILLMENT_PARTITION = "order_date"
 
 
@@ -274,6 +261,23 @@ def latest_per_business_key(orders: DataFrame) -> DataFrame:
 SALES_PARTITION = "order_date"
 INVENTORY_PARTITION = "movement_date"
 
+# Columns that readers of each stored mart see.
+SCHEMAS = {
+    "fct_daily_sales": (
+        "order_date date, store_id string, currency string, order_count bigint, gross_sales decimal(28,2), "
+        "discount_amount decimal(28,2), net_sales decimal(29,2), refreshed_at timestamp"
+    ),
+    "fct_inventory_position": (
+        "movement_date date, location_id string, sku string, net_quantity_change bigint, movement_count bigint, "
+        "refreshed_at timestamp"
+    ),
+    "fct_order_fulfillment": (
+        "order_id string, store_id string, order_status string, net_amount decimal(19,2), "
+        "captured_amount decimal(28,2), refund_amount decimal(28,2), carrier string, shipment_status string, "
+        "promised_date date, delivered_at timestamp, fulfillment_minutes bigint, refreshed_at timestamp"
+    ),
+}
+
 
 def write_mart(frame: DataFrame, path: str, partition_col: str | None = None) -> None:
     """Store a mart; date-keyed marts are partitioned by their date."""
@@ -283,8 +287,62 @@ def write_mart(frame: DataFrame, path: str, partition_col: str | None = None) ->
         frame.write.mode("overwrite").parquet(path)
 
 
-def read_mart(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
-    return spark.read.parquet(path).select(*columns)
+def read_mart(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
+    """The given columns of a stored mart, which may be empty; a column it lacks is null."""
+    schema = T.StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    return spark.read.schema(schema).parquet(path).select(*schema.names)
+
+
+def _existing(spark: SparkSession, path: str, model: T.StructType) -> DataFrame:
+    """All columns of a stored mart, then those that only the ``model`` has.
+
+    Files from before a column was added lack it, so the footers of all files
+    are merged.
+    """
+    stored = spark.read.option("mergeSchema", "true").parquet(path).schema
+    fields = [model[f.name] if f.name in model.names else f for f in stored.fields]
+    fields += [f for f in model.fields if f.name not in stored.names]
+    return spark.read.schema(T.StructType(fields)).parquet(path)
+
+
+def _replace_dates(frame: DataFrame, path: str, partition_col: str) -> None:
+    """Swap in the dates that ``frame`` holds, at job commit, after their old files have been read."""
+    (
+        frame.hint("rebalance", partition_col)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(partition_col)
+        .parquet(path)
+    )
+
+
+def _rows_by_date(frame: DataFrame, partition_col: str) -> dict:
+    return {r[0]: r[1] for r in frame.groupBy(partition_col).count().collect()}
+
+
+def _refresh_dates(
+    spark: SparkSession, path: str, slice_: DataFrame, deleting: DataFrame, keys: list[str], partition_col: str
+) -> None:
+    """Delete the rows keyed in ``deleting``, insert the slice, and rewrite only the dates either touches.
+
+    ``slice_`` and ``deleting`` are read more than once, so callers keep them meanwhile.
+    """
+    existing = _existing(spark, path, slice_.schema)
+    inserted = _rows_by_date(slice_, partition_col)
+    if partition_col in keys:
+        # The keys themselves tell the dates, so no other date is scanned.
+        reached = set(inserted) | set(_rows_by_date(deleting, partition_col))
+        existing = existing.filter(merge.isin_with_null(F.col(partition_col), list(reached)))
+    deleted = _rows_by_date(merge.with_keys(existing, deleting, keys), partition_col)
+    dates = sorted(set(deleted) | set(inserted), key=lambda v: (v is None, v))
+    if not dates:
+        return
+    touched = existing.filter(merge.isin_with_null(F.col(partition_col), dates))
+    before = _rows_by_date(touched, partition_col)
+    result = merge.without_keys(touched, deleting, keys).unionByName(slice_, allowMissingColumns=True)
+    _replace_dates(result, path, partition_col)
+    emptied = [d for d, n in deleted.items() if d not in inserted and before[d] == n]
+    merge.empty_partitions(spark, path, partition_col, emptied, existing.schema)
 
 
 def refresh_by_changed_keys(
@@ -292,58 +350,9 @@ def refresh_by_changed_keys(
 ) -> DataFrame:
     """Replace every mart row of the changed keys with the slice, rewriting only touched dates.
 
-    The dates to rewrite are the slice's dates plus the dates that hold rows of
-    changed keys today, found with a two-column scan of the mart. Those
-    partitions are rebuilt (their other rows kept) and swapped in with dynamic
-    partition overwrite; a date whose rows all belong to changed keys and that
-    the slice does not refill is emptied.
+    Returns the mart without its partition column, which serves storage only.
     """
-    columns = [c for c in slice_.columns if c != partition_col]
-    if not storage.has_data_files(spark, mart_path):
-        write_mart(slice_, mart_path, partition_col)
-        return read_mart(spark, mart_path, columns)
-    # Both are read more than once below and are small next to the mart.
-    slice_p = slice_.persist(StorageLevel.MEMORY_AND_DISK)
-    changed_p = changed.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        existing = spark.read.parquet(mart_path)
-        changed_rows = {
-            r[0]: r[1]
-            for r in existing.select(key, partition_col)
-            .join(changed_p, key, "left_semi")
-            .groupBy(partition_col)
-            .count()
-            .collect()
-        }
-        slice_dates = {r[0] for r in slice_p.select(partition_col).distinct().collect()}
-        dates = sorted(set(changed_rows) | slice_dates, key=lambda v: (v is None, v))
-        if not dates:
-            return read_mart(spark, mart_path, columns)
-        candidates = [d for d in changed_rows if d not in slice_dates]
-        totals = {}
-        if candidates:
-            totals = {
-                r[0]: r[1]
-                for r in existing.filter(merge._isin_with_null(F.col(partition_col), candidates))
-                .groupBy(partition_col)
-                .count()
-                .collect()
-            }
-        emptied = [d for d in candidates if totals.get(d) == changed_rows[d]]
-        touched = existing.filter(merge._isin_with_null(F.col(partition_col), dates))
-        result = touched.join(changed_p, key, "left_anti").unionByName(slice_p.select(*existing.columns))
-        (
-            result.hint("rebalance", partition_col)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(partition_col)
-            .parquet(mart_path)
-        )
-        merge.empty_partitions(spark, mart_path, partition_col, emptied, existing.schema)
-    finally:
-        slice_p.unpersist()
-        changed_p.unpersist()
-    return read_mart(spark, mart_path, columns)
+    return refresh_mart(spark, mart_path, slice_, [key], changed, partition_col).drop(partition_col)
 
 
 def refresh_mart(
@@ -356,43 +365,31 @@ def refresh_mart(
 ) -> DataFrame:
     """Delete the mart rows keyed in the slice (or in ``delete_keys``), insert the slice.
 
-    A mart partitioned by a key column is refreshed partition by partition: only
-    the dates the slice holds are read, merged and replaced, so the cost follows
-    the lookback window, not the mart's history. Otherwise the whole mart is
-    rewritten from a staged copy. New slice columns are appended, null for older
-    rows; columns the slice no longer has stay.
+    A partitioned mart is refreshed date by date: only the dates that lose or gain
+    rows are read and replaced, so the cost follows the change, not the mart's
+    history. Otherwise the whole mart is rewritten from a staged copy. New slice
+    columns are appended, null for older rows; columns the slice no longer has stay.
+    Returns the slice's columns of the mart.
     """
-    columns = list(slice_.columns)
     if not storage.has_data_files(spark, mart_path):
         write_mart(slice_, mart_path, partition_col)
-        return read_mart(spark, mart_path, columns)
-    existing = spark.read.parquet(mart_path)
-    deleting = delete_keys if delete_keys is not None else slice_
-    if partition_col:
-        # Dynamic partition overwrite swaps in only the slice's dates, at job
-        # commit, after the old files of those dates have been read. The slice
-        # is read twice (its dates, then the write), so it is kept meanwhile.
-        slice_p = slice_.persist(StorageLevel.MEMORY_AND_DISK)
+    elif partition_col:
+        # The slice often derives from the deleted keys: kept first, they are computed once.
+        deleting = delete_keys.persist(StorageLevel.MEMORY_AND_DISK) if delete_keys is not None else None
+        kept = slice_.persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            dates = [r[0] for r in slice_p.select(partition_col).distinct().collect()]
-            if not dates:
-                return read_mart(spark, mart_path, columns)
-            touched = existing.filter(F.col(partition_col).isin(*dates))
-            result = merge.without_keys(touched, deleting, keys).unionByName(slice_p, allowMissingColumns=True)
-            (
-                result.hint("rebalance", partition_col)
-                .write.mode("overwrite")
-                .option("partitionOverwriteMode", "dynamic")
-                .partitionBy(partition_col)
-                .parquet(mart_path)
-            )
+            _refresh_dates(spark, mart_path, kept, kept if deleting is None else deleting, keys, partition_col)
         finally:
-            slice_p.unpersist()
+            kept.unpersist()
+            if deleting is not None:
+                deleting.unpersist()
     else:
         # A whole-table overwrite deletes before it writes, so stage first.
         staged = storage.new_run_dir(spark, "mart-stage")
+        existing = _existing(spark, mart_path, slice_.schema)
+        deleting = delete_keys if delete_keys is not None else slice_
         result = merge.without_keys(existing, deleting, keys).unionByName(slice_, allowMissingColumns=True)
         result.write.mode("overwrite").parquet(staged)
-        spark.read.parquet(staged).write.mode("overwrite").parquet(mart_path)
+        spark.read.schema(result.schema).parquet(staged).write.mode("overwrite").parquet(mart_path)
         storage.remove_own(spark, staged)
-    return read_mart(spark, mart_path, columns)
+    return read_mart(spark, mart_path, slice_.schema)
