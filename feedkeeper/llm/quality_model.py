@@ -75,21 +75,37 @@ class Scorer:
         return 1 / (1 + math.exp(-max(-30.0, min(30.0, z))))
 
 
-def fit(labelled: DataFrame, sample_rows: int = SAMPLE_ROWS) -> QualityModel:
-    """A model from ``labelled`` (``text``, ``quality`` 0 or 1).
+def labelled_sample(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) -> DataFrame:
+    """``text`` and ``quality`` of at most ``sample_rows`` labelled documents, those of the smallest id hash.
 
-    At most ``sample_rows`` rows, those of the smallest text hash, are used: every
-    second one for the dictionaries, the others for the curve. Without both
-    labels every text scores the share of label 1 (a half without any rows).
+    The choice is made on the labels alone, so only the chosen texts ever move.
+    Repeated labels and documents of one id count once; null ids, texts and labels don't count.
     """
-    rows = (
-        labelled.where("text is not null and quality is not null")
-        .select(F.substring("text", 1, SAMPLE_BYTES).alias("text"), F.col("quality").cast("int").alias("quality"),
-                F.xxhash64("text").alias("at"))
-        .orderBy("at", "quality")
+    known = labels.where("doc_id is not null and quality is not null")
+    chosen = (
+        known.select("doc_id", F.col("quality").cast("int").alias("quality"))
+        .distinct()
+        .orderBy(F.xxhash64("doc_id"), "doc_id", "quality")
         .limit(sample_rows)
-        .collect()
     )
+    own = docs.where("text is not null").select("doc_id", F.substring("text", 1, SAMPLE_BYTES).alias("text"))
+    return (
+        own.join(F.broadcast(chosen), "doc_id")
+        .groupBy("doc_id", "quality")
+        .agg(F.min("text").alias("text"))
+        .select("text", "quality")
+    )
+
+
+def fit(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) -> QualityModel:
+    """A model from ``docs`` (``doc_id``, ``text``) and their ``labels`` (``doc_id``, ``quality`` 0 or 1).
+
+    At most ``sample_rows`` labelled documents are used: every second one for the
+    dictionaries, the others for the curve. Without both labels every text scores
+    the share of label 1 (a half without any rows).
+    """
+    sample = labelled_sample(docs, labels, sample_rows).withColumn("at", F.xxhash64("text"))
+    rows = sorted(sample.collect(), key=lambda r: (r["at"], r["quality"]))
     own = {q: [r["text"].encode() for r in rows if r["quality"] == q] for q in (0, 1)}
     model = QualityModel(_dictionary(own[1][::2]), _dictionary(own[0][::2]), 0.0, 0.0)
     rest = [(t, q) for q in (0, 1) for t in own[q][1::2]]
@@ -122,7 +138,6 @@ def document_quality(spark: SparkSession, root: str) -> DataFrame:
     """The quality of every document; a quarter of the labels is held out of the fit."""
     docs = read_table(spark, root, "documents")
     labels = read_table(spark, root, "labels").where(~held_out(4, 2)).select("doc_id", "quality")
-    model = fit(docs.select("doc_id", "text").join(labels, "doc_id"))
-    return score(docs, model).select(
+    return score(docs, fit(docs, labels)).select(
         "doc_id", held_out(4, 2).alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted")
     )

@@ -48,8 +48,14 @@ def graded(seed: int, each: int) -> list[tuple[str, int]]:
     return [(". ".join(draw.choices(phrases[q], k=draw.randint(4, 12))), q) for q in (0, 1) for _ in range(each)]
 
 
+def labelled(spark, rows: list[tuple]):
+    """Documents of the given texts, and their labels."""
+    docs = documents(spark, [(i, text, "aa", "s") for i, (text, _) in enumerate(rows)])
+    return docs, spark.createDataFrame([(i, q) for i, (_, q) in enumerate(rows)], "doc_id long, quality int")
+
+
 def test_quality_of_unseen_texts(spark):
-    model = quality_model.fit(spark.createDataFrame(graded(1, 60), "text string, quality int"))
+    model = quality_model.fit(*labelled(spark, graded(1, 60)))
     rows = graded(2, 40)
     docs = documents(spark, [(i, text, "aa", "s") for i, (text, _) in enumerate(rows)])
     scores = {r["doc_id"]: r["score"] for r in quality_model.score(docs, model).collect()}
@@ -59,7 +65,16 @@ def test_quality_of_unseen_texts(spark):
 def test_quality_of_odd_rows_and_without_anything_to_learn(spark):
     docs = documents(spark, odd_rows())
     for rows in ([], [("good text", 1)], [("good", 1), (None, 0), ("bad", None)], graded(1, 5)):
-        model = quality_model.fit(spark.createDataFrame(rows, "text string, quality int"))
+        model = quality_model.fit(*labelled(spark, rows))
         scores = [r["score"] for r in quality_model.score(docs, model).collect()]
         assert len(scores) == docs.count() and all(0 <= s <= 1 for s in scores)
     assert quality_model.score(documents(spark, []), model).count() == 0
+
+
+def test_labelled_sample_is_bounded_and_counts_repeats_once(spark):
+    docs, labels = labelled(spark, graded(3, 20))
+    docs, labels = docs.unionByName(docs), labels.unionByName(labels).unionByName(labels)
+    every = quality_model.labelled_sample(docs, labels)
+    assert sorted(map(tuple, every.collect())) == sorted(graded(3, 20))
+    some = set(map(tuple, quality_model.labelled_sample(docs, labels, 7).collect()))
+    assert len(some) == 7 and some <= set(graded(3, 20))
