@@ -12,7 +12,6 @@ from feedkeeper import storage, tables
 from feedkeeper.contracts import FeedContract
 from feedkeeper.jobs.marts import loaded_lake
 from feedkeeper.operators import alarms, checks, profile
-from feedkeeper.operators.compaction import compact
 from feedkeeper.operators.merge import latest_per_key, desc_nulls_last
 from feedkeeper.operators.quality import conform, is_valid, mask
 from feedkeeper.parallel import run_all
@@ -223,16 +222,6 @@ def ingest_lag_alarm(spark: SparkSession, root: str) -> DataFrame:
     return alarms.single_rule_alarm(lags, ["dataset"], "ingested_at", "lag_ms", INGEST_LAG_RULE)
 
 
-def compact_partitions(spark: SparkSession, root: str, max_files: int = 8) -> DataFrame:
-    """Silver stock movements after compacting partitions that hold too many files."""
-    from feedkeeper.jobs.silver import run_dataset
-
-    run = run_dataset(spark, root, "inventory_movements")
-    compact(spark, run.silver_path, run.contract.silver_schema(), "event_date", max_files=max_files)
-    return run.silver(spark)
-
-
-
 LOOKBACK_DAYS = 3
 
 
