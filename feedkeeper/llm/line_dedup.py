@@ -75,7 +75,9 @@ def repeated_runs(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """
     order = Window.partitionBy("doc").orderBy("line")
     following = F.coalesce(F.lead("line").over(order), F.col("line") + 1)
-    lines = _lines(docs).withColumn("next_line", following)
+    # Rows that repeat a document would double each of its lines; one of each stays.
+    lines = _lines(docs).withColumn("previous", F.lag("line").over(order))
+    lines = lines.where("previous is null or previous != line").drop("previous").withColumn("next_line", following)
     # Both directions name a run by its own lines' order, so the two are told apart by their names alone.
     runs = stored(
         _runs(lines, min_words, False).unionByName(_runs(lines, min_words, True)), "line-runs"

@@ -42,6 +42,13 @@ def test_short_repeats_stay(spark):
     assert cut(spark, texts) == texts
 
 
+def test_a_repeated_row_counts_as_one_document(spark):
+    for passage in (PASSAGE, "one line of more than seven words in all"):
+        rows = [(1, passage, "aa", "s")] * 2 + [(2, "second\n" + passage, "aa", "s"), (3, passage + "\nend", "aa", "s")]
+        found = remove_repeated_runs(documents(spark, rows), 7).select("doc_id", "text").collect()
+        assert sorted(map(tuple, found)) == [(1, passage), (1, passage), (2, "second"), (3, "end")]
+
+
 def test_odd_rows_and_the_empty_table(spark):
     docs = documents(spark, odd_rows())
     rows = remove_repeated_runs(docs).collect()
