@@ -20,8 +20,9 @@ UNKNOWN = "und"
 # Neighbouring n-grams overlap, so their evidence counts as this many times too much.
 OVERLAP = 4.0
 
-# Labelled rows a model is fitted on, about; more add nothing to n-gram rates.
+# Labelled rows of each language a model is fitted on, about; more add nothing to n-gram rates.
 SAMPLE_ROWS = 20_000
+DRAWS = 1 << 40
 
 
 @dataclass
@@ -74,18 +75,21 @@ def _counted(languages: list[str]) -> Callable:
 
 
 def fit(labelled: DataFrame, sample_rows: int = SAMPLE_ROWS) -> LanguageModel:
-    """A model of the languages in ``labelled`` (``text``, ``lang``).
+    """A model of the languages in ``labelled`` (``doc_id``, ``text``, ``lang``).
 
-    Tables over ``sample_rows`` are thinned to about that many rows by a hash of
-    the text. Only the languages and one count per language and slot reach the driver.
+    Languages of over ``sample_rows`` rows are thinned to about that many by a hash
+    of id and text; all rows of smaller ones count. Only the languages and one count
+    per language and slot reach the driver.
     """
     rows = labelled.where("lang is not null and text is not null")
     sizes = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().collect()}
     if not sizes:
         return LanguageModel([], np.zeros(0), np.zeros((SLOTS, 0), dtype=np.float32))
     languages, total = sorted(sizes), sum(sizes.values())
-    if total > sample_rows:
-        rows = rows.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(1_000_000 * sample_rows / total))
+    large = {x: DRAWS * sample_rows // n for x, n in sizes.items() if n > sample_rows}
+    if large:
+        share = F.create_map(*(F.lit(v) for item in large.items() for v in item))[F.col("lang")]
+        rows = rows.where(F.pmod(F.xxhash64("doc_id", "text"), F.lit(DRAWS)) < F.coalesce(share, F.lit(DRAWS)))
     cells = (
         rows.select("text", "lang")
         .mapInArrow(_counted(languages), "cell long, n long")

@@ -2,6 +2,8 @@
 
 import random
 
+import numpy as np
+
 from feedkeeper.llm import language, quality_model
 from tests.llm.support import documents, odd_rows, sentence
 
@@ -22,6 +24,15 @@ def test_languages_of_unseen_texts(spark):
     assert all(0 <= r["score"] <= 1 for r in found.values())
 
 
+def test_a_rare_language_is_learned_from_all_its_rows(spark):
+    docs = documents(spark, [r for r in spoken(1, 300) if r[2] != "bb" or r[0] % 50 == 0])
+    whole, thinned = language.fit(docs), language.fit(docs, 20)
+    rare, common = whole.languages.index("bb"), whole.languages.index("aa")
+    assert np.array_equal(whole.prior, thinned.prior)
+    assert np.array_equal(whole.weights[:, rare], thinned.weights[:, rare])
+    assert not np.array_equal(whole.weights[:, common], thinned.weights[:, common])
+
+
 def test_texts_without_letters_have_no_language(spark):
     model = language.fit(documents(spark, spoken(1, 10)))
     docs = documents(spark, [(1, None, "aa", "s"), (2, "", "aa", "s"), (3, "12 + 3", "aa", "s"), (4, "abc abd", None, "s")])
