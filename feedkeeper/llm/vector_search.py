@@ -108,14 +108,18 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 20) -> DataFrame:
     """``query_id``, ``rank`` (from 1), ``vec_id`` and ``score`` of each query's ``k`` best other vectors.
 
     ``vectors`` has ``vec_id`` and an array of integers, ``vector``; scores are
-    exact while they stay under 2**53. Null ids or vectors take no part. Each
+    exact while they stay under 2**53. Null ids or vectors take no part. Rows
+    equal in id and vector count once. Different vectors of one id all take part,
+    and a query's ranks are then those of its best pairs of vectors. Each
     block of queries meets each shard once, so no task holds more than
     ``SHARD_ROWS`` vectors and ``QUERY_ROWS`` queries, about.
     """
     rows = stored(
         vectors.where("vec_id is not null and vector is not null").select(
             F.col("vec_id").cast("long").alias("vec_id"), "vector", is_query.alias("is_query")
-        ),
+        )
+        .groupBy("vec_id", "vector")
+        .agg(F.bool_or("is_query").alias("is_query")),
         "search-vectors",
     )
     total, asked = rows.agg(F.count("*"), F.count_if("is_query")).first()

@@ -31,6 +31,16 @@ def test_matches_equal_brute_force(spark, monkeypatch, shard_rows, query_rows):
     assert {tuple(r) for r in found} == brute(rows, 8) and len(found) == 60 * 8
 
 
+def test_repeated_rows_count_once_and_other_vectors_of_an_id_take_part(spark):
+    rows = [(i, [i, 1]) for i in range(12)]
+    repeated = spark.createDataFrame(rows + rows[:8], VECTORS)
+    found = vector_search.top_k(repeated, F.col("vec_id") % 5 == 0, 6).collect()
+    assert {tuple(r) for r in found} == brute(rows, 6) and len(found) == 3 * 6
+    two = spark.createDataFrame([(0, [1, 0]), (0, [0, 1]), (1, [5, 3]), (2, [4, 1])], VECTORS)
+    found = vector_search.top_k(two, F.col("vec_id") == 0, 3).collect()
+    assert sorted(map(tuple, found)) == [(0, 1, 1, 5), (0, 2, 2, 4), (0, 3, 1, 3)]
+
+
 def test_fewer_vectors_than_asked_for_and_the_empty_table(spark):
     rows = [(0, [1, 2]), (1, [3, 4]), (2, [0, 0])]
     found = vector_search.top_k(spark.createDataFrame(rows, VECTORS), F.col("vec_id") % 5 == 0).collect()
