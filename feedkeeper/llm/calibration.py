@@ -17,9 +17,9 @@ def logistic_curve(x: np.ndarray, y: np.ndarray) -> tuple[float, float]:
     return float(at[0] / scale), float(at[1])
 
 
-def recall_threshold(chance: np.ndarray, y: np.ndarray, recall: float, least: float = 0.5) -> float:
-    """The highest threshold, from ``least`` up, that still finds the share ``recall`` of the positives."""
+def recall_threshold(chance: np.ndarray, y: np.ndarray, recall: float) -> float:
+    """The highest threshold that still finds the share ``recall`` of the positives."""
     positive = np.sort(chance[y == 1])
     if not len(positive):
         return 1.0
-    return max(least, float(positive[int((1 - recall) * len(positive))]))
+    return float(positive[int((1 - recall) * len(positive))])
