@@ -8,6 +8,7 @@ curve fitted on rows outside the dictionaries turns that into a probability.
 
 from __future__ import annotations
 
+import hashlib
 import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
@@ -18,16 +19,17 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedkeeper.llm.blocks import blocks, texts
+from feedkeeper.llm.blocks import blocks, stored, texts
 from feedkeeper.llm.calibration import logistic_curve
 from feedkeeper.llm.language import held_out
 from feedkeeper.tables import read_table
 
-# Labelled rows a model is fitted on, at most, and the bytes used of each.
+# Labelled rows a model is fitted on, at most.
 SAMPLE_ROWS = 4_000
-SAMPLE_BYTES = 8_000
 
+# A dictionary's size, and that of the parts of texts it is made of.
 DICTIONARY_BYTES = 100_000
+PART_BYTES = 200
 
 # Texts are compressed in pieces, so that a dictionary helps throughout a long text.
 PIECE_BYTES = 2_000
@@ -43,10 +45,27 @@ class QualityModel:
     offset: float
 
 
-def _dictionary(samples: list[bytes]) -> bytes:
-    """Equal shares of the samples, as raw dictionary content."""
-    share = max(200, DICTIONARY_BYTES // max(1, len(samples)))
-    return b"".join(s[:share] for s in samples)[:DICTIONARY_BYTES]
+def _dictionary(sample: DataFrame, quality: int, sizes: dict[int, int]) -> bytes:
+    """Parts from anywhere in the texts whose hashes are in ``sizes`` (with their bytes), as raw dictionary content.
+
+    Every part is as likely as any other; about twice the bytes needed leave the tasks.
+    """
+    share = 2 * DICTIONARY_BYTES / max(1, sum(sizes.values()))
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in blocks(batches):
+            found = []
+            for text, at in zip(texts(batch), batch.column("at").to_pylist()):
+                data = text.encode() if at in sizes else b""
+                for k in range(0, len(data), PART_BYTES):
+                    draw = hashlib.blake2b(b"%d %d" % (at, k), digest_size=7).digest()
+                    if int.from_bytes(draw) < share * 2**56:
+                        found.append((draw, data[k : k + PART_BYTES]))
+            draws, parts = zip(*found) if found else ((), ())
+            yield pa.RecordBatch.from_arrays([pa.array(draws, pa.binary()), pa.array(parts, pa.binary())], names=["draw", "part"])
+
+    drawn = sample.where(F.col("quality") == quality).mapInArrow(run, "draw binary, part binary").collect()
+    return b"".join(part for _, part in sorted((bytes(d), bytes(p)) for d, p in drawn))[:DICTIONARY_BYTES]
 
 
 class Scorer:
@@ -88,7 +107,7 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPL
         .orderBy(F.xxhash64("doc_id"), "doc_id", "quality")
         .limit(sample_rows)
     )
-    own = docs.where("text is not null").select("doc_id", F.substring("text", 1, SAMPLE_BYTES).alias("text"))
+    own = docs.where("text is not null").select("doc_id", "text")
     return (
         own.join(F.broadcast(chosen), "doc_id")
         .groupBy("doc_id", "quality")
@@ -104,20 +123,35 @@ def fit(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) -> Q
     dictionaries, the others for the curve. Without both labels every text scores
     the share of label 1 (a half without any rows).
     """
-    sample = labelled_sample(docs, labels, sample_rows).withColumn("at", F.xxhash64("text"))
-    rows = sorted(sample.collect(), key=lambda r: (r["at"], r["quality"]))
-    own = {q: [r["text"].encode() for r in rows if r["quality"] == q] for q in (0, 1)}
-    model = QualityModel(_dictionary(own[1][::2]), _dictionary(own[0][::2]), 0.0, 0.0)
-    rest = [(t, q) for q in (0, 1) for t in own[q][1::2]]
-    if not own[0] or not own[1]:
-        rest = [(b"", q) for q in (0, 1) for _ in own[q]]
+    sample = stored(labelled_sample(docs, labels, sample_rows).withColumn("at", F.xxhash64("text")), "labelled-texts")
+    rows = sorted(sample.select("at", "quality", F.octet_length("text").alias("size")).distinct().collect())
+    own = {q: [(r["at"], r["size"]) for r in rows if r["quality"] == q] for q in (0, 1)}
+    used = {q: dict(own[q][::2]) for q in (0, 1)}
+    model = QualityModel(_dictionary(sample, 1, used[1]), _dictionary(sample, 0, used[0]), 0.0, 0.0)
+    if own[0] and own[1]:
+        rest = _differences(sample, model, used)
+    else:
+        rest = [(0.0, q) for q in (0, 1) for _ in own[q]]
     if rest:
-        scorer = Scorer(model)
-        x = np.array([scorer.difference(t) for t, _ in rest])
-        model.slope, model.offset = logistic_curve(x, np.array([q for _, q in rest], dtype=float))
+        x, y = np.array(rest, dtype=float).T
+        model.slope, model.offset = logistic_curve(x, y)
     return model
 
 
+def _differences(sample: DataFrame, model: QualityModel, used: dict[int, dict[int, int]]) -> list[tuple[float, int]]:
+    """Size difference and label of each whole text that no dictionary was made of."""
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        scorer = Scorer(model)
+        for batch in blocks(batches):
+            rows = zip(texts(batch), batch.column("quality").to_pylist(), batch.column("at").to_pylist())
+            found = [(scorer.difference(t.encode()), q) for t, q, at in rows if q in used and at not in used[q]]
+            x, y = zip(*found) if found else ((), ())
+            yield pa.RecordBatch.from_arrays([pa.array(x, pa.float64()), pa.array(y, pa.int32())], names=["x", "y"])
+
+    return sorted(map(tuple, sample.mapInArrow(run, "x double, y int").collect()))
+
+
 def score(docs: DataFrame, model: QualityModel) -> DataFrame:
     """``doc_id`` and the probability that each whole text is good; null counts as empty."""
     shared = docs.sparkSession.sparkContext.broadcast(model)

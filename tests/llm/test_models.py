@@ -73,6 +73,14 @@ def test_quality_of_unseen_texts(spark):
     assert sum((scores[i] >= 0.5) == (q == 1) for i, (_, q) in enumerate(rows)) >= 0.95 * len(rows)
 
 
+def test_quality_shows_after_a_long_opening_that_all_texts_share(spark):
+    opening = sentence(random.Random(9), 900)
+    model = quality_model.fit(*labelled(spark, [(f"{opening}. {text}", q) for text, q in graded(1, 60)]))
+    scorer = quality_model.Scorer(model)
+    rows = graded(2, 40)
+    assert sum((scorer.score(f"{opening}. {text}") >= 0.5) == (q == 1) for text, q in rows) >= 0.9 * len(rows)
+
+
 def test_quality_of_odd_rows_and_without_anything_to_learn(spark):
     docs = documents(spark, odd_rows())
     for rows in ([], [("good text", 1)], [("good", 1), (None, 0), ("bad", None)], graded(1, 5)):
