@@ -55,13 +55,13 @@ class Mix:
     end: float
 
     def finish(self, repeat: Column) -> Column:
-        """Virtual finish time of a document's copy number ``repeat`` (from 0)."""
-        return (repeat * F.col("source_size") + F.col("position")) / F.col("target")
+        """Virtual finish time of a document's copy number ``repeat`` (from 0); null where the source has no words."""
+        return F.try_divide(repeat * F.col("source_size") + F.col("position"), F.col("target"))
 
     def repeats(self) -> Column:
         """How often the mix takes a document."""
         return sum(
-            ((F.col("size") > 0) & (F.col("laps") > k) & (self.finish(F.lit(k)) <= self.end)).cast("long")
+            F.when((F.col("size") > 0) & (F.col("laps") > k) & (self.finish(F.lit(k)) <= self.end), 1).otherwise(0)
             for k in range(MAX_REPEATS)
         )
 
@@ -89,17 +89,17 @@ def queue(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, share: float =
     parts = sized.groupBy("source", "part").agg(F.sum("size").alias("part_size"))
     earlier = Window.partitionBy("source").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     parts = parts.withColumn("before", F.coalesce(F.sum("part_size").over(earlier), F.lit(0)))
-    starts = parts.join(F.broadcast(targets) if targets.count() < 10_000 else targets,
-                        parts["source"].eqNullSafe(targets["source"])).select(
+    starts = parts.join(targets, parts["source"].eqNullSafe(targets["source"])).select(
         parts["source"].alias("of_source"), F.col("part").alias("of_part"), "before", "source_size", "target"
     )
     within = Window.partitionBy("source", "part").orderBy("shuffled", "doc_id", "size")
     running = F.sum("size").over(within.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    laps = F.coalesce(F.ceil(F.try_divide("target", "source_size")), F.lit(0))
     queued = (
         sized.withColumn("running", running)
         .join(starts, F.col("source").eqNullSafe(F.col("of_source")) & (F.col("part") == F.col("of_part")))
         .withColumn("position", F.col("before") + F.col("running"))
-        .withColumn("laps", F.least(F.lit(MAX_REPEATS), F.ceil(F.col("target") / F.col("source_size"))))
+        .withColumn("laps", F.least(F.lit(MAX_REPEATS), laps))
         .select("doc_id", "source", "size", "source_size", "target", "position", "laps")
     )
     mix = Mix(stored(queued, "mix-queue"), 0.0)
@@ -137,7 +137,7 @@ def mixed_amounts(docs: DataFrame, **options) -> DataFrame:
     """
     mix = queue(docs, **options)
     return mix.queued.select(
-        "doc_id", "size", "source_size", "target", (mix.repeats() * F.col("size")).alias("taken")
+        "doc_id", "size", "source_size", "target", (mix.repeats() * F.col("size")).cast("long").alias("taken")
     )
 
 

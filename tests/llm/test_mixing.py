@@ -53,3 +53,11 @@ def test_odd_rows_and_the_empty_table(spark):
     assert mixing.mix_documents(docs).where(F.trim("text") == "").count() == 0
     assert mixing.mixed_amounts(documents(spark, [])).count() == 0
     assert mixing.mix_documents(documents(spark, [])).count() == 0
+
+
+def test_a_source_without_words_takes_no_part(spark):
+    rows = [(i, "w " * (i % 5 + 1), "aa", "b") for i in range(50)] + [(60, None, "aa", "a"), (61, " \n", "aa", "a"), (62, "w", "aa", "c")]
+    amounts = {r["doc_id"]: r for r in mixing.mixed_amounts(documents(spark, rows)).collect()}
+    assert [(amounts[i]["source_size"], amounts[i]["target"], amounts[i]["taken"]) for i in (60, 61)] == [(0, 0.0, 0)] * 2
+    assert sum(r["taken"] for r in amounts.values()) >= 140
+    assert mixing.mix_documents(documents(spark, rows)).where("doc_id in (60, 61)").count() == 0
