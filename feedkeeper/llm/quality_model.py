@@ -94,19 +94,23 @@ class Scorer:
         return 1 / (1 + math.exp(-max(-30.0, min(30.0, z))))
 
 
+def _known(labels: DataFrame) -> DataFrame:
+    known = labels.where("doc_id is not null and quality in (0, 1)")
+    return known.select("doc_id", F.col("quality").cast("int").alias("quality")).distinct()
+
+
 def labelled_sample(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) -> DataFrame:
-    """``text`` and ``quality`` of at most ``sample_rows`` labelled documents, those of the smallest id hash.
+    """``text`` and ``quality`` of labelled documents: of either label at most half of ``sample_rows``, the smallest id hashes.
 
-    The choice is made on the labels alone, so only the chosen texts ever move.
+    So a rare label keeps all of its texts. The choice is made on the labels alone, and only the chosen texts ever move.
     Repeated labels and documents of one id count once; null ids, texts and labels don't count.
     """
-    known = labels.where("doc_id is not null and quality is not null")
-    chosen = (
-        known.select("doc_id", F.col("quality").cast("int").alias("quality"))
-        .distinct()
-        .orderBy(F.xxhash64("doc_id"), "doc_id", "quality")
-        .limit(sample_rows)
-    )
+    known = _known(labels)
+
+    def first(quality: int, rows: int) -> DataFrame:
+        return known.where(F.col("quality") == quality).orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows)
+
+    chosen = first(1, sample_rows // 2).unionByName(first(0, -(-sample_rows // 2)))
     own = docs.where("text is not null").select("doc_id", "text")
     return (
         own.join(F.broadcast(chosen), "doc_id")
@@ -120,8 +124,8 @@ def fit(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) -> Q
     """A model from ``docs`` (``doc_id``, ``text``) and their ``labels`` (``doc_id``, ``quality`` 0 or 1).
 
     At most ``sample_rows`` labelled documents are used: every second one for the
-    dictionaries, the others for the curve. Without both labels every text scores
-    the share of label 1 (a half without any rows).
+    dictionaries, the others for the curve, which is then moved to the labels' true shares. Without
+    both labels every text scores the share of label 1 (a half without any rows).
     """
     sample = stored(labelled_sample(docs, labels, sample_rows).withColumn("at", F.xxhash64("text")), "labelled-texts")
     rows = sorted(sample.select("at", "quality", F.octet_length("text").alias("size")).distinct().collect())
@@ -135,6 +139,9 @@ def fit(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) -> Q
     if rest:
         x, y = np.array(rest, dtype=float).T
         model.slope, model.offset = logistic_curve(x, y)
+        if 0 < y.sum() < len(y):
+            shares = {r["quality"]: r["count"] for r in _known(labels).groupBy("quality").count().collect()}
+            model.offset += math.log(shares[1] / shares[0]) - math.log(y.sum() / (len(y) - y.sum()))
     return model
 
 

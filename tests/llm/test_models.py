@@ -97,3 +97,17 @@ def test_labelled_sample_is_bounded_and_counts_repeats_once(spark):
     assert sorted(map(tuple, every.collect())) == sorted(graded(3, 20))
     some = set(map(tuple, quality_model.labelled_sample(docs, labels, 7).collect()))
     assert len(some) == 7 and some <= set(graded(3, 20))
+
+
+def test_a_rare_label_still_counts(spark):
+    good = [text for text, q in graded(5, 60) if q == 1]
+    bad = [text for text, q in graded(6, 60) if q == 0]
+    docs = spark.range(60_000).selectExpr("id doc_id", f"element_at(array({', '.join(map(repr, good))}), cast(id % {len(good)} + 1 as int)) text")
+    docs = docs.unionByName(spark.createDataFrame([(-k - 1, text) for k, text in enumerate(bad[:6])], "doc_id long, text string"))
+    labels = docs.selectExpr("doc_id", "if(doc_id < 0, 0, 1) quality")
+    sampled = quality_model.labelled_sample(docs, labels, 400).groupBy("quality").count().collect()
+    assert dict(map(tuple, sampled)) == {0: 6, 1: 200}
+    scorer = quality_model.Scorer(quality_model.fit(docs, labels, 400))
+    rows = graded(7, 40)
+    worst = max(scorer.score(text) for text, q in rows if q == 0)
+    assert sum(scorer.score(text) > worst for text, q in rows if q == 1) >= 0.9 * sum(q for _, q in rows)
