@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Iterable
 from typing import NamedTuple
 
 
@@ -23,12 +24,29 @@ def digest(spans: list[Span]) -> str:
     return hashlib.sha256(written(spans).encode()).hexdigest()
 
 
+class Cover:
+    """The characters of a text that spans take up."""
+
+    def __init__(self, length: int, spans: Iterable[Span] = ()) -> None:
+        self._taken = bytearray(length)
+        for s in spans:
+            self.add(s)
+
+    def add(self, span: Span) -> None:
+        self._taken[span.start : span.end] = b"\1" * (span.end - span.start)
+
+    def free(self, start: int, end: int) -> bool:
+        return self._taken.find(1, start, end) < 0
+
+
 def apart(spans: list[Span], taken: list[Span]) -> list[Span]:
     """Those ``spans``, first come first kept, that overlap none in ``taken`` and none kept before."""
     kept: list[Span] = []
+    cover = Cover(max((s.end for s in (*spans, *taken)), default=0), taken)
     for s in spans:
-        if all(s.end <= t.start or t.end <= s.start for t in (*taken, *kept)):
+        if cover.free(s.start, s.end):
             kept.append(s)
+            cover.add(s)
     return kept
 
 
