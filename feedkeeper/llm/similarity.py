@@ -22,6 +22,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,8 +31,12 @@ from feedkeeper.llm.blocks import Words, blocks, mix, stored, words
 from feedkeeper.llm.graph import components
 from feedkeeper.tables import read_table
 
-# Counters that order shingles by frequency; more tell frequent ones apart in larger corpora.
-SLOT_BITS = 16
+# Counters that order shingles by frequency: one for so many bytes of text, and 2 to this power at most.
+BYTES_PER_SLOT = 128
+MOST_SLOT_BITS = 24
+
+# Counters that travel together.
+PAGE = 4096
 
 
 def _shingled(column: pa.Array, width: int) -> tuple[Words, np.ndarray, np.ndarray, np.ndarray]:
@@ -55,39 +60,65 @@ def _shingled(column: pa.Array, width: int) -> tuple[Words, np.ndarray, np.ndarr
 
 
 def _frequencies(docs: DataFrame, width: int) -> np.ndarray:
-    """Rank of each slot of shingle hashes by how often all texts have it."""
+    """How frequent the shingles of each slot are in all texts, as an eighth of a power of two.
+
+    There are slots in proportion to the text, so that a frequent shingle stands out
+    from those it shares its slot with, up to a bound that keeps the result small enough to send to
+    every task.
+    """
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    slots = 1 << min(MOST_SLOT_BITS, max(16, (size // BYTES_PER_SLOT).bit_length()))
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(1 << SLOT_BITS, dtype=np.int64)
+        total = np.zeros(slots, dtype=np.uint32)
         for batch in blocks(batches):
             _, hashes, first, last = _shingled(batch.column("text"), width)
             inside = np.zeros(len(hashes) + 1, dtype=np.int64)
             np.add.at(inside, first, 1)
             np.add.at(inside, last, -1)
             own = hashes[np.cumsum(inside[:-1]) > 0]
-            total += np.bincount((own & np.uint64(len(total) - 1)).astype(np.int64), minlength=len(total))
-        at = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(total[at])], names=["slot", "n"])
-
-    counts = docs.select("text").mapInArrow(count, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n"))
-    table, total = counts.toArrow(), np.zeros(1 << SLOT_BITS, dtype=np.int64)
-    total[table.column("slot").to_numpy()] = table.column("n").to_numpy()
-    rank = np.empty(1 << SLOT_BITS, dtype=np.uint64)
-    rank[np.argsort(total, kind="stable")] = np.arange(1 << SLOT_BITS, dtype=np.uint64)
-    return rank
+            np.add.at(total, own & np.uint64(slots - 1), np.uint32(1))
+        pages = total.reshape(-1, PAGE)
+        used = np.flatnonzero(pages.any(axis=1))
+        packed = [zstandard.compress(pages[k].tobytes(), 1) for k in used]
+        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(packed, pa.binary())], names=["page", "counts"])
+
+    def add(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Sums each page's counts, which come one after another."""
+
+        def scaled(page: int, total: np.ndarray) -> pa.RecordBatch:
+            levels = np.minimum(8 * np.log2(total + 1), 255).astype(np.uint8)
+            return pa.RecordBatch.from_arrays([pa.array([page]), pa.array([levels.tobytes()], pa.binary())], names=["page", "levels"])
+
+        page, total = None, np.zeros(PAGE)
+        for batch in batches:
+            for k, counts in zip(batch.column("page").to_pylist(), batch.column("counts").to_pylist()):
+                if k != page:
+                    if page is not None:
+                        yield scaled(page, total)
+                    page, total = k, np.zeros(PAGE)
+                total += np.frombuffer(zstandard.decompress(counts), dtype=np.uint32)
+        if page is not None:
+            yield scaled(page, total)
+
+    counted = docs.select("text").mapInArrow(count, "page long, counts binary")
+    summed = counted.repartition("page").sortWithinPartitions("page").mapInArrow(add, "page long, levels binary").collect()
+    levels = np.zeros((slots // PAGE, PAGE), dtype=np.uint8)
+    for row in summed:
+        levels[row["page"]] = np.frombuffer(row["levels"], dtype=np.uint8)
+    return levels.ravel()
 
 
 class Shingler:
     """Turns texts into sorted sets of numbered shingles, the rarest first."""
 
-    def __init__(self, width: int, rank: np.ndarray) -> None:
-        self.width, self.rank = width, rank
+    def __init__(self, width: int, levels: np.ndarray) -> None:
+        self.width, self.levels = width, levels
 
     def sets(self, column: pa.Array) -> Iterator[np.ndarray]:
         _, hashes, first, last = _shingled(column, self.width)
-        slots = (hashes & np.uint64((1 << SLOT_BITS) - 1)).astype(np.int64)
-        # The slot's rank takes its place as the upper bits, so each hash keeps a number of its own.
-        numbers = (self.rank[slots] << np.uint64(64 - SLOT_BITS)) | (hashes >> np.uint64(SLOT_BITS))
+        levels = self.levels[hashes & np.uint64(len(self.levels) - 1)].astype(np.uint64)
+        numbers = (levels << np.uint64(56)) | (hashes >> np.uint64(8))
         for a, b in zip(first.tolist(), last.tolist()):
             yield np.unique(numbers[a:b])
 
@@ -262,13 +293,20 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
     rooted = stored(rooted.withColumn("root", F.coalesce("root", "key")), "shingle-rooted")
     mixed = rooted.groupBy("token").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high")
     open_ = stored(rooted.join(mixed.select("token"), "token", "left_semi"), "shingle-open")
-    groups = open_.groupBy("token", "root").agg(F.min("n").alias("least"), F.max("n").alias("most"))
-    ahead = groups.select("token", F.col("root").alias("a_root"), F.col("least").alias("a_least"), F.col("most").alias("a_most"))
+    # Of each component in a list: its smallest and largest set, and the most that one can still share from there on.
+    rest = (100 + percent) * (F.col("n") - F.col("place")) - percent * F.col("n")
+    groups = open_.groupBy("token", "root").agg(F.min("n").alias("least"), F.max("n").alias("most"), F.max(rest).alias("rest"))
+    ahead = groups.select("token", *(F.col(c).alias(f"a_{c}") for c in ("root", "least", "most", "rest")))
     near = (100 * F.col("most") >= percent * F.col("a_least")) & (100 * F.col("a_most") >= percent * F.col("least"))
+    near &= (F.col("a_rest") >= percent * F.col("least")) & (F.col("rest") >= percent * F.col("a_least"))
     across = ahead.join(groups, "token").where((F.col("a_root") < F.col("root")) & near)
     a = open_.select("token", F.col("root").alias("a_root"), F.col("key").alias("a"), F.col("n").alias("m"), F.col("place").alias("a_place"))
     b = open_.select("token", "root", F.col("key").alias("b"), "n", F.col("place").alias("b_place"))
-    pairs = across.select("token", "a_root", "root").join(a, ["token", "a_root"]).join(b, ["token", "root"])
+    of = across.select(F.col("token").alias("of_token"), F.col("a_root").alias("of_root"), "root", "least", "most")
+    fits = (100 * F.col("most") >= percent * F.col("m")) & (100 * F.col("m") >= percent * F.col("least"))
+    fits &= search.reaches("m", "a_place", "least")
+    some = of.join(a, (F.col("of_token") == F.col("token")) & (F.col("of_root") == F.col("a_root")) & fits)
+    pairs = some.select("token", "root", "a", "m", "a_place").join(b, ["token", "root"])
     pairs = stored(search.promising(pairs).select("a", "b"), "shingle-pairs")
     if not pairs.isEmpty():
         more = search.links(pairs)
