@@ -68,8 +68,8 @@ def upsert(
     """Insert new keys and replace a target row when the source sequence is not older.
 
     ``source`` holds at most one row per key. A source row wins over the target
-    row of its key when the sequences compare ``>=`` lexicographically; a null
-    source sequence never wins over an existing row. Rows are never deleted.
+    row of its key when the sequences compare ``>=`` lexicographically, null being
+    less than any value. Rows are never deleted.
 
     Only affected partitions are read in full and rewritten: the partitions the
     winners land in and the partitions their replaced rows leave. The rest of
@@ -145,12 +145,13 @@ def empty_partitions(spark: SparkSession, target_path: str, partition_col: str,
 
 
 def _source_wins(sequence: list[str]) -> Column:
-    """Lexicographic ``source >= target`` over the sequence columns."""
+    """Lexicographic ``source >= target`` over the sequence columns; null is least."""
     result = F.lit(True)
     for s in reversed(sequence):
         src, tgt = F.col(s), F.col("_t_" + s)
-        result = (src > tgt) | ((src == tgt) & result)
-    return F.coalesce(result, F.lit(False))
+        later = F.coalesce(src > tgt, src.isNotNull() & tgt.isNull())
+        result = later | (src.eqNullSafe(tgt) & result)
+    return result
 
 
 def isin_with_null(col: Column, values: list) -> Column:

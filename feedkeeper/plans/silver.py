@@ -17,7 +17,7 @@ on the event id for the winners, one write for silver and one for quarantine.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
@@ -110,11 +110,12 @@ def winners(
     assessed: DataFrame,
     contract: FeedContract,
     after_sequence: tuple[str, ...] = (),
+    extra: tuple[str, ...] = (),
 ) -> DataFrame:
-    """One silver row per event id: the latest valid delivery of an assessed frame."""
+    """One silver row per event id: the latest valid delivery of an assessed frame, and its ``extra`` columns."""
     valid = assessed.filter(is_valid())
     best = merge.latest_per_key(valid, [contract.event_id_field], tie_break_order(contract, after_sequence))
-    return best.select(*contract.silver_columns())
+    return best.select(*contract.silver_columns(), *extra)
 
 
 def valid_winners(
@@ -123,6 +124,7 @@ def valid_winners(
     processed_at: Column | None = None,
     keep: tuple[str, ...] = ("bronze_date",),
     after_sequence: tuple[str, ...] = (),
+    extra: tuple[str, ...] = (),
 ) -> DataFrame:
     """Like ``winners``, but the rules filter the raw deliveries first.
 
@@ -131,7 +133,7 @@ def valid_winners(
     build an error list.
     """
     valid = deliveries.filter(valid_predicate(contract))
-    return winners(assess_batches(valid, contract, processed_at, keep=keep), contract, after_sequence)
+    return winners(assess_batches(valid, contract, processed_at, keep=keep), contract, after_sequence, extra)
 
 
 def silver_frame(deliveries: DataFrame, contract: FeedContract, processed_at: Column | None = None) -> DataFrame:
@@ -230,7 +232,7 @@ def publish(
     silver_path: str,
     quarantine_path: str,
     *,
-    sink: str = "merge",
+    sink: str | Callable[[DataFrame], None] = "merge",
     processed_at: Column | None = None,
     batch_col: str = "bronze_date",
     batch_id: Column | None = None,
@@ -239,25 +241,28 @@ def publish(
 ) -> list[Row]:
     """Run the batches in ``deliveries`` through to silver and quarantine.
 
-    ``sink`` is ``merge`` (upsert by event id) or ``overwrite`` (replace the
-    whole silver folder with this run's rows). ``after_sequence`` names columns
-    that break an ingested_at tie before the event time (a stream's landing
-    position). Returns one metrics row per batch. Fails before any write when a
-    batch does not reconcile.
+    ``sink`` is ``merge`` (upsert by event id), ``overwrite`` (replace the
+    whole silver folder with this run's rows) or a function that stores the rows itself.
+    ``after_sequence`` names columns that break an ingested_at tie before the event time
+    (a stream's landing position); such a function gets them too. Returns one metrics row per
+    batch. Fails before any write when a batch does not reconcile.
     """
     keep = (batch_col, *[c for c in after_sequence if c != batch_col])
     assessed = assess_batches(deliveries, contract, processed_at, keep=keep)
     metrics = batch_counts(assessed, contract, batch_col).collect()
     check_batches(metrics)
 
-    if sink not in ("merge", "overwrite"):
+    if not callable(sink) and sink not in ("merge", "overwrite"):
         raise ValueError(f"unknown sink {sink!r}")
     schema = silver_schema or contract.silver_schema()
-    best = valid_winners(deliveries, contract, processed_at, keep=keep, after_sequence=after_sequence)
-    best = best.select(*[_typed(best, f) for f in schema.fields])
+    extra = after_sequence if callable(sink) else ()
+    best = valid_winners(deliveries, contract, processed_at, keep=keep, after_sequence=after_sequence, extra=extra)
+    best = best.select(*[_typed(best, f) for f in schema.fields], *extra)
 
     def write_silver() -> None:
-        if sink == "overwrite":
+        if callable(sink):
+            sink(best)
+        elif sink == "overwrite":
             merge.write_partitioned(best, silver_path, list(contract.partition_by), mode="overwrite")
         else:
             merge.upsert(
