@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +12,9 @@ from pyspark.sql import types as T
 from feedkeeper import storage, tables
 from feedkeeper.functions.scalars import to_date
 from feedkeeper.jobs.marts import new_lake
+from feedkeeper.jobs.silver import V2_START
 from feedkeeper.parallel import run_all
+from feedkeeper.plans import marts as m
 from feedkeeper.plans import silver as sv
 from feedkeeper.plans.lake import Lake, midnight
 from feedkeeper.sources import bronze
@@ -55,11 +58,38 @@ def daily_refresh(spark: SparkSession, root: str, day=date(2026, 4, 10)) -> Data
     return spark.createDataFrame(rows, DAILY_SCHEMA)
 
 
+def _ready_days(spark: SparkSession, root: str) -> list[date]:
+    markers = tables.read_table(spark, root, "ready_markers").filter("manifest_date is not null")
+    return sorted(r[0] for r in markers.select("manifest_date").distinct().collect())
+
+
+def mart_schema_change(spark: SparkSession, root: str, start=date(2026, 4, 27), switch_day=V2_START) -> DataFrame:
+    """The stored fulfillment mart after its model changed between the history load and the daily runs.
+
+    Orders follow their second contract from landing day ``switch_day`` on, which brings their sales channel. From
+    ``start`` on the model gives that channel, and no longer the promised date.
+    """
+    first, name = to_date(start), "fct_order_fulfillment"
+    ready, feeds = _ready_days(spark, root), {ds: tables.read_feed(spark, root, ds) for ds in m.ORDER_FEEDS}
+    lake = new_lake(spark, root, "lake")
+    newer = replace(lake, contracts=lake.contracts | {"orders": tables.contract(spark, root, "orders:v2")})
+
+    def landed(days: list[date]) -> dict[str, DataFrame]:
+        return {ds: feed.filter(F.col("bronze_date").isin(days)) for ds, feed in feeds.items()}
+
+    lake.publish(landed([d for d in ready if d < min(first, to_date(switch_day))]))
+    newer.publish(landed([d for d in ready if to_date(switch_day) <= d < first]))
+    newer.build_mart(name, midnight(first))
+    changed = replace(newer, order_columns=("sales_channel",), retired=("promised_date",))
+    for day in (d for d in ready if d >= first):
+        changed.publish(landed([day]))
+        changed.refresh_mart(name, midnight(day + timedelta(days=1)))
+    return changed.mart(name)
+
+
 def _history_then_days(spark: SparkSession, root: str, start) -> tuple[Lake, date]:
     """A lake loaded with the ready days before ``start``, then run for each later ready day; and the last such day."""
-    first = to_date(start)
-    markers = tables.read_table(spark, root, "ready_markers").filter("manifest_date is not null")
-    ready = sorted(r[0] for r in markers.select("manifest_date").distinct().collect())
+    first, ready = to_date(start), _ready_days(spark, root)
     lake = new_lake(spark, root, "lake")
     feeds = {ds: tables.read_feed(spark, root, ds) for ds in tables.DATASETS}
     history = F.col("bronze_date").isin([d for d in ready if d < first])

@@ -18,6 +18,7 @@ from feedkeeper import storage, tables
 from feedkeeper.functions.scalars import to_date
 from feedkeeper.operators import checks
 from feedkeeper.parallel import run_all
+from feedkeeper.plans import history
 from feedkeeper.plans import marts as m
 from feedkeeper.plans import silver as sv
 from feedkeeper.plans.lake import Lake
@@ -112,6 +113,21 @@ def changed_orders(spark: SparkSession, root: str, as_of=STATE_2_AS_OF) -> DataF
     return m.changed_orders(*_order_feeds(spark, root), as_of=as_of)
 
 
+def cross_domain_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """Every order id of the order, payment, shipment and return feeds, to find orphans and amounts that don't agree."""
+    return m.order_accounts(*_order_feeds(spark, root))
+
+
+def order_state_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every order's states as intervals of time."""
+    return history.order_states(staged(spark, root, "orders"))
+
+
+def stock_balance(spark: SparkSession, root: str) -> DataFrame:
+    """The running stock of every location and SKU, with each day's lowest point."""
+    return history.stock_balance(staged(spark, root, "inventory_movements"))
+
+
 def latest_per_business_key(spark: SparkSession, root: str) -> DataFrame:
     """One current staging row per order: its latest event."""
     return m.latest_per_business_key(staged(spark, root, "orders"))

@@ -10,6 +10,8 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from datetime import date
+from functools import reduce
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,8 +19,12 @@ from pyspark.sql import functions as F
 from feedkeeper import storage, tables
 from feedkeeper.contracts import FeedContract
 from feedkeeper.functions.scalars import to_date
+from feedkeeper.operators.quality import IMPACT, change_impact
+from feedkeeper.parallel import run_all
 from feedkeeper.plans import silver as sv
-from feedkeeper.sources import json_scan
+from feedkeeper.plans.replay import replay
+from feedkeeper.plans.withdraw import withdraw_day
+from feedkeeper.sources import bronze, json_scan
 
 
 @dataclass(frozen=True)
@@ -189,14 +195,11 @@ REPLAY_AS_OF = "2026-05-12T00:00:00+00:00"
 
 def replay_quarantine(spark: SparkSession, root: str, as_of=REPLAY_AS_OF) -> DataFrame:
     """Replay quarantined stock movements from bronze under inventory_movements:v2."""
-    from feedkeeper.plans.replay import replay
-
     registry = tables.contracts(spark, root)
     run = run_dataset(spark, root, "inventory_movements")
-    bronze = tables.read_feed(spark, root, "inventory_movements")
     replay(
         spark,
-        bronze,
+        tables.read_feed(spark, root, "inventory_movements"),
         run.silver_path,
         run.quarantine_path,
         old=registry["inventory_movements:v1"],
@@ -206,7 +209,88 @@ def replay_quarantine(spark: SparkSession, root: str, as_of=REPLAY_AS_OF) -> Dat
     return sv.read_silver(spark, run.silver_path, registry["inventory_movements:v2"])
 
 
+def withdraw_batch(spark: SparkSession, root: str, day=date(2026, 4, 20)) -> DataFrame:
+    """Silver orders after all batches, with landing day ``day`` withdrawn."""
+    run = run_dataset(spark, root, "orders")
+    withdraw_day(spark, tables.read_feed(spark, root, "orders"), run.silver_path, run.quarantine_path, run.contract, to_date(day))
+    return run.silver(spark)
+
+
+# The amount or quantity that each feed is about.
+MEASURES = {"orders": "gross_amount", "payments": "amount", "inventory_movements": "quantity_delta", "returns": "refund_amount"}
+
+
+def json_files_to_silver(spark: SparkSession, root: str, files: str) -> DataFrame:
+    """The five feeds from JSON files under ``files`` (see ``sources.bronze.landed_files``) to silver; returns what each table holds.
+
+    ``root`` has the contracts. Every landing day of a dataset is a batch. Quarantined rows name the file they came from,
+    never their text.
+    """
+    base, registry = storage.new_run_dir(spark, "silver-files"), tables.contracts(spark, root)
+    origin = ("bronze_date", "source_file")
+
+    def publish(dataset: str) -> DataFrame:
+        contract = registry[f"{dataset}:v1"]
+        rows = json_scan.parse_lines(bronze.landed_files(spark, files, dataset), contract, keep=origin)
+        silver_path = f"{base}/silver/{dataset}"
+        metrics = sv.publish(spark, rows, contract, silver_path, f"{base}/quarantine/{dataset}", trace=origin)
+        report_metrics(spark, metrics, f"{base}/metrics/{dataset}")
+        measure = F.col(MEASURES[dataset]) if dataset in MEASURES else F.lit(None)
+        return sv.read_silver(spark, silver_path, contract).select(
+            F.lit(dataset).alias("dataset"),
+            F.col(contract.event_id_field).alias("event_id"),
+            F.col(contract.event_time_field).alias("event_time"),
+            "ingested_at",
+            F.col(contract.business_keys[0]).alias("business_key"),
+            measure.cast("decimal(38,2)").alias("measure"),
+            "event_date",
+            "source_system",
+            "contract_version",
+            "processed_at",
+        )
+
+    return reduce(DataFrame.unionByName, run_all([lambda d=d: publish(d) for d in tables.DATASETS]))
+
+
+def _versions(registry: dict[str, FeedContract]) -> dict[str, list[FeedContract]]:
+    """Every dataset's contracts, the oldest first."""
+    return {d: sorted((c for c in registry.values() if c.dataset == d), key=lambda c: c.version) for d in tables.DATASETS}
+
+
+def contract_change_impact(spark: SparkSession, root: str) -> DataFrame:
+    """What each newer contract version would change about all landed deliveries; nothing is written."""
+    reports = [
+        change_impact(tables.read_feed(spark, root, dataset), old, new)
+        for dataset, versions in _versions(tables.contracts(spark, root)).items()
+        for old, new in pairwise(versions)
+    ]
+    return reduce(DataFrame.unionByName, reports) if reports else spark.createDataFrame([], IMPACT)
+
+
+def quarantine_backlog_after_replay(spark: SparkSession, root: str) -> DataFrame:
+    """Per feed and landing day, what stays quarantined of events that not even a replay under the newest contract brings to silver."""
+
+    def left_behind(dataset: str, versions: list[FeedContract]) -> DataFrame:
+        run, newest = run_dataset(spark, root, dataset), versions[-1]
+        if newest.version > 1:
+            feed = tables.read_feed(spark, root, dataset)
+            replay(spark, feed, run.silver_path, run.quarantine_path, old=run.contract, new=newest, as_of=REPLAY_AS_OF)
+        key = newest.event_id_field
+        published = sv.read_silver(spark, run.silver_path, newest).select(key)
+        rows = sv.read_quarantine(spark, run.quarantine_path, newest).join(published, key, "left_anti")
+        return rows.groupBy(F.lit(dataset).alias("dataset"), F.col("batch_id").cast("date").alias("bronze_date")).agg(
+            F.count("*").alias("backlog_rows"), F.count_distinct(key).alias("backlog_events")
+        )
+
+    datasets = _versions(tables.contracts(spark, root)).items()
+    return reduce(DataFrame.unionByName, run_all([lambda d=d, v=v: left_behind(d, v) for d, v in datasets]))
+
+
 __all__ = [
+    "contract_change_impact",
+    "json_files_to_silver",
+    "quarantine_backlog_after_replay",
+    "withdraw_batch",
     "SilverRun",
     "append_new_columns",
     "json_orders_to_silver",

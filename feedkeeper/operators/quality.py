@@ -139,3 +139,41 @@ def split(assessed: DataFrame) -> tuple[DataFrame, DataFrame]:
     valid = assessed.filter(is_valid()).drop("dq_errors", "dq_status")
     quarantined = assessed.filter(~is_valid())
     return valid, quarantined
+
+
+IMPACT = (
+    "dataset string, old_version int, new_version int, bronze_date date, input_rows long, valid_old long, valid_new long, "
+    "newly_quarantined long, newly_valid long"
+)
+
+
+def change_impact(deliveries: DataFrame, old: FeedContract, new: FeedContract) -> DataFrame:
+    """Per landing day, how many deliveries are valid under either contract, and how many change sides.
+
+    Both are assessed in one scan. A field that the deliveries lack is null.
+    """
+    missing = {f.name: F.lit(None).cast(f.spark_type) for f in (*old.fields, *new.fields) if f.name not in deliveries.columns}
+    both = deliveries.withColumns(missing).select(
+        "bronze_date", valid_predicate(old).alias("was_valid"), valid_predicate(new).alias("is_valid")
+    )
+    return (
+        both.groupBy("bronze_date")
+        .agg(
+            F.count("*").alias("input_rows"),
+            F.count_if("was_valid").alias("valid_old"),
+            F.count_if("is_valid").alias("valid_new"),
+            F.count_if(F.expr("was_valid and not is_valid")).alias("newly_quarantined"),
+            F.count_if(F.expr("is_valid and not was_valid")).alias("newly_valid"),
+        )
+        .select(
+            F.lit(new.dataset).alias("dataset"),
+            F.lit(old.version).alias("old_version"),
+            F.lit(new.version).alias("new_version"),
+            "bronze_date",
+            "input_rows",
+            "valid_old",
+            "valid_new",
+            "newly_quarantined",
+            "newly_valid",
+        )
+    )

@@ -9,6 +9,7 @@ partial (map-side) aggregation absorbs hot stores and SKUs before the shuffle.
 from __future__ import annotations
 
 from datetime import timedelta
+from functools import reduce
 
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -30,7 +31,8 @@ INVENTORY_KEY = ["movement_date", "location_id", "sku"]
 # Staging views
 
 
-def stg_orders(silver: DataFrame) -> DataFrame:
+def stg_orders(silver: DataFrame, more: tuple[str, ...] = ()) -> DataFrame:
+    """``more`` names columns of newer contract versions to take along."""
     return silver.select(
         "order_id",
         "customer_id",
@@ -45,6 +47,7 @@ def stg_orders(silver: DataFrame) -> DataFrame:
         utc_date(F.col("event_time")).alias("order_date"),
         "ingested_at",
         "processed_at",
+        *more,
     )
 
 
@@ -101,6 +104,9 @@ def stg_returns(silver: DataFrame) -> DataFrame:
     )
 
 
+# The feeds that the fulfillment mart reads, in its order.
+ORDER_FEEDS = ("orders", "payments", "shipments", "returns")
+
 STAGING = {
     "orders": stg_orders,
     "payments": stg_payments,
@@ -156,15 +162,57 @@ def fct_inventory_position(movements: DataFrame, as_of) -> DataFrame:
     )
 
 
+def captured() -> Column:
+    """What a staged payment captures."""
+    return F.when(F.col("payment_status") == "CAPTURED", F.col("amount")).otherwise(F.lit(0))
+
+
+def refunded() -> Column:
+    """What a staged return refunds."""
+    qualifies = F.col("return_status").isin(*REFUND_STATUSES) & F.col("refund_amount").isNotNull()
+    return F.when(qualifies, F.col("refund_amount")).otherwise(F.lit(0))
+
+
 def captured_payments(payments: DataFrame) -> DataFrame:
-    captured = F.when(F.col("payment_status") == "CAPTURED", F.col("amount")).otherwise(F.lit(0))
-    return payments.groupBy("order_id").agg(F.sum(captured).cast("decimal(28,2)").alias("captured_amount"))
+    return payments.groupBy("order_id").agg(F.sum(captured()).cast("decimal(28,2)").alias("captured_amount"))
 
 
 def order_refunds(returns: DataFrame) -> DataFrame:
-    qualifies = F.col("return_status").isin(*REFUND_STATUSES) & F.col("refund_amount").isNotNull()
-    refund = F.when(qualifies, F.col("refund_amount")).otherwise(F.lit(0))
-    return returns.groupBy("order_id").agg(F.sum(refund).cast("decimal(28,2)").alias("refund_amount"))
+    return returns.groupBy("order_id").agg(F.sum(refunded()).cast("decimal(28,2)").alias("refund_amount"))
+
+
+def order_accounts(orders: DataFrame, payments: DataFrame, shipments: DataFrame, returns: DataFrame) -> DataFrame:
+    """Every order id that any staged feed names: which ones do, and whether captured payments match the order's amount.
+
+    All feeds meet in one grouping, so each is shuffled once. Status and amount are those of
+    the order's latest event, as in ``latest_per_business_key``.
+    """
+    first = ["order_timestamp", "ingested_at"]
+    latest = F.struct(*first, *[c for c in orders.columns if c not in (*first, "order_id")])
+    feeds = {
+        "orders": orders.select("order_id", latest.alias("latest")),
+        "payments": payments.select("order_id", captured().alias("captured")),
+        "shipments": shipments.select("order_id"),
+        "returns": returns.select("order_id", refunded().alias("refunded")),
+    }
+    named = [frame.withColumn("feed", F.lit(name)) for name, frame in feeds.items()]
+    rows = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), named)
+    nothing = F.lit(0).cast("decimal(28,2)")
+    accounts = rows.groupBy("order_id").agg(
+        *[F.bool_or(F.col("feed") == name).alias(f"in_{name}") for name in feeds],
+        F.max("latest").alias("latest"),
+        F.coalesce(F.sum("captured").cast("decimal(28,2)"), nothing).alias("captured_amount"),
+        F.coalesce(F.sum("refunded").cast("decimal(28,2)"), nothing).alias("refund_amount"),
+    )
+    return accounts.select(
+        "order_id",
+        *[f"in_{name}" for name in feeds],
+        "latest.order_status",
+        "latest.net_amount",
+        "captured_amount",
+        "refund_amount",
+        (F.col("captured_amount") - F.col("latest.net_amount")).alias("capture_difference"),
+    )
 
 
 def latest_shipment(shipments: DataFrame) -> DataFrame:
@@ -187,18 +235,24 @@ FULFILLMENT_PARTITION = "order_date"
 
 
 def fct_order_fulfillment(
-    orders: DataFrame, payments: DataFrame, shipments: DataFrame, returns: DataFrame, as_of, with_date: bool = False
+    orders: DataFrame,
+    payments: DataFrame,
+    shipments: DataFrame,
+    returns: DataFrame,
+    as_of,
+    with_date: bool = False,
+    more: tuple[str, ...] = (),
 ) -> DataFrame:
     """One row per staged order event with its payments, refunds and latest shipment.
 
-    ``with_date`` keeps the event's ``order_date`` as a last column, the
-    partition column of the stored mart.
+    ``more`` names further columns of the staged orders. ``with_date`` keeps the event's
+    ``order_date`` as a last column, the partition column of the stored mart.
     """
     ship = latest_shipment(shipments).select(
         "order_id", "carrier", "shipment_status", "promised_date", "delivered_at"
     )
     joined = (
-        orders.select("order_id", "store_id", "order_status", "net_amount", "order_timestamp", "order_date")
+        orders.select("order_id", "store_id", "order_status", "net_amount", "order_timestamp", "order_date", *more)
         .join(captured_payments(payments), "order_id", "left")
         .join(ship, "order_id", "left")
         .join(order_refunds(returns), "order_id", "left")
@@ -216,6 +270,7 @@ def fct_order_fulfillment(
         "delivered_at",
         minute_boundaries(F.col("order_timestamp"), F.col("delivered_at")).alias("fulfillment_minutes"),
         instant(as_of).alias("refreshed_at"),
+        *more,
         *(["order_date"] if with_date else []),
     )
 
@@ -239,6 +294,7 @@ def fulfillment_slice(
     as_of,
     days: int = LOOKBACK_DAYS,
     with_date: bool = False,
+    more: tuple[str, ...] = (),
 ) -> tuple[DataFrame, DataFrame]:
     """Changed orders and their fulfillment rows recomputed from full history.
 
@@ -247,7 +303,7 @@ def fulfillment_slice(
     """
     changed = changed_orders(orders, payments, shipments, returns, as_of, days)
     restrict = [frame.join(changed, "order_id", "left_semi") for frame in (orders, payments, shipments, returns)]
-    return changed, fct_order_fulfillment(*restrict, as_of=as_of, with_date=with_date)
+    return changed, fct_order_fulfillment(*restrict, as_of=as_of, with_date=with_date, more=more)
 
 
 def latest_per_business_key(orders: DataFrame) -> DataFrame:

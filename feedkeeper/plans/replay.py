@@ -41,7 +41,8 @@ def replay(
     sv.check_batches(metrics)
 
     schema = new.silver_schema()
-    best = sv.winners(assessed, new)
+    # All deliveries bear one stamp here, so the landing day decides between equal arrivals, as it did for the batches.
+    best = sv.winners(assessed, new, after_sequence=("bronze_date",))
     merge.upsert(
         spark,
         best,
@@ -56,14 +57,12 @@ def replay(
     kept = quarantine.join(replayed_ids, new.event_id_field, "left_anti")
     # Under their own batch's id, so a later rerun of that batch replaces them.
     still_bad = sv.quarantine_rows(assessed, new, F.col("bronze_date"))
-    cols = [f.name for f in qschema.fields]
-    content = kept.select(*[F.col(c).cast(qschema[c].dataType) for c in cols]).unionByName(
-        still_bad.select(*[F.col(c).cast(qschema[c].dataType) for c in cols])
+    # Rows from before a column was added lack it.
+    content = kept.select(*[sv.typed(kept, f) for f in qschema.fields]).unionByName(
+        still_bad.select(*[sv.typed(still_bad, f) for f in qschema.fields])
     )
     staged = storage.new_run_dir(spark, "quarantine-stage")
     content.write.mode("overwrite").partitionBy("event_date", "batch_id").parquet(staged)
-    spark.read.schema(qschema).parquet(staged).write.mode("overwrite").partitionBy("event_date", "batch_id").parquet(
-        quarantine_path
-    )
+    merge.write_partitioned(spark.read.schema(qschema).parquet(staged), quarantine_path, ["event_date", "batch_id"])
     storage.remove_own(spark, staged)
     return metrics

@@ -177,9 +177,9 @@ def check_batches(rows: list[Row]) -> None:
         ).check()
 
 
-def quarantine_rows(assessed: DataFrame, contract: FeedContract, batch_id: Column) -> DataFrame:
-    """Failed deliveries as the quarantine table holds them: masked, with reasons."""
-    cols = [f.name for f in contract.published_fields] + list(LINEAGE_COLUMNS) + ["dq_errors", "dq_status"]
+def quarantine_rows(assessed: DataFrame, contract: FeedContract, batch_id: Column, trace: tuple[str, ...] = ()) -> DataFrame:
+    """Failed deliveries as the quarantine table holds them: masked, with reasons and ``trace`` columns."""
+    cols = [f.name for f in contract.published_fields] + list(LINEAGE_COLUMNS) + ["dq_errors", "dq_status", *trace]
     return assessed.filter(~is_valid()).select(*cols, batch_id.cast("string").alias("batch_id"))
 
 
@@ -238,17 +238,19 @@ def publish(
     batch_id: Column | None = None,
     silver_schema: T.StructType | None = None,
     after_sequence: tuple[str, ...] = (),
+    trace: tuple[str, ...] = (),
 ) -> list[Row]:
     """Run the batches in ``deliveries`` through to silver and quarantine.
 
     ``sink`` is ``merge`` (upsert by event id), ``overwrite`` (replace the
     whole silver folder with this run's rows) or a function that stores the rows itself.
     ``after_sequence`` names columns that break an ingested_at tie before the event time
-    (a stream's landing position); such a function gets them too. Returns one metrics row per
+    (a stream's landing position); such a function gets them too. ``trace`` names columns
+    that tell where a delivery came from, for its row in quarantine. Returns one metrics row per
     batch. Fails before any write when a batch does not reconcile.
     """
     keep = (batch_col, *[c for c in after_sequence if c != batch_col])
-    assessed = assess_batches(deliveries, contract, processed_at, keep=keep)
+    assessed = assess_batches(deliveries, contract, processed_at, keep=tuple(dict.fromkeys((*keep, *trace))))
     metrics = batch_counts(assessed, contract, batch_col).collect()
     check_batches(metrics)
 
@@ -257,7 +259,7 @@ def publish(
     schema = silver_schema or contract.silver_schema()
     extra = after_sequence if callable(sink) else ()
     best = valid_winners(deliveries, contract, processed_at, keep=keep, after_sequence=after_sequence, extra=extra)
-    best = best.select(*[_typed(best, f) for f in schema.fields], *extra)
+    best = best.select(*[typed(best, f) for f in schema.fields], *extra)
 
     def write_silver() -> None:
         if callable(sink):
@@ -276,7 +278,7 @@ def publish(
             )
 
     bid = batch_id if batch_id is not None else F.col(batch_col)
-    quarantined = quarantine_rows(assessed, contract, bid)
+    quarantined = quarantine_rows(assessed, contract, bid, trace)
     if batch_id is None:
         batches = [str(r["bronze_date"]) for r in metrics]
     else:
@@ -286,7 +288,7 @@ def publish(
     return metrics
 
 
-def _typed(frame: DataFrame, f: T.StructField) -> Column:
+def typed(frame: DataFrame, f: T.StructField) -> Column:
     if f.name in frame.columns:
         return F.col(f.name).cast(f.dataType).alias(f.name)
     return F.lit(None).cast(f.dataType).alias(f.name)

@@ -123,3 +123,16 @@ def scan_ready(bronze: DataFrame, markers: DataFrame, date_col: str = "bronze_da
 
 def is_ready(markers: DataFrame, day) -> bool:
     return markers.filter(F.col("manifest_date") == F.lit(to_date(day))).limit(1).count() > 0
+
+
+LANDED_FILES = "value string, dataset string, bronze_date date, bronze_hour int"
+
+
+def landed_files(spark: SparkSession, path: str, dataset: str) -> DataFrame:
+    """Lines of the text files that a dataset's producer landed, as ``payload``.
+
+    Files lie in ``path/dataset=<name>/bronze_date=<day>/bronze_hour=<hour>``; only the dataset's folders are
+    read. ``source_file`` is the file a line is from.
+    """
+    lines = spark.read.schema(LANDED_FILES).text(path).filter(F.col("dataset") == dataset)
+    return lines.select("bronze_date", "bronze_hour", F.col("_metadata.file_path").alias("source_file"), F.col("value").alias("payload"))
