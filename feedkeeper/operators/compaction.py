@@ -1,7 +1,7 @@
 """Compaction of partitioned Parquet tables with too many small files.
 
-File counts and sizes come from Spark's hidden ``_metadata`` column, so the
-plan needs no listing on the driver beyond what the scan does anyway. Only
+File counts and sizes come from Spark's file listing, so no row is read of partitions that stay
+as they are. Only
 partitions over the file limit are rewritten, with dynamic partition
 overwrite: each partition's new files are swapped in at job commit, so a
 partition changes only after its replacement is complete.
@@ -22,13 +22,12 @@ TARGET_FILE_BYTES = 384 * 1024 * 1024  # middle of the 256-512 MiB target
 
 def file_stats(spark: SparkSession, path: str, schema: T.StructType, partition_col: str) -> DataFrame:
     """Per partition value: number of data files and their total bytes."""
-    table = spark.read.schema(schema).parquet(path)
-    files = table.select(
-        F.col(partition_col), F.col("_metadata.file_path").alias("file_path"), F.col("_metadata.file_size").alias("size")
-    ).distinct()
-    return files.groupBy(partition_col).agg(
-        F.count(F.lit(1)).alias("files"), F.sum("size").alias("bytes")
-    )
+    # This source opens a file only where its content is selected.
+    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet").load(path)
+    if partition_col not in files.columns:
+        files = files.withColumn(partition_col, F.lit(None))
+    value = F.col(partition_col).cast(schema[partition_col].dataType).alias(partition_col)
+    return files.groupBy(value).agg(F.count(F.lit(1)).alias("files"), F.sum("length").alias("bytes"))
 
 
 def compact(

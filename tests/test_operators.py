@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from feedkeeper.operators import alarms, profile
 from feedkeeper.operators.compaction import compact, file_stats
 from feedkeeper.plans import silver as sv
+from feedkeeper.streaming import alarms as stream_alarms
 from feedkeeper import tables
 from tests.support import data_root
 
@@ -144,3 +145,26 @@ def test_partition_file_stats_match_the_listing(spark, workdir):
             listed[day] = (len(files), sum(os.path.getsize(os.path.join(folder, n)) for n in files))
     stats = {str(r[0]): (r[1], r[2]) for r in file_stats(spark, path, contract.silver_schema(), "event_date").collect()}
     assert stats == listed
+
+
+def test_alarm_windows_leave_the_state_behind_the_watermark(spark, workdir):
+    """Made-up samples: three breaching windows every other hour, each hour in a file of its own."""
+    rows = [
+        ("iterator_age_ms", "shard", datetime(2026, 5, 1) + timedelta(hours=h, minutes=5 * k), 400_000.0 if h % 2 and k < 3 else 1.0)
+        for h in range(6)
+        for k in range(12)
+    ]
+    schema = "metric_name string, resource string, sample_time timestamp, value double"
+    held = []
+    for h in range(6):
+        spark.createDataFrame(rows[12 * h : 12 * h + 12], schema).coalesce(1).write.mode("append").parquet(f"{workdir}/samples")
+        stream = spark.readStream.schema(schema).parquet(f"{workdir}/samples")
+        query = stream_alarms.stream_threshold_alarm(
+            stream, f"{workdir}/windows", f"{workdir}/alarms", f"{workdir}/checkpoint", watermark="1 hour"
+        )
+        query.awaitTermination()
+        held.append(max(o.numRowsTotal for p in query.recentProgress for o in p.stateOperators))
+    assert max(held) <= 40 < len(rows)
+    found = stream_alarms.read_alarms(spark, f"{workdir}/alarms")
+    batch = alarms.threshold_alarm(spark.createDataFrame(rows, schema))
+    assert batch.count() == 3 and sorted(map(tuple, found.collect())) == sorted(map(tuple, batch.select(*found.columns).collect()))
