@@ -202,12 +202,12 @@ def fct_inventory_position_incremental(spark: SparkSession, root: str) -> DataFr
 
 def fct_order_fulfillment_incremental(spark: SparkSession, root: str) -> DataFrame:
     """Fulfillment refreshed for every order touched in the last three processing days."""
-    state_1 = order_fulfillment(spark, root, STATE_1_AS_OF, before=STATE_1_AS_OF, with_date=True)
-    # The refresh reads each feed's silver twice, so it starts from a stored copy.
-    feeds = run_all([lambda f=f: store(spark, f, "staged") for f in _order_feeds(spark, root, STATE_2_AS_OF)])
-    changed, slice_2 = m.fulfillment_slice(*feeds, as_of=STATE_2_AS_OF, with_date=True)
     path = storage.new_run_dir(spark, "fct_order_fulfillment")
-    m.write_mart(state_1, path, m.FULFILLMENT_PARTITION)
+    orders, *others = _order_feeds(spark, root, STATE_2_AS_OF)
+    state_1 = order_fulfillment(spark, root, STATE_1_AS_OF, before=STATE_1_AS_OF, with_date=True)
+    # The refresh reads the orders' silver twice, so it starts from a stored copy.
+    _, orders = run_all([lambda: m.write_mart(state_1, path, m.FULFILLMENT_PARTITION), lambda: store(spark, orders, "staged")])
+    changed, slice_2 = m.fulfillment_slice(spark, orders, *others, as_of=STATE_2_AS_OF, with_date=True)
     return m.refresh_by_changed_keys(spark, path, slice_2, changed, "order_id", m.FULFILLMENT_PARTITION)
 
 

@@ -215,11 +215,12 @@ def order_accounts(orders: DataFrame, payments: DataFrame, shipments: DataFrame,
     )
 
 
+# What makes one shipment of an order later than another.
+SHIPMENT_ORDER = ["processed_at", "shipment_created_at", "shipment_id", "carrier", "shipment_status", "promised_date", "delivered_at"]
+
+
 def latest_shipment(shipments: DataFrame) -> DataFrame:
-    order = merge.desc_nulls_last(
-        ["processed_at", "shipment_created_at", "shipment_id", "carrier", "shipment_status", "promised_date", "delivered_at"]
-    )
-    return merge.latest_per_key(shipments, ["order_id"], order).select(
+    return merge.latest_per_key(shipments, ["order_id"], merge.desc_nulls_last(SHIPMENT_ORDER)).select(
         "order_id",
         "shipment_id",
         "carrier",
@@ -234,6 +235,54 @@ def latest_shipment(shipments: DataFrame) -> DataFrame:
 FULFILLMENT_PARTITION = "order_date"
 
 
+def order_totals(payments: DataFrame, shipments: DataFrame, returns: DataFrame, orders: DataFrame | None = None) -> DataFrame:
+    """Per order id: captured and refunded amounts, the latest shipment, and when a row of any feed was last processed.
+
+    The feeds meet in one grouping, which each reaches partly summed, so a hot order id costs no more than others.
+    ``orders`` only adds to ``last_processed``.
+    """
+    parts = [
+        payments.select("order_id", "processed_at", captured().alias("captured")),
+        # Nulls are least in a struct's order, so the greatest struct is the first row of ``latest_shipment``.
+        shipments.select("order_id", "processed_at", F.struct(*SHIPMENT_ORDER).alias("shipment")),
+        returns.select("order_id", "processed_at", refunded().alias("refunded")),
+    ]
+    if orders is not None:
+        parts.append(orders.select("order_id", "processed_at"))
+    rows = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+    return (
+        rows.filter("order_id is not null")
+        .groupBy("order_id")
+        .agg(
+            F.sum("captured").cast("decimal(28,2)").alias("captured_amount"),
+            F.sum("refunded").cast("decimal(28,2)").alias("refund_amount"),
+            F.max("shipment").alias("shipment"),
+            F.max("processed_at").alias("last_processed"),
+        )
+    )
+
+
+def _fulfillment_rows(orders: DataFrame, totals: DataFrame, how: str, as_of, with_date: bool, more: tuple[str, ...]) -> DataFrame:
+    nothing = F.lit(0).cast("decimal(28,2)")
+    wanted = ["order_id", "store_id", "order_status", "net_amount", "order_timestamp", "order_date", *more]
+    return orders.select(*wanted).join(totals, "order_id", how).select(
+        "order_id",
+        "store_id",
+        "order_status",
+        "net_amount",
+        F.coalesce("captured_amount", nothing).alias("captured_amount"),
+        F.coalesce("refund_amount", nothing).alias("refund_amount"),
+        "shipment.carrier",
+        "shipment.shipment_status",
+        "shipment.promised_date",
+        "shipment.delivered_at",
+        minute_boundaries(F.col("order_timestamp"), F.col("shipment.delivered_at")).alias("fulfillment_minutes"),
+        instant(as_of).alias("refreshed_at"),
+        *more,
+        *(["order_date"] if with_date else []),
+    )
+
+
 def fct_order_fulfillment(
     orders: DataFrame,
     payments: DataFrame,
@@ -248,31 +297,7 @@ def fct_order_fulfillment(
     ``more`` names further columns of the staged orders. ``with_date`` keeps the event's
     ``order_date`` as a last column, the partition column of the stored mart.
     """
-    ship = latest_shipment(shipments).select(
-        "order_id", "carrier", "shipment_status", "promised_date", "delivered_at"
-    )
-    joined = (
-        orders.select("order_id", "store_id", "order_status", "net_amount", "order_timestamp", "order_date", *more)
-        .join(captured_payments(payments), "order_id", "left")
-        .join(ship, "order_id", "left")
-        .join(order_refunds(returns), "order_id", "left")
-    )
-    return joined.select(
-        "order_id",
-        "store_id",
-        "order_status",
-        "net_amount",
-        F.coalesce(F.col("captured_amount"), F.lit(0).cast("decimal(28,2)")).alias("captured_amount"),
-        F.coalesce(F.col("refund_amount"), F.lit(0).cast("decimal(28,2)")).alias("refund_amount"),
-        "carrier",
-        "shipment_status",
-        "promised_date",
-        "delivered_at",
-        minute_boundaries(F.col("order_timestamp"), F.col("delivered_at")).alias("fulfillment_minutes"),
-        instant(as_of).alias("refreshed_at"),
-        *more,
-        *(["order_date"] if with_date else []),
-    )
+    return _fulfillment_rows(orders, order_totals(payments, shipments, returns), "left", as_of, with_date, more)
 
 
 def changed_orders(
@@ -287,6 +312,7 @@ def changed_orders(
 
 
 def fulfillment_slice(
+    spark: SparkSession,
     orders: DataFrame,
     payments: DataFrame,
     shipments: DataFrame,
@@ -298,12 +324,15 @@ def fulfillment_slice(
 ) -> tuple[DataFrame, DataFrame]:
     """Changed orders and their fulfillment rows recomputed from full history.
 
-    Every input is semi-joined to the changed ids first, so only the history
-    of touched orders is aggregated.
+    One grouping tells which orders changed and gives their totals, so payments, shipments and
+    returns are read once. The changed orders' totals are stored: the slice and the deletion start from them.
     """
-    changed = changed_orders(orders, payments, shipments, returns, as_of, days)
-    restrict = [frame.join(changed, "order_id", "left_semi") for frame in (orders, payments, shipments, returns)]
-    return changed, fct_order_fulfillment(*restrict, as_of=as_of, with_date=with_date, more=more)
+    since = instant(to_utc_datetime(as_of) - timedelta(days=days))
+    totals = order_totals(payments, shipments, returns, orders).filter(F.col("last_processed") >= since)
+    path = storage.new_run_dir(spark, "changed-orders")
+    totals.write.parquet(path)
+    changed = spark.read.schema(totals.schema).parquet(path)
+    return changed.select("order_id"), _fulfillment_rows(orders, changed, "inner", as_of, with_date, more)
 
 
 def latest_per_business_key(orders: DataFrame) -> DataFrame:

@@ -29,10 +29,15 @@ def replay(
     the row under the new contract version. The quarantine rows of replayed
     events are replaced by the new assessment, so only rows still invalid remain,
     with their new reasons. Returns the replay's batch counts.
+
+    A first pass over the event id and landing day alone tells which days hold such events; only those
+    days are then read in full, and only their batches' quarantine folders replaced.
     """
     quarantine = sv.read_quarantine(spark, quarantine_path, old)
     replayed_ids = quarantine.select(new.event_id_field).filter(F.col(new.event_id_field).isNotNull()).distinct()
-    deliveries = bronze.join(replayed_ids, new.event_id_field, "left_semi")
+    landed = bronze.select(new.event_id_field, "bronze_date").join(replayed_ids, new.event_id_field, "left_semi")
+    days = sorted(r[0] for r in landed.select("bronze_date").distinct().collect())
+    deliveries = bronze.filter(F.col("bronze_date").isin(days)).join(replayed_ids, new.event_id_field, "left_semi")
     stamp = instant(as_of)
     assessed = sv.assess_batches(deliveries, new, processed_at=stamp, keep=("bronze_date",)).withColumn(
         "_replay", F.lit("replay")
@@ -54,7 +59,9 @@ def replay(
     )
 
     qschema = sv.quarantine_schema(new)
-    kept = quarantine.join(replayed_ids, new.event_id_field, "left_anti")
+    emptied = quarantine.filter(F.col(new.event_id_field).isNotNull()).select("batch_id").distinct()
+    batches = {r[0] for r in emptied.collect()} | {str(day) for day in days}
+    kept = quarantine.filter(F.col("batch_id").isin(sorted(batches)) & F.col(new.event_id_field).isNull())
     # Under their own batch's id, so a later rerun of that batch replaces them.
     still_bad = sv.quarantine_rows(assessed, new, F.col("bronze_date"))
     # Rows from before a column was added lack it.
@@ -62,7 +69,7 @@ def replay(
         still_bad.select(*[sv.typed(still_bad, f) for f in qschema.fields])
     )
     staged = storage.new_run_dir(spark, "quarantine-stage")
-    content.write.mode("overwrite").partitionBy("event_date", "batch_id").parquet(staged)
-    merge.write_partitioned(spark.read.schema(qschema).parquet(staged), quarantine_path, ["event_date", "batch_id"])
+    content.write.parquet(staged)
+    sv.write_quarantine(spark.read.schema(qschema).parquet(staged), quarantine_path, batches)
     storage.remove_own(spark, staged)
     return metrics
