@@ -118,6 +118,13 @@ def repair_late_sales(spark: SparkSession, root: str, start=date(2026, 4, 27)) -
     return report
 
 
+def rollback_lake(spark: SparkSession, root: str, start=date(2026, 4, 27), day=date(2026, 4, 28)) -> DataFrame:
+    """The stored sales mart after rolling the lake back to the state that the run of landing day ``day`` left."""
+    lake, _ = _history_then_days(spark, root, start)
+    lake.roll_back(to_date(day))
+    return lake.mart("fct_daily_sales")
+
+
 BACKFILL_SCHEMA = T.StructType(
     [
         T.StructField("dataset", T.StringType()),

@@ -10,6 +10,8 @@ has a single writer at a time.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -50,6 +52,17 @@ def write_partitioned(frame: DataFrame, path: str, partition_by: list[str], mode
     )
 
 
+def replace_partitions(frame: DataFrame, path: str, partition_col: str) -> None:
+    """Swap in the partitions that ``frame`` holds, at job commit, after their old files have been read."""
+    (
+        frame.hint("rebalance", partition_col)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(partition_col)
+        .parquet(path)
+    )
+
+
 def _partition_text(value) -> str:
     if value is None:
         return "__HIVE_DEFAULT_PARTITION__"
@@ -64,6 +77,7 @@ def upsert(
     sequence: list[str],
     partition_col: str,
     schema: T.StructType,
+    before: Callable[[DataFrame, list], None] | None = None,
 ) -> None:
     """Insert new keys and replace a target row when the source sequence is not older.
 
@@ -77,10 +91,13 @@ def upsert(
     match. The new contents of the affected partitions are written with dynamic
     partition overwrite, which swaps each partition in at job commit, after all
     reads of the old files are done; a partition whose rows all moved away is
-    emptied explicitly.
+    emptied explicitly. ``before`` gets the old rows and the partition values just
+    before that; a table that is new has none.
     """
     src = source.select(*[F.col(f.name) for f in schema.fields])
     if not storage.has_data_files(spark, target_path):
+        if before is not None:
+            before(src.limit(0), [r[0] for r in src.select(partition_col).distinct().collect()])
         write_partitioned(src, target_path, [partition_col], mode="overwrite")
         return
 
@@ -122,15 +139,11 @@ def upsert(
         emptied = [p for p, n in replaced.items() if p not in new_parts and sizes.get(p, 0) == n]
 
     old_rows = target.filter(isin_with_null(F.col(partition_col), affected))
+    if before is not None:
+        before(old_rows, affected)
     kept_old = old_rows.join(winners.select(*key), key, "left_anti")
     merged = kept_old.unionByName(winners.select(*[F.col(f.name) for f in schema.fields]))
-    (
-        merged.hint("rebalance", partition_col)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(partition_col)
-        .parquet(target_path)
-    )
+    replace_partitions(merged, target_path, partition_col)
     winners.unpersist()
     empty_partitions(spark, target_path, partition_col, emptied, schema)
 

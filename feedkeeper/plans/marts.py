@@ -8,6 +8,7 @@ partial (map-side) aggregation absorbs hot stores and SKUs before the shuffle.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import timedelta
 from functools import reduce
 
@@ -390,23 +391,18 @@ def _existing(spark: SparkSession, path: str, model: T.StructType) -> DataFrame:
     return spark.read.schema(T.StructType(fields)).parquet(path)
 
 
-def _replace_dates(frame: DataFrame, path: str, partition_col: str) -> None:
-    """Swap in the dates that ``frame`` holds, at job commit, after their old files have been read."""
-    (
-        frame.hint("rebalance", partition_col)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(partition_col)
-        .parquet(path)
-    )
-
-
 def _rows_by_date(frame: DataFrame, partition_col: str) -> dict:
     return {r[0]: r[1] for r in frame.groupBy(partition_col).count().collect()}
 
 
 def _refresh_dates(
-    spark: SparkSession, path: str, slice_: DataFrame, deleting: DataFrame, keys: list[str], partition_col: str
+    spark: SparkSession,
+    path: str,
+    slice_: DataFrame,
+    deleting: DataFrame,
+    keys: list[str],
+    partition_col: str,
+    before_change: Callable[[DataFrame, list], None] | None,
 ) -> None:
     """Delete the rows keyed in ``deleting``, insert the slice, and rewrite only the dates either touches.
 
@@ -423,21 +419,29 @@ def _refresh_dates(
     if not dates:
         return
     touched = existing.filter(merge.isin_with_null(F.col(partition_col), dates))
+    if before_change is not None:
+        before_change(touched, dates)
     before = _rows_by_date(touched, partition_col)
     result = merge.without_keys(touched, deleting, keys).unionByName(slice_, allowMissingColumns=True)
-    _replace_dates(result, path, partition_col)
+    merge.replace_partitions(result, path, partition_col)
     emptied = [d for d, n in deleted.items() if d not in inserted and before[d] == n]
     merge.empty_partitions(spark, path, partition_col, emptied, existing.schema)
 
 
 def refresh_by_changed_keys(
-    spark: SparkSession, mart_path: str, slice_: DataFrame, changed: DataFrame, key: str, partition_col: str
+    spark: SparkSession,
+    mart_path: str,
+    slice_: DataFrame,
+    changed: DataFrame,
+    key: str,
+    partition_col: str,
+    before_change: Callable[[DataFrame, list], None] | None = None,
 ) -> DataFrame:
     """Replace every mart row of the changed keys with the slice, rewriting only touched dates.
 
     Returns the mart without its partition column, which serves storage only.
     """
-    return refresh_mart(spark, mart_path, slice_, [key], changed, partition_col).drop(partition_col)
+    return refresh_mart(spark, mart_path, slice_, [key], changed, partition_col, before_change).drop(partition_col)
 
 
 def refresh_mart(
@@ -447,6 +451,7 @@ def refresh_mart(
     keys: list[str],
     delete_keys: DataFrame | None = None,
     partition_col: str | None = None,
+    before_change: Callable[[DataFrame, list], None] | None = None,
 ) -> DataFrame:
     """Delete the mart rows keyed in the slice (or in ``delete_keys``), insert the slice.
 
@@ -454,6 +459,7 @@ def refresh_mart(
     rows are read and replaced, so the cost follows the change, not the mart's
     history. Otherwise the whole mart is rewritten from a staged copy. New slice
     columns are appended, null for older rows; columns the slice no longer has stay.
+    ``before_change`` gets the old rows and the dates just before a partitioned mart replaces them.
     Returns the slice's columns of the mart.
     """
     if not storage.has_data_files(spark, mart_path):
@@ -463,7 +469,7 @@ def refresh_mart(
         deleting = delete_keys.persist(StorageLevel.MEMORY_AND_DISK) if delete_keys is not None else None
         kept = slice_.persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            _refresh_dates(spark, mart_path, kept, kept if deleting is None else deleting, keys, partition_col)
+            _refresh_dates(spark, mart_path, kept, kept if deleting is None else deleting, keys, partition_col, before_change)
         finally:
             kept.unpersist()
             if deleting is not None:

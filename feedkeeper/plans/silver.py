@@ -239,6 +239,7 @@ def publish(
     silver_schema: T.StructType | None = None,
     after_sequence: tuple[str, ...] = (),
     trace: tuple[str, ...] = (),
+    before: Callable[[DataFrame, list], None] | None = None,
 ) -> list[Row]:
     """Run the batches in ``deliveries`` through to silver and quarantine.
 
@@ -246,7 +247,8 @@ def publish(
     whole silver folder with this run's rows) or a function that stores the rows itself.
     ``after_sequence`` names columns that break an ingested_at tie before the event time
     (a stream's landing position); such a function gets them too. ``trace`` names columns
-    that tell where a delivery came from, for its row in quarantine. Returns one metrics row per
+    that tell where a delivery came from, for its row in quarantine. A merge hands ``before`` the
+    rows of the dates that it replaces. Returns one metrics row per
     batch. Fails before any write when a batch does not reconcile.
     """
     keep = (batch_col, *[c for c in after_sequence if c != batch_col])
@@ -275,6 +277,7 @@ def publish(
                 sequence=[contract.sequence_field, "processed_at"],
                 partition_col=contract.partition_by[0],
                 schema=schema,
+                before=before,
             )
 
     bid = batch_id if batch_id is not None else F.col(batch_col)
