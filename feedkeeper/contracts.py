@@ -59,6 +59,11 @@ class FieldSpec:
     def spark_type(self) -> T.DataType:
         return CONTRACT_TYPES[self.data_type]
 
+    @property
+    def published_type(self) -> T.DataType:
+        """The type in silver: a hash is text, whatever it was made from."""
+        return T.StringType() if self.pii_action == "sha256" else self.spark_type
+
     def minimum_literal(self):
         """The lower bound as a value of the field's own type, where exact."""
         if self.minimum is None:
@@ -110,7 +115,7 @@ class FeedContract:
         return T.StructType([T.StructField(f.name, f.spark_type, True) for f in self.fields])
 
     def silver_schema(self) -> T.StructType:
-        cols = [T.StructField(f.name, f.spark_type, True) for f in self.published_fields]
+        cols = [T.StructField(f.name, f.published_type, True) for f in self.published_fields]
         cols += [T.StructField(c, LINEAGE_TYPES[c], True) for c in LINEAGE_COLUMNS]
         return T.StructType(cols)
 

@@ -1,7 +1,7 @@
 -- Distinct order ids touched by any order feed in the three days before 2026-04-27.
 WITH assessed_orders AS (
   SELECT
-    event_id, event_time, ingested_at, order_id, customer_id, sha256(lower(trim(customer_email, ' '))) AS customer_email, store_id, order_status, currency, gross_amount, discount_amount,
+    event_id, event_time, ingested_at, order_id, customer_id, sha256(lower(trim(customer_email, ' '))) AS customer_email, order_events.customer_email AS raw_email, store_id, order_status, currency, gross_amount, discount_amount,
     CAST(timezone('UTC', event_time) AS DATE) AS event_date,
     'order-service' AS source_system,
     1 AS contract_version,
@@ -28,7 +28,7 @@ WITH assessed_orders AS (
 silver_orders AS (
   SELECT event_id, event_time, ingested_at, order_id, customer_id, customer_email, store_id, order_status, currency, gross_amount, discount_amount, event_date, source_system, contract_version, processed_at
   FROM (
-    SELECT *, row_number() OVER (PARTITION BY event_id ORDER BY ingested_at DESC, processed_at DESC, event_time DESC, order_id DESC NULLS LAST, customer_id DESC NULLS LAST, customer_email DESC NULLS LAST, store_id DESC NULLS LAST, order_status DESC NULLS LAST, currency DESC NULLS LAST, gross_amount DESC NULLS LAST, discount_amount DESC NULLS LAST) AS rn
+    SELECT *, row_number() OVER (PARTITION BY event_id ORDER BY ingested_at DESC, processed_at DESC, event_time DESC, order_id DESC NULLS LAST, customer_id DESC NULLS LAST, raw_email DESC NULLS LAST, store_id DESC NULLS LAST, order_status DESC NULLS LAST, currency DESC NULLS LAST, gross_amount DESC NULLS LAST, discount_amount DESC NULLS LAST) AS rn
     FROM assessed_orders
     WHERE len(dq_errors) = 0
   )

@@ -47,7 +47,7 @@ def replay(
 
     schema = new.silver_schema()
     # All deliveries bear one stamp here, so the landing day decides between equal arrivals, as it did for the batches.
-    best = sv.winners(assessed, new, after_sequence=("bronze_date",))
+    best = sv.valid_winners(deliveries, new, stamp, after_sequence=("bronze_date",))
     merge.upsert(
         spark,
         best,

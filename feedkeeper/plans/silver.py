@@ -25,10 +25,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from feedkeeper import storage
-from feedkeeper.contracts import FeedContract, LINEAGE_COLUMNS
+from feedkeeper.contracts import FeedContract, FieldSpec, LINEAGE_COLUMNS
 from feedkeeper.functions.scalars import utc_midnight_after
 from feedkeeper.operators import merge
-from feedkeeper.operators.quality import assess, is_valid, valid_predicate
+from feedkeeper.operators.quality import assess, declared_columns, is_valid, lineage, mask, valid_predicate
 from feedkeeper.parallel import run_all
 
 METRIC_COLUMNS = (
@@ -98,12 +98,11 @@ def assess_batches(
     return assess(deliveries, contract, stamp, keep=keep)
 
 
-def tie_break_order(contract: FeedContract, after_sequence: tuple[str, ...] = ()) -> list[Column]:
-    """Winner order: sequence, batch, landing position, event time, other columns."""
+def tie_break_order(contract: FeedContract, fields: list[FieldSpec], after_sequence: tuple[str, ...] = ()) -> list[Column]:
+    """Winner order: sequence, batch, landing position, event time, then the others of ``fields``."""
     first = [contract.sequence_field, "processed_at", *after_sequence, contract.event_time_field]
     skip = set(first) | {contract.event_id_field}
-    rest = [f.name for f in contract.published_fields if f.name not in skip]
-    return merge.desc_nulls_last(first + rest)
+    return merge.desc_nulls_last(first + [f.name for f in fields if f.name not in skip])
 
 
 def winners(
@@ -112,9 +111,12 @@ def winners(
     after_sequence: tuple[str, ...] = (),
     extra: tuple[str, ...] = (),
 ) -> DataFrame:
-    """One silver row per event id: the latest valid delivery of an assessed frame, and its ``extra`` columns."""
-    valid = assessed.filter(is_valid())
-    best = merge.latest_per_key(valid, [contract.event_id_field], tie_break_order(contract, after_sequence))
+    """One silver row per event id: the latest valid delivery of an assessed frame, and its ``extra`` columns.
+
+    Personal fields are masked there already, so deliveries that differ in nothing else are told apart by their masks.
+    """
+    order = tie_break_order(contract, contract.published_fields, after_sequence)
+    best = merge.latest_per_key(assessed.filter(is_valid()), [contract.event_id_field], order)
     return best.select(*contract.silver_columns(), *extra)
 
 
@@ -124,16 +126,19 @@ def valid_winners(
     processed_at: Column | None = None,
     keep: tuple[str, ...] = ("bronze_date",),
     after_sequence: tuple[str, ...] = (),
-    extra: tuple[str, ...] = (),
 ) -> DataFrame:
-    """Like ``winners``, but the rules filter the raw deliveries first.
+    """One silver row per event id: the latest valid delivery, chosen on raw values and masked afterwards.
 
     The rules are one conjunction on raw columns, so Spark evaluates it in the
-    scan (and pushes the not-null parts into Parquet) and valid rows never
-    build an error list.
+    scan (and pushes the not-null parts into Parquet), valid rows never
+    build an error list, and only published rows are hashed.
     """
+    stamp = processed_at if processed_at is not None else batch_as_of()
     valid = deliveries.filter(valid_predicate(contract))
-    return winners(assess_batches(valid, contract, processed_at, keep=keep), contract, after_sequence, extra)
+    raw = valid.select(*declared_columns(valid, contract), stamp.cast("timestamp").alias("processed_at"), *keep)
+    order = tie_break_order(contract, list(contract.fields), after_sequence)
+    best = merge.latest_per_key(raw, [contract.event_id_field], order)
+    return best.select(*mask(contract), *lineage(contract, F.col("processed_at")))
 
 
 def silver_frame(deliveries: DataFrame, contract: FeedContract, processed_at: Column | None = None) -> DataFrame:
@@ -260,7 +265,11 @@ def publish(
         raise ValueError(f"unknown sink {sink!r}")
     schema = silver_schema or contract.silver_schema()
     extra = after_sequence if callable(sink) else ()
-    best = valid_winners(deliveries, contract, processed_at, keep=keep, after_sequence=after_sequence, extra=extra)
+    if callable(sink):
+        # What it stored before is masked, so all its rows are compared that way, whatever run they came with.
+        best = winners(assessed, contract, after_sequence, extra)
+    else:
+        best = valid_winners(deliveries, contract, processed_at, keep=keep, after_sequence=after_sequence)
     best = best.select(*[typed(best, f) for f in schema.fields], *extra)
 
     def write_silver() -> None:

@@ -21,6 +21,7 @@ TABLES = (
     "monitor_samples",
     "feed_contracts",
     "contract_fields",
+    "events",
 )
 
 
