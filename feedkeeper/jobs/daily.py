@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from dataclasses import replace
 from datetime import date, timedelta
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +18,7 @@ from feedkeeper.parallel import run_all
 from feedkeeper.plans import marts as m
 from feedkeeper.plans import silver as sv
 from feedkeeper.plans.lake import Lake, midnight
+from feedkeeper.plans.missed import publish_missed
 from feedkeeper.sources import bronze
 
 METRIC_COLUMNS = ["input_rows", "valid_rows_before_deduplication", "published_rows", "duplicate_rows", "quarantined_rows"]
@@ -118,6 +120,28 @@ def repair_late_sales(spark: SparkSession, root: str, start=date(2026, 4, 27)) -
     return report
 
 
+def backfill_missed_days(
+    spark: SparkSession, root: str, built=date(2026, 5, 11), repaired=date(2026, 5, 12)
+) -> DataFrame:
+    """The stored stock mart after the days that never got a ready marker were published late.
+
+    The lake first holds all other days, with marts built at ``built``. The feeds without data for a missed day,
+    and the data tests' violations, are stored beside the marts.
+    """
+    ready = _ready_days(spark, root)
+    lake = new_lake(spark, root, "lake")
+    feeds = {ds: tables.read_feed(spark, root, ds) for ds in tables.DATASETS}
+    landed = reduce(DataFrame.unionByName, [feed.select("bronze_date").distinct() for feed in feeds.values()])
+    missed = sorted({r[0] for r in landed.distinct().collect()} - set(ready))
+    lake.publish({ds: feed.filter(~F.col("bronze_date").isin(missed)) for ds, feed in feeds.items()})
+    lake.build_marts(midnight(to_date(built)))
+    absent = publish_missed(lake, feeds, missed, midnight(to_date(repaired)))
+    reports = lake.check(midnight(to_date(repaired)))
+    reports["absent_feeds"] = spark.createDataFrame(absent, "dataset string, day date")
+    run_all([lambda n=n, r=r: r.write.parquet(f"{lake.base}/checks/missed/{n}") for n, r in reports.items()])
+    return lake.mart("fct_inventory_position")
+
+
 def rollback_lake(spark: SparkSession, root: str, start=date(2026, 4, 27), day=date(2026, 4, 28)) -> DataFrame:
     """The stored sales mart after rolling the lake back to the state that the run of landing day ``day`` left."""
     lake, _ = _history_then_days(spark, root, start)
