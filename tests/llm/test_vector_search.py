@@ -53,3 +53,26 @@ def test_vectors_with_null_or_non_finite_components_take_no_part(spark, workdir)
     spark.createDataFrame(rows, "vec_id long, embedding array<float>").write.parquet(f"{workdir}/embeddings.parquet")
     # floor(64 * -0.01) is -1.
     assert [tuple(r) for r in vector_search.nearest_embeddings(spark, workdir).collect()] == [(0, 1, 1, 32 * -1 + 64 * 16)]
+
+
+def test_regions_out_of_reach_are_skipped_whole(spark, monkeypatch):
+    monkeypatch.setattr(vector_search, "SHARD_ROWS", 50)
+    met = []
+    routed = vector_search._routed
+
+    def noted(boxes, width, home):
+        met.append((boxes, width, home))
+        return routed(boxes, width, home)
+
+    monkeypatch.setattr(vector_search, "_routed", noted)
+    draw = np.random.default_rng(3)
+    # Four far corners: a query's best matches all lie in its own.
+    corners = np.array([[90, 90], [90, -90], [-90, 90], [-90, -90]])
+    rows = [(i, (corners[i % 4] + draw.integers(-5, 6, 2)).tolist()) for i in range(200)]
+    found = vector_search.top_k(spark.createDataFrame(rows, VECTORS), F.col("vec_id") % 5 == 0, 4).collect()
+    assert {tuple(r) for r in found} == brute(rows, 4)
+    (_, low, high), _, home = met[-1]
+    queries = np.array([v for i, v in rows if i % 5 == 0], dtype=float)
+    fourth = np.array([[r["score"] for r in found if r["query_id"] == i and r["rank"] == 4] for i in range(0, 200, 5)])
+    assert not home and len(low) == 4
+    assert (vector_search.reachable(queries, low, high) >= fourth).sum() == len(queries)
