@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from feedkeeper import storage, tables
 from feedkeeper.functions.scalars import to_date
-from feedkeeper.operators import checks
+from feedkeeper.operators import checks, merge
 from feedkeeper.parallel import run_all
 from feedkeeper.plans import history
 from feedkeeper.plans import marts as m
@@ -45,9 +45,15 @@ def new_lake(spark: SparkSession, root: str, label: str) -> Lake:
 
 
 def loaded_lake(spark: SparkSession, root: str) -> Lake:
-    """A lake whose silver holds every landing day of the five feeds."""
+    """A lake whose silver holds every landing day of the five feeds, written in one go; it has no quarantine."""
     lake = new_lake(spark, root, "lake")
-    lake.publish({d: tables.read_feed(spark, root, d) for d in tables.DATASETS})
+
+    def load(dataset: str) -> None:
+        contract = lake.contracts[dataset]
+        silver = sv.silver_frame(tables.read_feed(spark, root, dataset), contract)
+        merge.write_partitioned(silver, lake.silver_path(dataset), list(contract.partition_by))
+
+    run_all([lambda d=d: load(d) for d in tables.DATASETS])
     return lake
 
 
@@ -222,13 +228,20 @@ def approx_daily_order_count(spark: SparkSession, root: str, rsd: float = 0.01)
 # Data tests
 
 
+def _stored_feeds(spark: SparkSession, root: str, *datasets: str) -> list[DataFrame]:
+    """Staging views over stored silver, for tests that read it several times."""
+    silver = run_all([lambda d=d: store(spark, silver_of(spark, root, d), f"silver-{d}") for d in datasets])
+    return [m.STAGING[d](frame) for d, frame in zip(datasets, silver)]
+
+
 def check_not_null(spark: SparkSession, root: str) -> DataFrame:
     """Null counts of the six columns the marts promise are never null."""
-    orders = staged(spark, root, "orders")
+    (orders,) = _stored_feeds(spark, root, "orders")
+    others = [staged(spark, root, d) for d in m.ORDER_FEEDS[1:]]
     targets = [
         ("stg_orders", orders, ["order_id", "customer_email_hash", "net_amount"]),
-        ("fct_daily_sales", daily_sales(spark, root), ["net_sales"]),
-        ("fct_order_fulfillment", order_fulfillment(spark, root), ["order_id"]),
+        ("fct_daily_sales", m.fct_daily_sales(orders, FULL_AS_OF), ["net_sales"]),
+        ("fct_order_fulfillment", m.fct_order_fulfillment(orders, *others, as_of=FULL_AS_OF), ["order_id"]),
         ("fct_inventory_position", inventory_position(spark, root), ["net_quantity_change"]),
     ]
     return checks.not_null(targets)
@@ -236,10 +249,10 @@ def check_not_null(spark: SparkSession, root: str) -> DataFrame:
 
 def check_unique(spark: SparkSession, root: str) -> DataFrame:
     """Order ids that repeat in the orders staging view and in the fulfillment mart."""
-    return checks.unique(
-        [("stg_orders", staged(spark, root, "orders")), ("fct_order_fulfillment", order_fulfillment(spark, root))],
-        "order_id",
-    )
+    (orders,) = _stored_feeds(spark, root, "orders")
+    others = [staged(spark, root, d) for d in m.ORDER_FEEDS[1:]]
+    fulfillment = m.fct_order_fulfillment(orders, *others, as_of=FULL_AS_OF)
+    return checks.unique([("stg_orders", orders), ("fct_order_fulfillment", fulfillment)], "order_id")
 
 
 def check_grain(spark: SparkSession, root: str) -> DataFrame:
