@@ -79,6 +79,23 @@ def test_days_build_on_each_other_and_late_sales_are_repaired(spark, lake):
     assert lake.outdated_sales().isEmpty()
 
 
+def test_late_rows_are_added_to_their_date_without_rewriting_it(spark, workdir):
+    def files() -> set[str]:
+        return {f for f in spark.read.parquet(workdir).filter(f"day = '{MAY_1}'").inputFiles() if str(MAY_1) in f}
+
+    def upsert(rows: list[tuple]) -> None:
+        source = spark.createDataFrame(rows, "id string, seq int, day date")
+        sv.merge.upsert(spark, source, workdir, ["id"], ["seq"], "day", source.schema)
+
+    upsert([("a", 1, MAY_1), ("b", 1, MAY_9)])
+    before = files()
+    upsert([("late", 1, MAY_1), ("b", 2, MAY_10)])
+    assert before < files()
+    upsert([("late", 1, MAY_1), ("a", 0, MAY_9)])
+    rows = spark.read.schema("id string, seq int, day date").parquet(workdir).collect()
+    assert sorted(map(tuple, rows)) == [("a", 1, MAY_1), ("b", 2, MAY_10), ("late", 1, MAY_1)]
+
+
 def test_repair_removes_a_group_that_silver_lacks(spark, lake):
     lake.publish(feeds(spark, [paid("a", MAY_1, MAY_1, "11.00"), paid("b", MAY_9, MAY_9, "21.00")]))
     lake.build_marts(midnight(MAY_10))
