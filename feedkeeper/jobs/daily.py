@@ -65,6 +65,10 @@ def _ready_days(spark: SparkSession, root: str) -> list[date]:
     return sorted(r[0] for r in markers.select("manifest_date").distinct().collect())
 
 
+def _split_by_day(feeds: dict[str, DataFrame], days: list[date]) -> dict[str, DataFrame]:
+    return dict(zip(feeds, run_all([lambda feed=feed: bronze.split_by_day(feed, days) for feed in feeds.values()])))
+
+
 def mart_schema_change(spark: SparkSession, root: str, start=date(2026, 4, 27), switch_day=V2_START) -> DataFrame:
     """The stored fulfillment mart after its model changed between the history load and the daily runs.
 
@@ -98,8 +102,9 @@ def _history_then_days(spark: SparkSession, root: str, start) -> tuple[Lake, dat
     lake.publish({ds: feed.filter(history) for ds, feed in feeds.items()})
     lake.build_marts(midnight(first))
     later = [d for d in ready if d >= first]
+    landed = _split_by_day(feeds, later)
     for day in later:
-        lake.run_day(feeds, day)
+        lake.run_day(landed, day)
     return lake, later[-1] if later else first
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import types as T
 
 from feedkeeper import storage
 from feedkeeper.functions.scalars import to_date
+from feedkeeper.operators import merge
 from feedkeeper.sources.json_scan import _trimmed, top_level_event_id
 
 LANDED_COLUMNS = (
@@ -121,6 +122,16 @@ def scan_ready(bronze: DataFrame, markers: DataFrame, date_col: str = "bronze_da
     return bronze.join(small_side(ready), date_col, "left_semi").select(*bronze.columns)
 
 
+def split_by_day(deliveries: DataFrame, days: list) -> DataFrame:
+    """The deliveries of some landing days, stored apart by day: reading one of them touches no other.
+
+    For runs that take in day after day, which would otherwise each scan the whole feed.
+    """
+    spark, path = deliveries.sparkSession, storage.new_run_dir(deliveries.sparkSession, "landed")
+    merge.write_partitioned(deliveries.filter(F.col("bronze_date").isin(days)), path, ["bronze_date"])
+    return spark.read.schema(deliveries.schema).parquet(path).select(*deliveries.columns)
+
+
 def is_ready(markers: DataFrame, day) -> bool:
     return markers.filter(F.col("manifest_date") == F.lit(to_date(day))).limit(1).count() > 0
 

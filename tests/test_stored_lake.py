@@ -2,6 +2,7 @@
 
 from datetime import date, datetime, timedelta
 from decimal import Decimal
+from pathlib import Path
 
 import pytest
 
@@ -10,6 +11,7 @@ from feedkeeper.jobs.ops import source_totals
 from feedkeeper.plans import marts as m
 from feedkeeper.plans import silver as sv
 from feedkeeper.plans.lake import Lake, midnight
+from feedkeeper.sources import bronze
 from tests.support import data_root
 
 MAY_1 = date(2026, 5, 1)
@@ -79,6 +81,29 @@ def test_days_build_on_each_other_and_late_sales_are_repaired(spark, lake):
     assert lake.outdated_sales().isEmpty()
 
 
+def spoil(folder: str) -> None:
+    """Add a file that no reader can open, made up for the test, to a folder that must not be read."""
+    Path(folder.removeprefix("file:"), "spoilt.parquet").write_text("not a table")
+
+
+def test_refresh_reads_only_the_dates_it_looks_back_on(spark, lake):
+    lake.publish(feeds(spark, [paid("a", MAY_1, MAY_1, "11.00"), paid("b", MAY_9, MAY_9, "21.00")]))
+    lake.build_mart("fct_daily_sales", midnight(MAY_9))
+    spoil(f"{lake.silver_path('orders')}/event_date={MAY_1}")
+    lake.refresh_mart("fct_daily_sales", midnight(MAY_10))
+    assert {day: row[2] for day, row in sales(lake).items()} == {MAY_1: datetime(2026, 5, 9), MAY_9: datetime(2026, 5, 10)}
+
+
+def test_a_split_feed_is_read_day_by_day(spark):
+    landed = [paid("a", MAY_1, MAY_1, "11.00"), *[paid("b", MAY_1, MAY_9, "21.00")] * 2, paid("c", MAY_1, MAY_10, "31.00")]
+    feed = feeds(spark, landed)["orders"]
+    split = bronze.split_by_day(feed, [MAY_9, MAY_10])
+    assert split.schema == feed.schema
+    assert sorted(r["event_id"] for r in split.collect()) == ["b", "b", "c"]
+    spoil(next(f for f in split.inputFiles() if f"bronze_date={MAY_10}" in f).replace("file://", "").rsplit("/", 1)[0])
+    assert split.filter(split.bronze_date == MAY_9).collect() == feed.filter(feed.bronze_date == MAY_9).collect()
+
+
 def test_late_rows_are_added_to_their_date_without_rewriting_it(spark, workdir):
     def files() -> set[str]:
         return {f for f in spark.read.parquet(workdir).filter(f"day = '{MAY_1}'").inputFiles() if str(MAY_1) in f}
