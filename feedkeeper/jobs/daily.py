@@ -80,15 +80,17 @@ def mart_schema_change(spark: SparkSession, root: str, start=date(2026, 4, 27),
     lake = new_lake(spark, root, "lake")
     newer = replace(lake, contracts=lake.contracts | {"orders": tables.contract(spark, root, "orders:v2")})
 
-    def landed(days: list[date]) -> dict[str, DataFrame]:
+    def landed(days: list[date], feeds: dict[str, DataFrame] = feeds) -> dict[str, DataFrame]:
         return {ds: feed.filter(F.col("bronze_date").isin(days)) for ds, feed in feeds.items()}
 
     lake.publish(landed([d for d in ready if d < min(first, to_date(switch_day))]))
     newer.publish(landed([d for d in ready if to_date(switch_day) <= d < first]))
     newer.build_mart(name, midnight(first))
     changed = replace(newer, order_columns=("sales_channel",), retired=("promised_date",))
-    for day in (d for d in ready if d >= first):
-        changed.publish(landed([day]))
+    later = [d for d in ready if d >= first]
+    daily = _split_by_day(feeds, later)
+    for day in later:
+        changed.publish(landed([day], daily))
         changed.refresh_mart(name, midnight(day + timedelta(days=1)))
     return changed.mart(name)
 
